@@ -1,0 +1,63 @@
+"""Approximate most-frequent values with a bounded shuffle (Misra-Gries).
+
+Each task summarizes its rows into at most ``capacity`` (value, count)
+counters: when a batch pushes the summary past ``capacity`` distinct values,
+every counter drops by the (capacity+1)-th largest count and non-positive
+counters go.  Summaries are mergeable by addition, so a plain ``groupBy().sum``
+combines them.  Each estimate is a lower bound that undercounts by at most
+N / (capacity + 1) over the whole input of N values, whatever the number of
+tasks, and the shuffle carries at most ``capacity`` rows per task however
+large the vocabulary grows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+# Ship this module's code to the Python workers by value, so tasks do not
+# need the package installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarize(capacity: int, column: str):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            batch_counts = batch[column].value_counts()
+            counts = counts.add(batch_counts, fill_value=0).astype("int64")
+            counts = _shrink(counts, capacity)
+        if len(counts):
+            yield pd.DataFrame({column: counts.index.astype(object), "n": counts.values})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int, error: float) -> DataFrame:
+    """The ``k`` values with the highest estimated counts, each estimate within
+    ``error`` * N of the true count (N = number of non-NULL values).
+
+    Returns ``column`` and ``n`` (the estimate), highest first, ties broken by
+    value.
+    """
+    capacity = max(k, int(1.0 / error))
+    schema = T.StructType([T.StructField(column, df.schema[column].dataType, True),
+                           T.StructField("n", T.LongType(), False)])
+    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(
+        _summarize(capacity, column), schema)
+    merged = summaries.groupBy(column).agg(F.sum("n").cast("long").alias("n"))
+    return merged.orderBy(F.col("n").desc(), F.col(column).asc()).limit(k)

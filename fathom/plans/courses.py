@@ -220,3 +220,85 @@ def views_unknown_chapters_from(spark: SparkSession, folder: str) -> DataFrame:
 def course_distinct_viewers_approx_from(spark: SparkSession, folder: str) -> DataFrame:
     return course_distinct_viewers_approx(read_table(spark, folder, "views"),
                                           read_table(spark, folder, "chapters"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# queries above return; tests compare each query with its statement.
+
+_PROGRESS_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, chapter_id FROM views),
+seen AS (
+  SELECT p.user_id, c.course_id, count(*) AS seen
+  FROM pairs p JOIN chapters c ON p.chapter_id = c.chapter_id
+  GROUP BY p.user_id, c.course_id),
+sizes AS (SELECT course_id, count(*) AS total FROM chapters GROUP BY course_id),
+progress AS (
+  SELECT s.user_id, s.course_id, s.seen, z.total, s.seen::DOUBLE / z.total AS share,
+         CAST(CASE WHEN s.seen::DOUBLE / z.total > 0.9 THEN 10
+                   WHEN s.seen::DOUBLE / z.total > 0.5 THEN 4
+                   WHEN s.seen::DOUBLE / z.total > 0.25 THEN 2
+                   ELSE 0 END AS INTEGER) AS points
+  FROM seen s JOIN sizes z ON s.course_id = z.course_id)
+"""
+
+COURSE_CHAPTER_COUNTS_SQL = """
+SELECT course_id, count(*) AS chapters FROM chapters GROUP BY course_id
+"""
+
+COURSE_VIEWS_DISTINCT_SQL = """
+SELECT DISTINCT user_id, chapter_id FROM views
+"""
+
+COURSE_PROGRESS_SQL = _PROGRESS_SQL + """
+SELECT user_id, course_id, seen, total, share, points FROM progress
+"""
+
+COURSE_SCORES_SQL = _PROGRESS_SQL + """
+SELECT p.course_id, t.title, CAST(sum(p.points) AS BIGINT) AS score
+FROM progress p JOIN course_titles t ON p.course_id = t.course_id
+GROUP BY p.course_id, t.title
+"""
+
+COURSE_LEADERBOARD_SQL = _PROGRESS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY score DESC, course_id) AS BIGINT) AS position,
+       course_id, score
+FROM (SELECT course_id, CAST(sum(points) AS BIGINT) AS score FROM progress GROUP BY course_id)
+"""
+
+COURSE_COMPLETION_RATE_SQL = _PROGRESS_SQL + """
+SELECT course_id, count(*) AS started,
+       count(*) FILTER (WHERE points = 10) AS completed,
+       (count(*) FILTER (WHERE points = 10))::DOUBLE / count(*) AS completion_rate
+FROM progress GROUP BY course_id
+"""
+
+LEARNER_POINTS_SQL = _PROGRESS_SQL + """
+SELECT user_id, count(*) AS courses, count(*) FILTER (WHERE points = 10) AS completed,
+       CAST(sum(points) AS BIGINT) AS points
+FROM progress GROUP BY user_id
+"""
+
+COURSE_DAILY_VIEWS_SQL = """
+WITH m AS (SELECT DISTINCT chapter_id, course_id FROM chapters),
+t AS (
+  SELECT DISTINCT m.course_id, v.user_id, v.chapter_id, v.viewed_at
+  FROM views v JOIN m ON v.chapter_id = m.chapter_id
+  WHERE v.viewed_at IS NOT NULL)
+SELECT course_id, CAST(viewed_at AS DATE) AS day, count(*) AS views,
+       count(DISTINCT user_id) AS viewers
+FROM t GROUP BY course_id, CAST(viewed_at AS DATE)
+"""
+
+CHAPTER_DROPOFF_SQL = """
+WITH chs AS (SELECT DISTINCT chapter_id, course_id FROM chapters),
+v AS (SELECT chapter_id, count(DISTINCT user_id) AS viewers FROM views GROUP BY chapter_id)
+SELECT c.course_id, c.chapter_id,
+       CAST(row_number() OVER (PARTITION BY c.course_id ORDER BY c.chapter_id) AS INTEGER) AS chapter_pos,
+       COALESCE(v.viewers, 0) AS viewers
+FROM chs c LEFT JOIN v ON c.chapter_id = v.chapter_id
+"""
+
+VIEWS_UNKNOWN_CHAPTERS_SQL = """
+SELECT user_id, chapter_id, viewed_at, received_at FROM views v
+WHERE NOT EXISTS (SELECT 1 FROM chapters c WHERE c.chapter_id = v.chapter_id)
+"""

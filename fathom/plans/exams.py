@@ -150,3 +150,55 @@ def exam_score_quantiles_approx_from(spark: SparkSession, folder: str) -> DataFr
 
 def exam_scores_quarantine_from(spark: SparkSession, folder: str) -> DataFrame:
     return exam_scores_quarantine(_exams(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+_WS = r"[ \t\n\x0B\f\r]"
+_SCORE_RE = rf"{_WS}*([+-]?[0-9]+)(\.[0-9]+)?{_WS}*"
+_YEAR_RE = rf"{_WS}*([+-]?[0-9]+){_WS}*"
+
+
+def _sql_value(col: str, pattern: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({col}, '{pattern}') "
+            f"THEN TRY_CAST(regexp_extract({col}, '{pattern}', 1) AS INTEGER) END)")
+
+
+_TYPED_SQL = f"""
+WITH typed AS (
+  SELECT student_id, subject, year, score,
+         {_sql_value('score', _SCORE_RE)} AS v, {_sql_value('year', _YEAR_RE)} AS y
+  FROM exam_scores)
+"""
+
+EXAM_SCORE_RANGE_SQL = f"""
+SELECT subject, {_sql_value('mx', _SCORE_RE)} AS max, mn AS min
+FROM (SELECT subject, max(score) AS mx, min(score) AS mn FROM exam_scores GROUP BY subject)
+"""
+
+EXAM_SCORE_RANGE_NUMERIC_SQL = _TYPED_SQL + """
+SELECT subject, max(v) AS max, min(v) AS min FROM typed GROUP BY subject
+"""
+
+EXAM_SUBJECT_YEAR_STATS_SQL = _TYPED_SQL + """
+SELECT subject, year, count(v) AS scored,
+       round(avg(v)::DECIMAL(28, 10), 2)::DOUBLE AS average,
+       round(stddev_samp(v)::DECIMAL(28, 10), 2)::DOUBLE AS stddev
+FROM typed GROUP BY subject, year
+"""
+
+EXAM_SUBJECT_SINCE_YEAR_SQL = _TYPED_SQL + """
+SELECT student_id, subject, year, score FROM typed WHERE subject = 'Modern Art' AND y >= 2007
+"""
+
+SCORE_SQUARE_ROOTS_SQL = _TYPED_SQL + """
+SELECT v AS score, sqrt(v::DOUBLE) AS root FROM typed WHERE v IS NOT NULL
+"""
+
+SCORE_TOTALS_SQL = _TYPED_SQL + """
+SELECT count(v) AS scored, CAST(sum(v) AS BIGINT) AS total FROM typed
+"""
+
+EXAM_SCORES_QUARANTINE_SQL = _TYPED_SQL + """
+SELECT student_id, subject, year, score FROM typed WHERE v IS NULL OR y IS NULL
+"""

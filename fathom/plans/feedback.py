@@ -42,3 +42,17 @@ def feedback_current_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def feedback_final_popularity_from(spark: SparkSession, folder: str) -> DataFrame:
     return feedback_final_popularity(feedback_current(read_table(spark, folder, "feedback")))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+FEEDBACK_CURRENT_SQL = """
+SELECT id_link, platform, slot, popularity, observed_at, received_at FROM feedback
+QUALIFY row_number() OVER (PARTITION BY id_link, platform, slot ORDER BY received_at DESC) = 1
+"""
+
+FEEDBACK_FINAL_POPULARITY_SQL = """
+WITH cur AS (""" + FEEDBACK_CURRENT_SQL + """)
+SELECT id_link, platform, slot AS last_slot, popularity FROM cur
+QUALIFY row_number() OVER (PARTITION BY id_link, platform ORDER BY slot DESC) = 1
+"""

@@ -94,3 +94,35 @@ def stopword_hits_from(spark: SparkSession, folder: str) -> DataFrame:
 def top_keywords_approx_from(spark: SparkSession, folder: str) -> DataFrame:
     return top_keywords_approx(read_table(spark, folder, "subtitles"),
                                read_table(spark, folder, "stop_words"))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+_WORDS_SQL = r"""
+WITH words AS (
+  SELECT course_id, w AS word FROM (
+    SELECT course_id,
+           unnest(string_split(lower(regexp_replace(value, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')), ' ')) AS w
+    FROM subtitles)
+  WHERE regexp_matches(w, '[a-z]')),
+kept AS (SELECT * FROM words WHERE word NOT IN (SELECT word FROM stop_words))
+"""
+
+TOP_KEYWORDS_SQL = _WORDS_SQL + """
+SELECT count(*) AS n, word FROM kept GROUP BY word ORDER BY n DESC, word LIMIT 10
+"""
+
+KEYWORD_COUNTS_BY_COURSE_SQL = _WORDS_SQL + """
+SELECT course_id, word, count(*) AS n FROM kept GROUP BY course_id, word
+"""
+
+DERIVE_STOPWORDS_SQL = _WORDS_SQL + """
+SELECT word FROM (SELECT DISTINCT course_id, word FROM words) GROUP BY word
+HAVING count(*) = (SELECT count(DISTINCT course_id) FROM subtitles)
+"""
+
+STOPWORD_HITS_SQL = _WORDS_SQL + """
+SELECT s.word, count(*) AS n
+FROM (SELECT DISTINCT word FROM stop_words) s JOIN words w ON w.word = s.word
+GROUP BY s.word
+"""

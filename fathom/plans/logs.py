@@ -106,3 +106,49 @@ def log_level_month_pairs_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_level_month_pivot_from(spark: SparkSession, folder: str) -> DataFrame:
     return log_level_month_pivot(read_table(spark, folder, "log_records"))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+_MONTHS_SQL = r"""
+WITH t AS (
+  SELECT level, CASE WHEN regexp_full_match(logged_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                     THEN try_strptime(logged_at, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM log_records),
+m AS (SELECT level, strftime(ts, '%B') AS month, CAST(month(ts) AS VARCHAR) AS month_num FROM t)
+"""
+
+LOG_LEVEL_COUNTS_SQL = """
+SELECT split_part(value, ':', 1) AS level, count(*) AS n FROM log_lines GROUP BY 1
+"""
+
+LOG_SPLIT_FIELDS_SQL = """
+SELECT line_id, split_part(value, ':', 1) AS level, split_part(value, ':', 2) AS date_text
+FROM log_lines WHERE contains(value, ':')
+"""
+
+LOG_LINE_TOKENS_SQL = """
+SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, token FROM (
+  SELECT line_id, unnest(string_split(value, ' ')) AS token,
+         generate_subscripts(string_split(value, ' '), 1) AS pos
+  FROM log_lines)
+WHERE length(token) >= 2
+"""
+
+LOG_MONTH_COUNTS_SQL = _MONTHS_SQL + """
+SELECT level, month, month_num, count(*) AS n FROM m GROUP BY level, month, month_num
+ORDER BY level NULLS FIRST, month_num NULLS FIRST
+"""
+
+LOG_MONTH_COUNTS_CALENDAR_SQL = _MONTHS_SQL + """
+SELECT level, month, month_num, count(*) AS n FROM m GROUP BY level, month, month_num
+ORDER BY level NULLS FIRST, CAST(month_num AS INTEGER) NULLS FIRST
+"""
+
+LOG_LEVEL_MONTH_PAIRS_SQL = _MONTHS_SQL + """
+SELECT DISTINCT level, month, month_num FROM m
+"""
+
+LOG_LEVEL_MONTH_PIVOT_SQL = _MONTHS_SQL + "SELECT level, " + ", ".join(
+    f"count(*) FILTER (WHERE month_num = '{i + 1}') AS \"{name}\"" for i, name in enumerate(MONTHS)
+) + " FROM m GROUP BY level"

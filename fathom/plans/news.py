@@ -240,3 +240,88 @@ def news_social_feedback_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_latest_from(spark: SparkSession, folder: str) -> DataFrame:
     return news_latest(_news(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+_DATETIME_SQL = r"""(CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+  THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)"""
+_DOUBLE_SQL = (r"(CASE WHEN regexp_full_match({c}, '[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+               r"([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*') THEN TRY_CAST(trim({c}) AS DOUBLE) END)")
+_CLEAN_RULE_SQL = "length(title) > 12 AND topic IN ('obama', 'economy', 'microsoft', 'palestine')"
+_POPULARITY_SQL = ("(round(abs((facebook::DOUBLE + linkedin::DOUBLE + google_plus::DOUBLE) / 3)"
+                   "::DECIMAL(28, 10), 0)::DOUBLE + 0.0)")
+
+_CAST_SQL = f"""
+WITH typed AS (
+  SELECT id_link, title, headline, source, topic,
+         {_DATETIME_SQL.format(c='publish_date')} AS published_at,
+         {_DOUBLE_SQL.format(c='sentiment_title')} AS sentiment_title,
+         {_DOUBLE_SQL.format(c='sentiment_headline')} AS sentiment_headline,
+         facebook, google_plus, linkedin, fetched_at
+  FROM news),
+clean AS (SELECT * FROM typed WHERE {_CLEAN_RULE_SQL})
+"""
+
+NEWS_CAST_SQL = _CAST_SQL + "SELECT * FROM typed"
+
+NEWS_CLEAN_SQL = _CAST_SQL + "SELECT * FROM clean"
+
+NEWS_REJECT_TITLE_SQL = "SELECT id_link FROM news WHERE length(title) <= 12"
+
+NEWS_REJECT_TOPIC_SQL = ("SELECT id_link FROM news "
+                         "WHERE topic NOT IN ('obama', 'economy', 'microsoft', 'palestine')")
+
+NEWS_AUDIT_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE {_CLEAN_RULE_SQL}) AS clean FROM news
+"""
+
+NEWS_HEADLINE_SENTIMENT_SQL = _CAST_SQL + """
+SELECT topic, strftime(published_at, '%Y') AS year,
+       round(avg(sentiment_headline)::DECIMAL(28, 10), 0)::DOUBLE + 0.0 AS headline_sentiment_score
+FROM clean GROUP BY 1, 2
+"""
+
+NEWS_TITLE_SENTIMENT_SQL = _CAST_SQL + """
+SELECT topic, strftime(published_at, '%Y') AS year,
+       round(avg(sentiment_title)::DECIMAL(28, 10), 0)::DOUBLE + 0.0 AS title_sentiment_score
+FROM clean GROUP BY 1, 2
+"""
+
+NEWS_SENTIMENT_BY_TOPIC_YEAR_SQL = _CAST_SQL + """
+SELECT topic, strftime(published_at, '%Y') AS year, count(*) AS rows,
+       avg(sentiment_title) AS mean_title, avg(sentiment_headline) AS mean_headline
+FROM clean GROUP BY 1, 2
+"""
+
+NEWS_TOPIC_YEAR_COUNTS_SQL = _CAST_SQL + """
+SELECT topic, strftime(published_at, '%Y') AS year, count(*) AS rows,
+       count(DISTINCT id_link) AS items
+FROM clean GROUP BY 1, 2
+"""
+
+NEWS_TOP_POPULAR_SQL = _CAST_SQL + f"""
+SELECT CAST(rank() OVER (ORDER BY pop DESC NULLS LAST) AS INTEGER) AS rank, topic,
+       pop AS avg_final_popularity_value
+FROM (SELECT topic, {_POPULARITY_SQL} AS pop FROM clean
+      ORDER BY pop DESC NULLS LAST, topic ASC NULLS LAST LIMIT 10)
+"""
+
+NEWS_POPULARITY_RANK_SQL = _CAST_SQL + f"""
+SELECT rank() OVER (ORDER BY pop DESC NULLS LAST) AS rank, id_link, topic,
+       pop AS avg_final_popularity_value
+FROM (SELECT id_link, topic, {_POPULARITY_SQL} AS pop FROM clean)
+"""
+
+NEWS_SOCIAL_FEEDBACK_SQL = f"""
+SELECT DISTINCT f.id_link, f.platform, f.slot, f.popularity, f.observed_at, f.received_at,
+       n.title, n.headline, n.source, n.topic, n.publish_date, n.sentiment_title,
+       n.sentiment_headline, n.facebook, n.google_plus, n.linkedin, n.fetched_at
+FROM feedback f JOIN news n ON f.id_link = n.id_link
+WHERE f.platform IN ('facebook', 'googleplus') AND n.topic = 'economy'
+  AND year({_DATETIME_SQL.format(c='n.publish_date')}) = 2015
+"""
+
+NEWS_LATEST_SQL = """
+SELECT * FROM news QUALIFY row_number() OVER (PARTITION BY id_link ORDER BY fetched_at DESC) = 1
+"""

@@ -141,3 +141,70 @@ def review_mask_symbols_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_report_from(spark: SparkSession, folder: str) -> DataFrame:
     return review_report(_lines(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+_SEGMENTS_SQL = r"""
+WITH s AS (SELECT line_id, value, string_split(value, '<br /><br />') AS arr FROM review_lines),
+k AS (
+  SELECT line_id,
+         CASE WHEN value = '' THEN ['']
+              ELSE arr[1:coalesce(list_max(list_transform(generate_series(1, len(arr)),
+                                                          lambda i: CASE WHEN arr[i] <> '' THEN i END)), 0)]
+         END AS pieces
+  FROM s),
+segs AS (
+  SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos,
+         regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS segment
+  FROM (SELECT line_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS pos FROM k)),
+cl AS (SELECT line_id, pos, segment, regexp_replace(segment, '[^a-zA-Z]', '', 'g') AS cleansed FROM segs)
+"""
+
+REVIEW_SEGMENTS_SQL = _SEGMENTS_SQL + "SELECT line_id, pos, segment FROM segs"
+
+REVIEW_CLEANSE_SQL = _SEGMENTS_SQL + "SELECT line_id, pos, cleansed FROM cl"
+
+REVIEW_COUNT_SQL = _SEGMENTS_SQL + "SELECT count(*) AS n FROM segs"
+
+REVIEW_DIGIT_FREE_SQL = _SEGMENTS_SQL + """
+SELECT count(*) FILTER (WHERE regexp_full_match(cleansed, '[A-z]*')) AS n FROM cl
+"""
+
+REVIEW_DIGIT_FREE_RAW_SQL = _SEGMENTS_SQL + """
+SELECT count(*) FILTER (WHERE NOT regexp_matches(segment, '[0-9]')) AS n FROM segs
+"""
+
+REVIEW_TERM_COUNT_SQL = _SEGMENTS_SQL + """
+SELECT count(*) FILTER (WHERE cleansed = 'movie') AS n FROM cl
+"""
+
+REVIEW_TERM_COUNT_WORDS_SQL = _SEGMENTS_SQL + """
+SELECT CAST(coalesce(sum(len(list_filter(regexp_extract_all(segment, '[a-zA-Z]+'),
+                                         lambda w: w = 'movie'))), 0) AS BIGINT) AS n
+FROM segs
+"""
+
+REVIEW_BY_LENGTH_SQL = _SEGMENTS_SQL + """
+SELECT line_id, pos, CAST(length(cleansed) AS BIGINT) AS length, cleansed FROM cl
+WHERE cleansed <> '' ORDER BY length DESC
+"""
+
+REVIEW_LENGTH_RANGE_SQL = _SEGMENTS_SQL + """
+SELECT CAST(max(length(cleansed)) FILTER (WHERE cleansed <> '') AS BIGINT) AS max_length,
+       CAST(min(length(cleansed)) FILTER (WHERE cleansed <> '') AS BIGINT) AS min_length
+FROM cl
+"""
+
+REVIEW_MASK_SYMBOLS_SQL = _SEGMENTS_SQL + """
+SELECT line_id, pos, regexp_replace(segment, '[$&+,:;=?@#|''<>*()%!.-^]+', '_', 'g') AS masked FROM segs
+"""
+
+REVIEW_REPORT_SQL = _SEGMENTS_SQL + """
+SELECT count(*) AS segments,
+       count(*) FILTER (WHERE regexp_full_match(cleansed, '[A-z]*')) AS digit_free,
+       count(*) FILTER (WHERE cleansed = 'movie') AS term_hits,
+       CAST(max(length(cleansed)) FILTER (WHERE cleansed <> '') AS BIGINT) AS max_length,
+       CAST(min(length(cleansed)) FILTER (WHERE cleansed <> '') AS BIGINT) AS min_length
+FROM cl
+"""

@@ -48,3 +48,23 @@ def visits_inner_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def visits_left_from(spark: SparkSession, folder: str) -> DataFrame:
     return visits_left(read_table(spark, folder, "views"), read_table(spark, folder, "learners"))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+_COUNTS_SQL = """
+WITH c AS (SELECT user_id, count(*) AS visit_count FROM views GROUP BY user_id)
+"""
+
+LEARNER_VISITS_SQL = _COUNTS_SQL + """
+SELECT l.user_id, l.name, COALESCE(c.visit_count, 0) AS visit_count
+FROM learners l LEFT JOIN c ON l.user_id = c.user_id
+"""
+
+VISITS_INNER_SQL = _COUNTS_SQL + """
+SELECT c.user_id, c.visit_count, l.name FROM c JOIN learners l ON c.user_id = l.user_id
+"""
+
+VISITS_LEFT_SQL = _COUNTS_SQL + """
+SELECT c.user_id, c.visit_count, l.name FROM c LEFT JOIN learners l ON c.user_id = l.user_id
+"""

@@ -29,7 +29,7 @@ from fathom.plans.feedback import feedback_current
 from fathom.sources.tables import read_table
 
 #: Hashing width of title word features.
-TITLE_FEATURES = 1 << 16
+TITLE_FEATURES = 1 << 14
 #: Topics the classifier tells apart; every other topic is "other".
 CLASSIFIED_TOPICS = ("economy", "microsoft", "palestine")
 OTHER_TOPIC = "other"
@@ -70,7 +70,7 @@ def sentiment_items(news: DataFrame) -> DataFrame:
 
 def title_sentiment_model(news: DataFrame, reg_param: float = 0.003) -> DataFrame:
     """Predicted title sentiment in [-1, 1] for every item with a title."""
-    items = sentiment_items(news).persist()
+    items = sentiment_items(news)
     train = items.where(~F.col("held_out") & F.col("label").isNotNull())
     reg = LinearRegression(featuresCol="features", labelCol="label", predictionCol="_pred",
                            regParam=reg_param, elasticNetParam=1.0, maxIter=40)
@@ -95,7 +95,7 @@ def topic_items(news: DataFrame) -> DataFrame:
 
 def news_topic_classifier(news: DataFrame, reg_param: float = 0.01) -> DataFrame:
     """Predicted topic for every item with a title."""
-    items = topic_items(news).persist()
+    items = topic_items(news)
     labels = list(CLASSIFIED_TOPICS) + [OTHER_TOPIC]
     train = items.where(~F.col("held_out") & F.col("topic_label").isNotNull())
     indexer = StringIndexer(inputCol="topic_label", outputCol="label", stringOrderType="alphabetAsc")
@@ -141,7 +141,7 @@ def popularity_forecast(feedback: DataFrame, news: DataFrame, early_slots: int =
     and held_out.
     """
     examples = popularity_examples(feedback, news, early_slots).withColumn(
-        "log_early", F.log1p(F.col("early_popularity").cast("double"))).persist()
+        "log_early", F.log1p(F.col("early_popularity").cast("double")))
     train = examples.where(~F.col("held_out")).withColumn(
         "label", F.log1p(F.col("final_popularity").cast("double")))
     stages = [

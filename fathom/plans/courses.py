@@ -217,6 +217,10 @@ def views_unknown_chapters_from(spark: SparkSession, folder: str) -> DataFrame:
     return views_unknown_chapters(read_table(spark, folder, "views"), read_table(spark, folder, "chapters"))
 
 
+def views_known_chapters_from(spark: SparkSession, folder: str) -> DataFrame:
+    return views_known_chapters(read_table(spark, folder, "views"), read_table(spark, folder, "chapters"))
+
+
 def course_distinct_viewers_approx_from(spark: SparkSession, folder: str) -> DataFrame:
     return course_distinct_viewers_approx(read_table(spark, folder, "views"),
                                           read_table(spark, folder, "chapters"))
@@ -302,3 +306,8 @@ VIEWS_UNKNOWN_CHAPTERS_SQL = """
 SELECT user_id, chapter_id, viewed_at, received_at FROM views v
 WHERE NOT EXISTS (SELECT 1 FROM chapters c WHERE c.chapter_id = v.chapter_id)
 """
+
+VIEWS_KNOWN_CHAPTERS_SQL = """
+SELECT user_id, chapter_id, viewed_at, received_at FROM views v
+WHERE EXISTS (SELECT 1 FROM chapters c WHERE c.chapter_id = v.chapter_id)
+"""

@@ -152,6 +152,10 @@ def exam_scores_quarantine_from(spark: SparkSession, folder: str) -> DataFrame:
     return exam_scores_quarantine(_exams(spark, folder))
 
 
+def exam_scores_typed_from(spark: SparkSession, folder: str) -> DataFrame:
+    return exam_scores_typed(_exams(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 
 _WS = r"[ \t\n\x0B\f\r]"
@@ -202,3 +206,7 @@ SELECT count(v) AS scored, CAST(sum(v) AS BIGINT) AS total FROM typed
 EXAM_SCORES_QUARANTINE_SQL = _TYPED_SQL + """
 SELECT student_id, subject, year, score FROM typed WHERE v IS NULL OR y IS NULL
 """
+
+EXAM_SCORES_TYPED_SQL = _TYPED_SQL + """
+SELECT student_id, subject, y AS year, v AS score FROM typed WHERE v IS NOT NULL AND y IS NOT NULL
+"""

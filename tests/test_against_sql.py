@@ -19,6 +19,7 @@ CASES = [
     ("chapter_dropoff", courses.chapter_dropoff_from, courses.CHAPTER_DROPOFF_SQL),
     ("learner_points", courses.learner_points_from, courses.LEARNER_POINTS_SQL),
     ("views_unknown_chapters", courses.views_unknown_chapters_from, courses.VIEWS_UNKNOWN_CHAPTERS_SQL),
+    ("views_known_chapters", courses.views_known_chapters_from, courses.VIEWS_KNOWN_CHAPTERS_SQL),
     ("learner_visits", visits.learner_visits_from, visits.LEARNER_VISITS_SQL),
     ("visits_inner", visits.visits_inner_from, visits.VISITS_INNER_SQL),
     ("visits_left", visits.visits_left_from, visits.VISITS_LEFT_SQL),
@@ -29,6 +30,7 @@ CASES = [
     ("score_square_roots", exams.score_square_roots_from, exams.SCORE_SQUARE_ROOTS_SQL),
     ("score_totals", exams.score_totals_from, exams.SCORE_TOTALS_SQL),
     ("exam_scores_quarantine", exams.exam_scores_quarantine_from, exams.EXAM_SCORES_QUARANTINE_SQL),
+    ("exam_scores_typed", exams.exam_scores_typed_from, exams.EXAM_SCORES_TYPED_SQL),
     ("top_keywords", keywords.top_keywords_from, keywords.TOP_KEYWORDS_SQL),
     ("keyword_counts_by_course", keywords.keyword_counts_by_course_from, keywords.KEYWORD_COUNTS_BY_COURSE_SQL),
     ("derive_stopwords", keywords.derive_stopwords_from, keywords.DERIVE_STOPWORDS_SQL),

@@ -133,3 +133,27 @@ def test_append_batch_replay_replaces(spark, scratch):
     sinks.append_batch(spark.createDataFrame([(3,)], "a int"), path, 1)
     sinks.append_batch(spark.createDataFrame([(3,)], "a int"), path, 1)
     assert sorted(r.a for r in sinks.read_appended(spark, path, "a int").collect()) == [1, 2, 3]
+
+
+def test_run_sql_binds_tables_per_statement(spark):
+    from fathom.operators.relational import run_sql
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(1, 10)], "k int, n int")
+    got = run_sql(spark, "SELECT a.v, b.n FROM {a} a JOIN {b} b ON a.k = b.k", a=a, b=b).collect()
+    assert [tuple(r) for r in got] == [("x", 10)]
+
+
+def test_cast_columns_lenient_and_strict(spark):
+    from fathom.operators.relational import cast_columns
+    df = spark.createDataFrame([("7", "x"), ("7.9", "y"), ("bad", "z")], "n string, s string")
+    got = [r.n for r in cast_columns(df, {"n": "double"}).collect()]
+    assert got == [7.0, 7.9, None]
+    with pytest.raises(Exception):
+        cast_columns(df, {"n": "int"}, strict=True).collect()
+
+
+def test_union_distinct_matches_by_position(spark):
+    from fathom.operators.relational import union_distinct
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([("x", 1)], "v string, k int").select("k", "v")
+    assert union_distinct(a, b).count() == 1

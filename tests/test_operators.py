@@ -157,3 +157,29 @@ def test_union_distinct_matches_by_position(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
     b = spark.createDataFrame([("x", 1)], "v string, k int").select("k", "v")
     assert union_distinct(a, b).count() == 1
+
+
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_changelog_current_table_independent_of_compaction(spark, scratch, compact_every):
+    from fathom.sources import changelog
+    schema = T.FEEDBACK
+    t = dt.datetime(2016, 1, 1)
+    batches = [
+        [("a", "facebook", 1, 5, t, t + dt.timedelta(minutes=3)), ("b", "linkedin", 2, 1, t, t)],
+        [("a", "facebook", 1, 4, t, t + dt.timedelta(minutes=1))],   # older: must not replace
+        [("a", "facebook", 1, 7, t, t + dt.timedelta(days=1)), ("c", "googleplus", 1, None, t, t)],
+    ]
+    path = os.path.join(scratch, "current")
+    for i, rows in enumerate(batches):
+        changelog.commit_changes(spark, path, spark.createDataFrame(rows, schema), i, schema,
+                                 ["id_link", "platform", "slot"], "received_at", compact_every)
+    # Replaying the last batch changes nothing.
+    changelog.commit_changes(spark, path, spark.createDataFrame(batches[-1], schema), 2, schema,
+                             ["id_link", "platform", "slot"], "received_at", compact_every)
+    got = {(r.id_link, r.slot): r.popularity for r in
+           changelog.read_current(spark, path, schema, ["id_link", "platform", "slot"], "received_at").collect()}
+    assert got == {("a", 1): 7, ("b", 2): 1, ("c", 1): None}
+    changelog.compact(spark, path, schema, ["id_link", "platform", "slot"], "received_at")
+    again = {(r.id_link, r.slot): r.popularity for r in
+             changelog.read_current(spark, path, schema, ["id_link", "platform", "slot"], "received_at").collect()}
+    assert again == got

@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # No web server: progress is read from explain() plans and event logs.
+    "spark.ui.enabled": "false",
 }
 
 

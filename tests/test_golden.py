@@ -65,6 +65,7 @@ def test_score_band_edges(spark):
 
 @pytest.fixture
 def visit_case(spark):
+    # Learner names are made up for the test.
     views = _views(spark, [(4, 1)] * 10 + [(6, 1)] * 18 + [(8, 1)] * 12 + [(10, 1)] * 14)
     learners = spark.createDataFrame(
         [(1, "John", None), (4, "Sam", None), (6, "Dorie", None), (8, "Mike", None),
@@ -183,7 +184,9 @@ def test_top_popular_ties_and_negative_counts(spark):
     assert len(top) == 10 and all(r.rank == 1 for r in top)
     assert sorted(r.topic for r in top) == ["economy"] * 6 + ["palestine"] * 4
     ranks = {r.id_link: r.rank for r in news.news_popularity_rank(df).collect()}
-    assert ranks["neg"] == 1 + 12 - 12 + 12 and news.news_popularity_rank(df).where(
+    # Twelve rows score 9; the row of three -1 counts averages to |-1| = 1.
+    assert ranks["neg"] == 13
+    assert news.news_popularity_rank(df).where(
         F.col("id_link") == "neg").first().avg_final_popularity_value == 1.0
 
 

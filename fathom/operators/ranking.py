@@ -12,6 +12,9 @@ and leave gaps; NULL ranks after every non-NULL value) with distributed work:
    range; the count of rows in higher ranges is a window over one row per
    range;
 4. join the rank of each distinct value back to the rows.
+
+The per-value counts are written once to the shared checkpoint folder (when
+the session names one), so the input is scanned once for steps 1-3.
 """
 
 from __future__ import annotations
@@ -27,6 +30,19 @@ from fathom.operators.joins import broadcast_if_small
 VALUES_PER_RANGE = 2_000_000
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder when one is set,
+    so the jobs that follow read it back instead of recomputing it from the
+    input; otherwise return it unchanged."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def _range_bounds(counts: DataFrame, value: str, n_ranges: int) -> list:
     if n_ranges <= 1:
         return []
@@ -42,8 +58,8 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank",
 
     Rows whose value is NULL rank 1 + the number of rows with a non-NULL value.
     """
-    counts = (df.where(F.col(value).isNotNull())
-                .groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
+    counts = _materialize(df.where(F.col(value).isNotNull())
+                          .groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     distinct_values = counts.count()
     n_ranges = max(1, math.ceil(distinct_values / values_per_range))
     bounds = _range_bounds(counts, value, n_ranges)
@@ -61,9 +77,10 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank",
     within = Window.partitionBy("_range").orderBy(F.col(value).desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     ranked = (bucketed.withColumn("_higher", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+              # One row per range: its size is known on the driver.
               .join(F.broadcast(offsets), "_range")
               .select(value, (F.lit(1) + F.col("_offset") + F.col("_higher")).cast("long").alias(rank_col)))
-    non_null_rows = df.where(F.col(value).isNotNull()).select(F.count(F.lit(1)).alias("_nn"))
+    non_null_rows = counts.select(F.coalesce(F.sum("_n"), F.lit(0)).alias("_nn"))
     null_rank = (F.lit(1) + non_null_rows.scalar()).cast("long")
     joined = df.join(broadcast_if_small(ranked), value, "left")
     return joined.withColumn(

@@ -36,6 +36,20 @@ def feedback_final_popularity(current: DataFrame) -> DataFrame:
                        F.col("_last.popularity").alias("popularity"))
 
 
+def feedback_slot_curve(current: DataFrame) -> DataFrame:
+    """Per platform and slot: measured items, mean and highest current count.
+
+    The growth curve of popularity over the first two days of an item; it
+    shows how much of the final count early slots already hold.  Counts of -1
+    (not measured) and NULL are left out.
+    """
+    measured = current.where(F.col("popularity") >= 0)
+    return measured.groupBy("platform", "slot").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.avg("popularity").alias("mean_popularity"),
+        F.max("popularity").alias("max_popularity"))
+
+
 def feedback_current_from(spark: SparkSession, folder: str) -> DataFrame:
     return feedback_current(read_table(spark, folder, "feedback"))
 
@@ -44,6 +58,10 @@ def feedback_final_popularity_from(spark: SparkSession, folder: str) -> DataFram
     return feedback_final_popularity(feedback_current(read_table(spark, folder, "feedback")))
 
 
+def feedback_slot_curve_from(spark: SparkSession, folder: str) -> DataFrame:
+    return feedback_slot_curve(feedback_current(read_table(spark, folder, "feedback")))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 
 FEEDBACK_CURRENT_SQL = """
@@ -56,3 +74,10 @@ WITH cur AS (""" + FEEDBACK_CURRENT_SQL + """)
 SELECT id_link, platform, slot AS last_slot, popularity FROM cur
 QUALIFY row_number() OVER (PARTITION BY id_link, platform ORDER BY slot DESC) = 1
 """
+
+FEEDBACK_SLOT_CURVE_SQL = """
+WITH cur AS (""" + FEEDBACK_CURRENT_SQL + """)
+SELECT platform, slot, count(*) AS items, avg(popularity) AS mean_popularity,
+       max(popularity) AS max_popularity
+FROM cur WHERE popularity >= 0 GROUP BY platform, slot
+"""

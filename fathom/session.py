@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # No web server: progress is read from explain() plans and event logs.
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -132,9 +132,9 @@ def course_daily_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """
     timed = views.where(F.col("viewed_at").isNotNull()).select("user_id", "chapter_id", "viewed_at")
     mapped = join_small(timed, _course_of_chapter(chapters), "chapter_id")
-    triples = mapped.select("course_id", F.to_date("viewed_at").alias("day"),
-                            "user_id", "chapter_id", "viewed_at").distinct()
-    per_user = triples.groupBy("course_id", "day", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    triples = mapped.select("course_id", "user_id", "chapter_id", "viewed_at").distinct()
+    per_user = (triples.withColumn("day", F.to_date("viewed_at"))
+                .groupBy("course_id", "day", "user_id").agg(F.count(F.lit(1)).alias("n")))
     return per_user.groupBy("course_id", "day").agg(
         F.sum("n").cast("long").alias("views"), F.count(F.lit(1)).alias("viewers"))
 

@@ -166,12 +166,29 @@ def views_known_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
             .select("user_id", "chapter_id", "viewed_at", "received_at"))
 
 
+#: Below this many estimated viewers a course is counted exactly: there a
+#: single sketch collision would already be a large relative error.
+EXACT_BELOW = 10_000
+
+
 def course_distinct_viewers_approx(views: DataFrame, chapters: DataFrame,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct learners per course (HyperLogLog++, ~1% error)."""
+                                   rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct learners per course: HyperLogLog++ estimates, exact for small courses.
+
+    The sketch is one pass with bounded memory per course.  Courses it puts
+    under ``exact_below`` viewers are recounted exactly from distinct
+    (course, learner) pairs, restricted to those courses by a broadcast
+    semi-join; that shuffle carries at most ``exact_below`` rows per small
+    course.  Large courses keep the estimate (about 0.8% standard error).
+    """
     mapped = join_small(views.select("user_id", "chapter_id"), _course_of_chapter(chapters), "chapter_id")
-    return mapped.groupBy("course_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers"))
+    approx = mapped.groupBy("course_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    small = approx.where(F.col("estimate") < exact_below).select("course_id")
+    exact = (mapped.select("course_id", "user_id").join(broadcast_if_small(small), "course_id", "left_semi")
+             .distinct().groupBy("course_id").agg(F.count(F.lit(1)).alias("exact")))
+    return (approx.join(exact, "course_id", "left")
+            .select("course_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("viewers")))
 
 
 # Folder-level entry points: read the input tables of ``folder`` and run.

@@ -27,6 +27,9 @@ def test_distinct_viewers_within_five_percent(spark, base):
     assert set(approx) == {r.course_id for r in exact}
     for r in exact:
         assert abs(approx[r.course_id] - r.n) <= 0.05 * r.n
+        # Small courses, where one sketch collision is a large error, are exact.
+        if r.n < 0.9 * courses.EXACT_BELOW:
+            assert approx[r.course_id] == r.n
 
 
 def test_quantiles_within_rank_tolerance(spark, base):

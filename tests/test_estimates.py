@@ -19,8 +19,9 @@ def base():
     return folder("sf0.01")
 
 
-def test_distinct_viewers_within_five_percent(spark, base):
-    views, chapters = read_table(spark, base, "views"), read_table(spark, base, "chapters")
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_distinct_viewers_within_five_percent(spark, where):
+    views, chapters = read_table(spark, folder(where), "views"), read_table(spark, folder(where), "chapters")
     approx = {r.course_id: r.viewers for r in courses.course_distinct_viewers_approx(views, chapters).collect()}
     exact = (views.join(chapters.select("chapter_id", "course_id").distinct(), "chapter_id")
              .groupBy("course_id").agg(F.count_distinct("user_id").alias("n")).collect())
@@ -32,8 +33,9 @@ def test_distinct_viewers_within_five_percent(spark, base):
             assert approx[r.course_id] == r.n
 
 
-def test_quantiles_within_rank_tolerance(spark, base):
-    scores = read_table(spark, base, "exam_scores")
+@pytest.mark.parametrize("where", ["sf0.01", "sf0.001", "odd"])
+def test_quantiles_within_rank_tolerance(spark, where):
+    scores = read_table(spark, folder(where), "exam_scores")
     got = {r.subject: (r.q50, r.q90) for r in exams.exam_score_quantiles_approx(scores).collect()}
     values = {}
     for r in scores.select("subject", exams.score_value("score").alias("v")).where("v IS NOT NULL").collect():
@@ -50,8 +52,9 @@ def test_quantiles_within_rank_tolerance(spark, base):
             assert abs(rank(est) - rank(exact)) <= tol
 
 
-def test_top_keywords_approx_bounds(spark, base):
-    subs, stop = read_table(spark, base, "subtitles"), read_table(spark, base, "stop_words")
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_top_keywords_approx_bounds(spark, where):
+    subs, stop = read_table(spark, folder(where), "subtitles"), read_table(spark, folder(where), "stop_words")
     exact = Counter({r.word: r.n for r in keywords.keyword_counts(subs, stop).collect()})
     n = sum(exact.values())
     counts = sorted(exact.values(), reverse=True)

@@ -55,6 +55,12 @@ def course_chapter_counts(chapters: DataFrame) -> DataFrame:
     return chapters.groupBy("course_id").agg(F.count(F.lit(1)).alias("chapters"))
 
 
+def chapter_user_pairs(views: DataFrame) -> DataFrame:
+    """Every view as (chapter_id, user_id): the pair keyed by chapter, as the
+    join with the chapter map needs it."""
+    return views.select(F.col("chapter_id").alias("chapter_id"), F.col("user_id").alias("user_id"))
+
+
 def course_views_distinct(views: DataFrame) -> DataFrame:
     """Distinct (user, chapter) pairs; viewing and arrival times play no part."""
     return views.select("user_id", "chapter_id").distinct()
@@ -201,6 +207,15 @@ def course_views_distinct_from(spark: SparkSession, folder: str) -> DataFrame:
     return course_views_distinct(read_table(spark, folder, "views"))
 
 
+def chapter_user_pairs_from(spark: SparkSession, folder: str) -> DataFrame:
+    return chapter_user_pairs(read_table(spark, folder, "views"))
+
+
+def course_totals_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Total points per viewed course, titled or not."""
+    return course_totals(course_progress_from(spark, folder))
+
+
 def course_progress_from(spark: SparkSession, folder: str) -> DataFrame:
     return course_progress(read_table(spark, folder, "views"), read_table(spark, folder, "chapters"))
 
@@ -270,6 +285,14 @@ COURSE_VIEWS_DISTINCT_SQL = """
 SELECT DISTINCT user_id, chapter_id FROM views
 """
 
+CHAPTER_USER_PAIRS_SQL = """
+SELECT chapter_id, user_id FROM views
+"""
+
+COURSE_TOTALS_SQL = _PROGRESS_SQL + """
+SELECT course_id, CAST(sum(points) AS BIGINT) AS score FROM progress GROUP BY course_id
+"""
+
 COURSE_PROGRESS_SQL = _PROGRESS_SQL + """
 SELECT user_id, course_id, seen, total, share, points FROM progress
 """

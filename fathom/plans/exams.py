@@ -65,6 +65,11 @@ def exam_subject_year_pivot(exams: DataFrame, measure: str = "stddev",
     return pivoted.agg(F.round(F.avg("value"), 2).alias("average"), second)
 
 
+def exam_subject_rows(exams: DataFrame, subject: str = SUBJECT) -> DataFrame:
+    """Rows of one subject, matched exactly."""
+    return exams.where(F.col("subject") == F.lit(subject)).select(*EXAM_COLUMNS)
+
+
 def exam_subject_since_year(exams: DataFrame, subject: str = SUBJECT,
                             from_year: int = FROM_YEAR) -> DataFrame:
     """Rows of one subject (exact match) from a given year on."""
@@ -132,6 +137,15 @@ def exam_subject_year_pivot_from(spark: SparkSession, folder: str) -> DataFrame:
     return exam_subject_year_pivot(_exams(spark, folder))
 
 
+def exam_subject_year_pivot_average_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The pivot whose second measure repeats the average."""
+    return exam_subject_year_pivot(_exams(spark, folder), measure="average")
+
+
+def exam_subject_rows_from(spark: SparkSession, folder: str) -> DataFrame:
+    return exam_subject_rows(_exams(spark, folder))
+
+
 def exam_subject_since_year_from(spark: SparkSession, folder: str) -> DataFrame:
     return exam_subject_since_year(_exams(spark, folder))
 
@@ -191,6 +205,10 @@ SELECT subject, year, count(v) AS scored,
 FROM typed GROUP BY subject, year
 """
 
+EXAM_SUBJECT_ROWS_SQL = """
+SELECT student_id, subject, year, score FROM exam_scores WHERE subject = 'Modern Art'
+"""
+
 EXAM_SUBJECT_SINCE_YEAR_SQL = _TYPED_SQL + """
 SELECT student_id, subject, year, score FROM typed WHERE subject = 'Modern Art' AND y >= 2007
 """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators.latest import latest_per_key, merge_latest
+from fathom.operators.relational import union_distinct
 from fathom.sources.tables import read_table
 
 FEEDBACK_KEY = ("id_link", "platform", "slot")
@@ -36,6 +37,13 @@ def feedback_final_popularity(current: DataFrame) -> DataFrame:
                        F.col("_last.popularity").alias("popularity"))
 
 
+def feedback_two_platforms(feedback: DataFrame, first: str = "facebook",
+                           second: str = "googleplus") -> DataFrame:
+    """Rows of two platforms as one table without duplicate rows (SQL UNION)."""
+    rows = feedback.select(*FEEDBACK_COLUMNS)
+    return union_distinct(rows.where(F.col("platform") == first), rows.where(F.col("platform") == second))
+
+
 def feedback_slot_curve(current: DataFrame) -> DataFrame:
     """Per platform and slot: measured items, mean and highest current count.
 
@@ -58,6 +66,10 @@ def feedback_final_popularity_from(spark: SparkSession, folder: str) -> DataFram
     return feedback_final_popularity(feedback_current(read_table(spark, folder, "feedback")))
 
 
+def feedback_two_platforms_from(spark: SparkSession, folder: str) -> DataFrame:
+    return feedback_two_platforms(read_table(spark, folder, "feedback"))
+
+
 def feedback_slot_curve_from(spark: SparkSession, folder: str) -> DataFrame:
     return feedback_slot_curve(feedback_current(read_table(spark, folder, "feedback")))
 
@@ -81,3 +93,9 @@ SELECT platform, slot, count(*) AS items, avg(popularity) AS mean_popularity,
        max(popularity) AS max_popularity
 FROM cur WHERE popularity >= 0 GROUP BY platform, slot
 """
+
+FEEDBACK_TWO_PLATFORMS_SQL = """
+SELECT id_link, platform, slot, popularity, observed_at, received_at FROM feedback WHERE platform = 'facebook'
+UNION
+SELECT id_link, platform, slot, popularity, observed_at, received_at FROM feedback WHERE platform = 'googleplus'
+"""

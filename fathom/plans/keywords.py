@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.text import explode_keywords
+from fathom.functions.text import explode_keywords, keyword_text, trim_control
 from fathom.operators.heavy_hitters import heavy_hitters
 from fathom.operators.joins import broadcast_if_small
 from fathom.sources.tables import read_table
@@ -26,6 +26,16 @@ def subtitle_words(subtitles: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return explode_keywords(subtitles, "value", keep)
 
 
+def subtitle_normalized(subtitles: DataFrame) -> DataFrame:
+    """Each subtitle line reduced to ASCII letters and white space, lower-cased."""
+    return subtitles.select("course_id", "line_no", keyword_text("value").alias("text"))
+
+
+def subtitle_nonblank(subtitles: DataFrame) -> DataFrame:
+    """Normalized lines that are not blank once trimmed."""
+    return subtitle_normalized(subtitles).where(trim_control("text") != "")
+
+
 def without_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     stop = broadcast_if_small(stop_words.select("word").distinct())
     return words.join(stop, "word", "left_anti")
@@ -74,6 +84,14 @@ def top_keywords_approx(subtitles: DataFrame, stop_words: DataFrame, k: int = TO
     return heavy_hitters(words, "word", k, error).select("word", "n")
 
 
+def subtitle_normalized_from(spark: SparkSession, folder: str) -> DataFrame:
+    return subtitle_normalized(read_table(spark, folder, "subtitles"))
+
+
+def subtitle_nonblank_from(spark: SparkSession, folder: str) -> DataFrame:
+    return subtitle_nonblank(read_table(spark, folder, "subtitles"))
+
+
 def top_keywords_from(spark: SparkSession, folder: str) -> DataFrame:
     return top_keywords(read_table(spark, folder, "subtitles"), read_table(spark, folder, "stop_words"))
 
@@ -108,6 +126,15 @@ WITH words AS (
 kept AS (SELECT * FROM words WHERE word NOT IN (SELECT word FROM stop_words))
 """
 
+SUBTITLE_NORMALIZED_SQL = r"""
+SELECT course_id, line_no, lower(regexp_replace(value, '[^a-zA-Z \t\n\x0B\f\r]', '', 'g')) AS text
+FROM subtitles
+"""
+
+SUBTITLE_NONBLANK_SQL = "SELECT * FROM (" + SUBTITLE_NORMALIZED_SQL + r""")
+WHERE regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') <> ''
+"""
+
 TOP_KEYWORDS_SQL = _WORDS_SQL + """
 SELECT count(*) AS n, word FROM kept GROUP BY word ORDER BY n DESC, word LIMIT 10
 """

@@ -19,6 +19,7 @@ from fathom.functions.parse import lenient_double, strict_datetime
 from fathom.operators.joins import join_small
 from fathom.operators.latest import latest_per_key
 from fathom.operators.ranking import global_rank
+from fathom.operators.relational import run_sql
 from fathom.sources.tables import read_table
 
 #: Topics a clean news item may carry (exact, case-sensitive).
@@ -83,6 +84,40 @@ def news_reject_topic(news: DataFrame, topics: Sequence[str] = TOPICS) -> DataFr
     return reject_log(news, topic_rule(topics))
 
 
+def news_long_titles(news: DataFrame, min_chars: int = MIN_TITLE_CHARS) -> DataFrame:
+    """Rows passing the title rule alone: id_link and title."""
+    return news.where(title_rule(min_chars)).select("id_link", "title")
+
+
+def news_listed_topics(news: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
+    """Rows passing the topic rule alone: id_link and topic."""
+    return news.where(topic_rule(topics)).select("id_link", "topic")
+
+
+def listed_topic_counts(spark: SparkSession, news: DataFrame,
+                        topics: Sequence[str] = TOPICS) -> DataFrame:
+    """Rows per listed topic, 0 for a listed topic without rows.
+
+    The topic list is a small inline table (one row per topic) joined to the
+    news rows; the news side is aggregated first, so the join sees one row
+    per topic from each side.
+    """
+    listed = spark.createDataFrame([(t,) for t in topics], "topic string")
+    counts = news.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
+    return (listed.join(counts, "topic", "left")
+            .select("topic", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+
+
+def news_audit_by_sql(spark: SparkSession, news: DataFrame, min_chars: int = MIN_TITLE_CHARS,
+                      topics: Sequence[str] = TOPICS) -> DataFrame:
+    """The audit counts written as SQL over the news rows."""
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in topics)
+    return run_sql(spark, f"""
+        SELECT count(*) AS total,
+               count_if(length(title) > {int(min_chars)} AND topic IN ({listed})) AS clean
+        FROM {{news}}""", news=news)
+
+
 def news_audit(news: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Row counts before and after cleaning, in one pass over the input."""
     rules = rules or default_rules()
@@ -198,6 +233,22 @@ def news_clean_from(spark: SparkSession, folder: str) -> DataFrame:
     return news_clean(_news(spark, folder))
 
 
+def news_long_titles_from(spark: SparkSession, folder: str) -> DataFrame:
+    return news_long_titles(_news(spark, folder))
+
+
+def news_listed_topics_from(spark: SparkSession, folder: str) -> DataFrame:
+    return news_listed_topics(_news(spark, folder))
+
+
+def listed_topic_counts_from(spark: SparkSession, folder: str) -> DataFrame:
+    return listed_topic_counts(spark, _news(spark, folder))
+
+
+def news_audit_by_sql_from(spark: SparkSession, folder: str) -> DataFrame:
+    return news_audit_by_sql(spark, _news(spark, folder))
+
+
 def news_reject_title_from(spark: SparkSession, folder: str) -> DataFrame:
     return news_reject_title(_news(spark, folder))
 
@@ -269,6 +320,18 @@ NEWS_CLEAN_SQL = _CAST_SQL + "SELECT * FROM clean"
 
 NEWS_REJECT_TITLE_SQL = "SELECT id_link FROM news WHERE length(title) <= 12"
 
+NEWS_LONG_TITLES_SQL = "SELECT id_link, title FROM news WHERE length(title) > 12"
+
+NEWS_LISTED_TOPICS_SQL = ("SELECT id_link, topic FROM news "
+                          "WHERE topic IN ('obama', 'economy', 'microsoft', 'palestine')")
+
+LISTED_TOPIC_COUNTS_SQL = """
+SELECT t.topic, CAST(count(n.topic) AS BIGINT) AS rows
+FROM (VALUES ('obama'), ('economy'), ('microsoft'), ('palestine')) t(topic)
+LEFT JOIN news n ON n.topic = t.topic
+GROUP BY t.topic
+"""
+
 NEWS_REJECT_TOPIC_SQL = ("SELECT id_link FROM news "
                          "WHERE topic NOT IN ('obama', 'economy', 'microsoft', 'palestine')")
 

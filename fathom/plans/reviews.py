@@ -70,6 +70,15 @@ def review_by_length(lines: DataFrame) -> DataFrame:
             .orderBy(F.col("length").desc()))
 
 
+def review_longest_segment(lines: DataFrame) -> DataFrame:
+    """The single longest non-empty cleansed segment (earliest line and
+    position on ties), as one row."""
+    cleansed = review_cleanse(lines).where(F.col("cleansed") != "")
+    with_len = cleansed.select("line_id", "pos", F.length("cleansed").cast("long").alias("length"),
+                               "cleansed")
+    return with_len.orderBy(F.col("length").desc(), "line_id", "pos").limit(1)
+
+
 def review_length_range(lines: DataFrame) -> DataFrame:
     """Longest and shortest non-empty cleansed length (NULL when none)."""
     length = F.when(F.col("cleansed") != "", F.length("cleansed").cast("long"))
@@ -131,6 +140,10 @@ def review_by_length_from(spark: SparkSession, folder: str) -> DataFrame:
     return review_by_length(_lines(spark, folder))
 
 
+def review_longest_segment_from(spark: SparkSession, folder: str) -> DataFrame:
+    return review_longest_segment(_lines(spark, folder))
+
+
 def review_length_range_from(spark: SparkSession, folder: str) -> DataFrame:
     return review_length_range(_lines(spark, folder))
 
@@ -190,6 +203,11 @@ SELECT line_id, pos, CAST(length(cleansed) AS BIGINT) AS length, cleansed FROM c
 WHERE cleansed <> '' ORDER BY length DESC
 """
 
+REVIEW_LONGEST_SEGMENT_SQL = _SEGMENTS_SQL + """
+SELECT line_id, pos, CAST(length(cleansed) AS BIGINT) AS length, cleansed FROM cl
+WHERE cleansed <> '' ORDER BY length DESC, line_id, pos LIMIT 1
+"""
+
 REVIEW_LENGTH_RANGE_SQL = _SEGMENTS_SQL + """
 SELECT CAST(max(length(cleansed)) FILTER (WHERE cleansed <> '') AS BIGINT) AS max_length,
        CAST(min(length(cleansed)) FILTER (WHERE cleansed <> '') AS BIGINT) AS min_length

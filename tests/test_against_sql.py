@@ -71,6 +71,17 @@ CASES = [
     ("review_length_range", reviews.review_length_range_from, reviews.REVIEW_LENGTH_RANGE_SQL),
     ("review_mask_symbols", reviews.review_mask_symbols_from, reviews.REVIEW_MASK_SYMBOLS_SQL),
     ("review_report", reviews.review_report_from, reviews.REVIEW_REPORT_SQL),
+    ("chapter_user_pairs", courses.chapter_user_pairs_from, courses.CHAPTER_USER_PAIRS_SQL),
+    ("course_totals", courses.course_totals_from, courses.COURSE_TOTALS_SQL),
+    ("news_long_titles", news.news_long_titles_from, news.NEWS_LONG_TITLES_SQL),
+    ("news_listed_topics", news.news_listed_topics_from, news.NEWS_LISTED_TOPICS_SQL),
+    ("listed_topic_counts", news.listed_topic_counts_from, news.LISTED_TOPIC_COUNTS_SQL),
+    ("news_audit_by_sql", news.news_audit_by_sql_from, news.NEWS_AUDIT_SQL),
+    ("exam_subject_rows", exams.exam_subject_rows_from, exams.EXAM_SUBJECT_ROWS_SQL),
+    ("review_longest_segment", reviews.review_longest_segment_from, reviews.REVIEW_LONGEST_SEGMENT_SQL),
+    ("subtitle_normalized", keywords.subtitle_normalized_from, keywords.SUBTITLE_NORMALIZED_SQL),
+    ("subtitle_nonblank", keywords.subtitle_nonblank_from, keywords.SUBTITLE_NONBLANK_SQL),
+    ("feedback_two_platforms", feedback.feedback_two_platforms_from, feedback.FEEDBACK_TWO_PLATFORMS_SQL),
 ]
 
 FOLDERS = ("sf0.001", "odd")

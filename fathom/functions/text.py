@@ -82,6 +82,7 @@ def explode_keywords(df: DataFrame, value_col: str = "value", keep: tuple[str, .
     letter are dropped.  Other pieces stay as they are (a tab inside a piece
     is kept).
     """
-    text = keyword_text(value_col)
-    words = F.filter(F.split(text, " ", -1), lambda w: w.rlike("[a-z]"))
-    return (df.select(*keep, F.explode(words).alias("word")))
+    # Explode, then filter rows: a row filter runs in generated code, where a
+    # lambda over the array would be interpreted.
+    pieces = df.select(*keep, F.explode(F.split(keyword_text(value_col), " ", -1)).alias("word"))
+    return pieces.where(F.col("word").rlike("[a-z]"))

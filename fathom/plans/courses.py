@@ -177,15 +177,20 @@ def views_known_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
 EXACT_BELOW = 10_000
 
 
+#: Requested relative standard deviation of the sketch: Spark picks 2^13
+#: registers, about 1.15% standard error, so a 5% error bound is 4.3 sigma.
+SKETCH_RSD = 0.015
+
+
 def course_distinct_viewers_approx(views: DataFrame, chapters: DataFrame,
-                                   rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+                                   rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Distinct learners per course: HyperLogLog++ estimates, exact for small courses.
 
     The sketch is one pass with bounded memory per course.  Courses it puts
     under ``exact_below`` viewers are recounted exactly from distinct
     (course, learner) pairs, restricted to those courses by a broadcast
     semi-join; that shuffle carries at most ``exact_below`` rows per small
-    course.  Large courses keep the estimate (about 0.8% standard error).
+    course.  Large courses keep the estimate.
     """
     mapped = join_small(views.select("user_id", "chapter_id"), _course_of_chapter(chapters), "chapter_id")
     approx = mapped.groupBy("course_id").agg(

@@ -73,7 +73,7 @@ def title_sentiment_model(news: DataFrame, reg_param: float = 0.003) -> DataFram
     items = sentiment_items(news)
     train = items.where(~F.col("held_out") & F.col("label").isNotNull())
     reg = LinearRegression(featuresCol="features", labelCol="label", predictionCol="_pred",
-                           regParam=reg_param, elasticNetParam=1.0, maxIter=40)
+                           regParam=reg_param, elasticNetParam=1.0, maxIter=20)
     model = Pipeline(stages=_title_features() + [reg]).fit(train)
     scored = model.transform(items)
     return scored.select("id_link", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_pred")))
@@ -103,7 +103,7 @@ def news_topic_classifier(news: DataFrame, reg_param: float = 0.01) -> DataFrame
     index_to_topic = indexer_model.labels
     clf = LogisticRegression(featuresCol="features", labelCol="label", predictionCol="_pred",
                              family="multinomial", regParam=reg_param, elasticNetParam=1.0,
-                             maxIter=40)
+                             maxIter=20)
     model = Pipeline(stages=_title_features() + [indexer_model, clf]).fit(train)
     scored = model.transform(items.withColumn("topic_label", F.coalesce("topic_label", F.lit(labels[0]))))
     mapping = F.create_map(*[x for i, t in enumerate(index_to_topic) for x in (F.lit(float(i)), F.lit(t))])

@@ -13,6 +13,8 @@ Commands:
                      typed readable rows
 * ``social-feedback`` feedback extract as one CSV with a header
 * ``merge``          upsert a batch into a current table (news items or feedback)
+* ``stream``         run one streaming job over a folder that receives files,
+                     until stopped (or, with ``--available-now``, until caught up)
 """
 
 from __future__ import annotations
@@ -109,6 +111,34 @@ def merge_job(spark: SparkSession, args) -> dict:
     return {"version": version}
 
 
+def stream_job(spark: SparkSession, args) -> dict:
+    from fathom.streaming import courses as sc
+    from fathom.streaming import feedback as sf
+    from fathom.streaming import logs as sl
+    from fathom.streaming import news as sn
+
+    common = dict(available_now=args.available_now, processing_time=args.trigger,
+                  max_files_per_trigger=args.max_files_per_trigger)
+    if args.kind in ("course-scores", "course-daily-views"):
+        chapters = spark.read.schema(T.CHAPTERS).parquet(args.chapters)
+        if args.kind == "course-scores":
+            titles = spark.read.schema(T.COURSE_TITLES).parquet(args.titles)
+            query = sc.start_course_scores(spark, args.source, chapters, titles, args.output,
+                                           args.checkpoint, **common)
+        else:
+            query = sc.start_course_daily_views(spark, args.source, chapters, args.output,
+                                                args.checkpoint, **common)
+    elif args.kind == "feedback-current":
+        query = sf.start_feedback_current(spark, args.source, args.output, args.checkpoint, **common)
+    elif args.kind == "log-level-counts":
+        query = sl.start_log_level_counts(spark, args.source, args.output, args.checkpoint,
+                                          fmt=args.format, **common)
+    else:
+        query = sn.start_news_clean(spark, args.source, args.output, args.checkpoint, **common)
+    query.awaitTermination()
+    return {"kind": args.kind, "output": args.output}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m fathom.jobs")
     p.add_argument("--master", default=None, help="Spark master; the cluster's default when omitted")
@@ -151,6 +181,21 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--kind", required=True, choices=["news", "feedback"])
     s.add_argument("--table", required=True)
     s.add_argument("--batch", required=True)
+
+    s = add("stream", stream_job)
+    s.add_argument("--kind", required=True, choices=[
+        "course-scores", "course-daily-views", "feedback-current", "log-level-counts", "news-clean"])
+    s.add_argument("--source", required=True, help="folder that receives input files")
+    s.add_argument("--output", required=True)
+    s.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    s.add_argument("--chapters")
+    s.add_argument("--titles")
+    s.add_argument("--format", default="text", choices=["text", "parquet"],
+                   help="log files: raw text or a Parquet value column")
+    s.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '1 minute'")
+    s.add_argument("--max-files-per-trigger", type=int, default=None)
+    s.add_argument("--available-now", action="store_true",
+                   help="process what is there, then stop")
     return p
 
 

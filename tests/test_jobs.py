@@ -77,3 +77,16 @@ def test_merge_job_is_idempotent(spark, scratch):
     main(["merge", "--kind", "feedback", "--table", table, "--batch", src])
     second = sorted(map(tuple, spark.read.parquet(os.path.join(table, "v=1")).collect()))
     assert first == second
+
+
+def test_stream_job_catches_up(spark, scratch):
+    src = os.path.join(scratch, "logs")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.log"), "w") as fh:
+        fh.write("WARN: one\nERROR : two\nWARN: three\n")
+    out, cp = os.path.join(scratch, "counts"), os.path.join(scratch, "cp")
+    main(["stream", "--kind", "log-level-counts", "--source", src, "--output", out,
+          "--checkpoint", cp, "--available-now"])
+    from fathom.streaming.logs import read_log_level_counts
+    got = {r.level: r.n for r in read_log_level_counts(spark, out).collect()}
+    assert got == {"WARN": 2, "ERROR ": 1}

@@ -8,7 +8,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from fathom.operators.heavy_hitters import heavy_hitters
 from fathom.operators.joins import broadcast_if_small, estimated_size

@@ -123,6 +123,43 @@ def learner_points(views: DataFrame, chapters: DataFrame) -> DataFrame:
         F.sum("points").cast("long").alias("points"))
 
 
+def course_scores_by_day(views: DataFrame, chapters: DataFrame,
+                         bands: Sequence[tuple[float, int]] = SCORE_BANDS,
+                         default: int = DEFAULT_POINTS) -> DataFrame:
+    """Each course's total points as known at the end of each arrival day.
+
+    A (learner, chapter) pair counts from the day its first view arrived
+    (``received_at``, which is always set).  Per (learner, course) the chapters
+    seen grow day by day, and the points change only on the days a share
+    threshold is crossed; those changes are summed per course and day and
+    accumulated over days.  One row per course and day on which its score
+    changed (or the course got its first learner).  The last row of a course
+    equals its total in :func:`course_totals`.
+
+    The per-learner windows are partitioned by (learner, course) and hold at
+    most the course's chapters; the running sum per course spans one row per
+    day.
+    """
+    first_seen = (views.groupBy("user_id", "chapter_id")
+                  .agg(F.to_date(F.min("received_at")).alias("day")))
+    mapped = join_small(first_seen, chapter_map(chapters), "chapter_id")
+    daily = mapped.groupBy("user_id", "course_id", "day").agg(F.sum("copies").alias("new_seen"))
+    sizes = course_chapter_counts(chapters).withColumnRenamed("chapters", "total")
+    per_learner = Window.partitionBy("user_id", "course_id").orderBy("day")
+    seen = (join_small(daily, sizes, "course_id")
+            .withColumn("seen", F.sum("new_seen").over(
+                per_learner.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    share = F.try_divide(F.col("seen").cast("double"), F.col("total").cast("double"))
+    points = seen.withColumn("points", score_bands(share, bands, default))
+    changes = (points.withColumn("before", F.lag("points").over(per_learner))
+               .withColumn("change", F.col("points") - F.coalesce(F.col("before"), F.lit(0))))
+    per_day = (changes.where((F.col("change") != 0) | F.col("before").isNull())
+               .groupBy("course_id", "day").agg(F.sum("change").cast("long").alias("change")))
+    running = Window.partitionBy("course_id").orderBy("day").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    return per_day.select("course_id", "day", F.sum("change").over(running).cast("long").alias("score"))
+
+
 def _course_of_chapter(chapters: DataFrame) -> DataFrame:
     """One (chapter_id, course_id) row per chapter, copies collapsed."""
     return chapters.select("chapter_id", "course_id").distinct()
@@ -242,6 +279,10 @@ def learner_points_from(spark: SparkSession, folder: str) -> DataFrame:
     return learner_points(read_table(spark, folder, "views"), read_table(spark, folder, "chapters"))
 
 
+def course_scores_by_day_from(spark: SparkSession, folder: str) -> DataFrame:
+    return course_scores_by_day(read_table(spark, folder, "views"), read_table(spark, folder, "chapters"))
+
+
 def course_daily_views_from(spark: SparkSession, folder: str) -> DataFrame:
     return course_daily_views(read_table(spark, folder, "views"), read_table(spark, folder, "chapters"))
 
@@ -327,6 +368,31 @@ SELECT user_id, count(*) AS courses, count(*) FILTER (WHERE points = 10) AS comp
 FROM progress GROUP BY user_id
 """
 
+COURSE_SCORES_BY_DAY_SQL = """
+WITH first_seen AS (
+  SELECT user_id, chapter_id, CAST(min(received_at) AS DATE) AS day FROM views GROUP BY 1, 2),
+daily AS (
+  SELECT f.user_id, c.course_id, f.day, count(*) AS new_seen
+  FROM first_seen f JOIN chapters c ON f.chapter_id = c.chapter_id GROUP BY 1, 2, 3),
+sizes AS (SELECT course_id, count(*) AS total FROM chapters GROUP BY course_id),
+pts AS (
+  SELECT d.user_id, d.course_id, d.day,
+         CASE WHEN s.seen::DOUBLE / z.total > 0.9 THEN 10 WHEN s.seen::DOUBLE / z.total > 0.5 THEN 4
+              WHEN s.seen::DOUBLE / z.total > 0.25 THEN 2 ELSE 0 END AS points
+  FROM daily d
+  JOIN (SELECT user_id, course_id, day, sum(new_seen) OVER (PARTITION BY user_id, course_id ORDER BY day) AS seen
+        FROM daily) s ON d.user_id = s.user_id AND d.course_id = s.course_id AND d.day = s.day
+  JOIN sizes z ON d.course_id = z.course_id),
+changes AS (
+  SELECT course_id, day, points - coalesce(lag(points) OVER (PARTITION BY user_id, course_id ORDER BY day), 0) AS change,
+         lag(points) OVER (PARTITION BY user_id, course_id ORDER BY day) IS NULL AS first_day
+  FROM pts),
+per_day AS (
+  SELECT course_id, day, sum(change) AS change FROM changes WHERE change <> 0 OR first_day GROUP BY 1, 2)
+SELECT course_id, day, CAST(sum(change) OVER (PARTITION BY course_id ORDER BY day) AS BIGINT) AS score
+FROM per_day
+"""
+
 COURSE_DAILY_VIEWS_SQL = """
 WITH m AS (SELECT DISTINCT chapter_id, course_id FROM chapters),
 t AS (

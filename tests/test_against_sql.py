@@ -71,6 +71,7 @@ CASES = [
     ("review_length_range", reviews.review_length_range_from, reviews.REVIEW_LENGTH_RANGE_SQL),
     ("review_mask_symbols", reviews.review_mask_symbols_from, reviews.REVIEW_MASK_SYMBOLS_SQL),
     ("review_report", reviews.review_report_from, reviews.REVIEW_REPORT_SQL),
+    ("course_scores_by_day", courses.course_scores_by_day_from, courses.COURSE_SCORES_BY_DAY_SQL),
     ("chapter_user_pairs", courses.chapter_user_pairs_from, courses.CHAPTER_USER_PAIRS_SQL),
     ("course_totals", courses.course_totals_from, courses.COURSE_TOTALS_SQL),
     ("news_long_titles", news.news_long_titles_from, news.NEWS_LONG_TITLES_SQL),
@@ -96,3 +97,15 @@ def connections():
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, connections, where, name, query, sql):
     assert diff(query(spark, folder(where)), sql, connections[where]) is None
+
+
+@pytest.mark.parametrize("where", FOLDERS)
+def test_scores_by_day_end_at_course_totals(spark, where):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    by_day = courses.course_scores_by_day_from(spark, folder(where))
+    last = Window.partitionBy("course_id").orderBy(F.col("day").desc())
+    final = (by_day.withColumn("_r", F.row_number().over(last)).where("_r = 1")
+             .select("course_id", "score"))
+    totals = courses.course_totals_from(spark, folder(where))
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, totals.collect()))

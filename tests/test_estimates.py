@@ -69,20 +69,23 @@ def test_top_keywords_approx_bounds(spark, where):
             assert w in got
 
 
-def test_pivot_cells_match_direct_averages(spark, base):
-    scores = read_table(spark, base, "exam_scores")
-    pivot = exams.exam_subject_year_pivot(scores)
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+@pytest.mark.parametrize("measure", ["stddev", "average"])
+def test_pivot_cells_match_direct_aggregates(spark, where, measure):
+    scores = read_table(spark, folder(where), "exam_scores")
+    pivot = exams.exam_subject_year_pivot(scores, measure=measure)
     typed = exams.exam_scores_typed(scores)
-    direct = {(r.subject, str(r.year)): r.a for r in
-              typed.groupBy("subject", "year").agg(F.round(F.avg("score"), 2).alias("a")).collect()}
-    rows = pivot.collect()
-    checked = 0
-    for r in rows:
-        for (subject, year), a in direct.items():
-            if subject == r.subject and f"{year}_average" in r.asDict():
-                assert r[f"{year}_average"] == a
-                checked += 1
-    assert checked == len(direct)
+    second = F.stddev_samp("score") if measure == "stddev" else F.avg("score")
+    direct = {(r.subject, str(r.year)): (r.a, r.b) for r in typed.groupBy("subject", "year").agg(
+        F.round(F.avg("score"), 2).alias("a"), F.round(second, 2).alias("b")).collect()}
+    cells = {}
+    for r in pivot.collect():
+        d = r.asDict()
+        for (subject, year), (a, b) in direct.items():
+            if subject == d["subject"] and f"{year}_average" in d:
+                cells[(subject, year)] = (d[f"{year}_average"], d[f"{year}_{measure}"])
+    assert cells == direct
+    assert len(pivot.columns) == 1 + 2 * len({y for _, y in direct})
 
 
 def test_title_sentiment_beats_mean_on_held_out(spark, base):

@@ -259,3 +259,19 @@ def test_keyword_normalization(spark):
     stop = spark.createDataFrame([("the",), ("The",), ("of ",)], T.STOP_WORDS)
     hits = {r.word: r.n for r in keywords.stopword_hits(subs, stop).collect()}
     assert hits == {"the": 1}
+
+
+def test_repartitioning_changes_no_result(spark):
+    from compare import folder
+    from fathom.sources.tables import read_table
+    base = folder("odd")
+    views, chapters = read_table(spark, base, "views"), read_table(spark, base, "chapters")
+    titles = read_table(spark, base, "course_titles")
+    lines = read_table(spark, base, "review_lines")
+    for shuffled_views, shuffled_lines in ((views.repartition(13), lines.repartition(5)),
+                                           (views.repartition(3, "chapter_id"), lines.repartition(2))):
+        assert sorted(courses.course_scores(shuffled_views, chapters, titles).collect()) == \
+            sorted(courses.course_scores(views, chapters, titles).collect())
+        assert sorted(courses.course_daily_views(shuffled_views, chapters).collect()) == \
+            sorted(courses.course_daily_views(views, chapters).collect())
+        assert reviews.review_report(shuffled_lines).collect() == reviews.review_report(lines).collect()

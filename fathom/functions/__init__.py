@@ -1,0 +1,2 @@
+"""Column expressions: lenient parsing, text cleansing and splitting, calendar
+fields."""

@@ -1,0 +1 @@
+"""Command-line jobs; run ``python -m fathom.jobs --help``."""

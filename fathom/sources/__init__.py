@@ -1,0 +1,2 @@
+"""Declared schemas, file scans and sinks, and the change-log layout of the
+incremental tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep reports current as files arrive."""

@@ -28,6 +28,10 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # No web server: progress is read from explain() plans and event logs.
     "spark.ui.enabled": "false",
+    # Streaming state (distinct view pairs, per-learner counts) lives in
+    # RocksDB on executor disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Remove checkpoint files once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

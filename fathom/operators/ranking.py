@@ -25,24 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathom.operators.joins import broadcast_if_small
+from fathom.operators.relational import materialize
 
 #: Distinct values handled per range in step 3.
 VALUES_PER_RANGE = 2_000_000
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's reliable checkpoint folder when one is set,
-    so the jobs that follow read it back instead of recomputing it from the
-    input; otherwise return it unchanged."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
-
-
 def _range_bounds(counts: DataFrame, value: str, n_ranges: int) -> list:
     if n_ranges <= 1:
         return []
@@ -58,7 +46,7 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank",
 
     Rows whose value is NULL rank 1 + the number of rows with a non-NULL value.
     """
-    counts = _materialize(df.where(F.col(value).isNotNull())
+    counts = materialize(df.where(F.col(value).isNotNull())
                           .groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
     distinct_values = counts.count()
     n_ranges = max(1, math.ceil(distinct_values / values_per_range))

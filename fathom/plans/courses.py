@@ -23,7 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.operators.joins import broadcast_if_small, join_small
+from fathom.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small, estimated_size, join_small
+from fathom.operators.relational import materialize
 from fathom.sources.tables import read_table
 
 #: Points for the share of a course watched: the first threshold the share
@@ -229,11 +230,19 @@ def course_distinct_viewers_approx(views: DataFrame, chapters: DataFrame,
     semi-join; that shuffle carries at most ``exact_below`` rows per small
     course.  Large courses keep the estimate.
     """
-    mapped = join_small(views.select("user_id", "chapter_id"), _course_of_chapter(chapters), "chapter_id")
-    approx = mapped.groupBy("course_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+    course_of = _course_of_chapter(chapters)
+    mapped = join_small(views.select("user_id", "chapter_id"), course_of, "chapter_id")
+    # One row per course, kept so that the estimate is computed once and
+    # read by both branches below.
+    approx = materialize(mapped.groupBy("course_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate")))
     small = approx.where(F.col("estimate") < exact_below).select("course_id")
-    exact = (mapped.select("course_id", "user_id").join(broadcast_if_small(small), "course_id", "left_semi")
+    size = estimated_size(course_of)
+    if size is not None and size <= DEFAULT_BROADCAST_LIMIT:
+        # The small courses are a subset of the chapter map's courses, whose
+        # size was just checked.
+        small = F.broadcast(small)
+    exact = (mapped.join(small, "course_id", "left_semi").select("course_id", "user_id")
              .distinct().groupBy("course_id").agg(F.count(F.lit(1)).alias("exact")))
     return (approx.join(exact, "course_id", "left")
             .select("course_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("viewers")))

@@ -143,7 +143,11 @@ def course_scores_by_day(views: DataFrame, chapters: DataFrame,
     """
     first_seen = (views.groupBy("user_id", "chapter_id")
                   .agg(F.to_date(F.min("received_at")).alias("day")))
-    mapped = join_small(first_seen, chapter_map(chapters), "chapter_id")
+    # Partitioning by (learner, course) serves both the daily aggregate and
+    # the per-learner window; a key holds at most its course's chapters here,
+    # since pairs are already distinct, so no partition can grow hot.
+    mapped = (join_small(first_seen, chapter_map(chapters), "chapter_id")
+              .repartition("user_id", "course_id"))
     daily = mapped.groupBy("user_id", "course_id", "day").agg(F.sum("copies").alias("new_seen"))
     sizes = course_chapter_counts(chapters).withColumnRenamed("chapters", "total")
     per_learner = Window.partitionBy("user_id", "course_id").orderBy("day")

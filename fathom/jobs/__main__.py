@@ -26,10 +26,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.operators.latest import merge_latest
 from fathom.plans import courses, exams, feedback, news, reviews
 from fathom.session import build_session
-from fathom.sources import sinks
+from fathom.sources import changelog, sinks
 from fathom.sources import tables as T
 from fathom.sources.files import text_scan
 
@@ -95,20 +94,33 @@ def social_feedback_job(spark: SparkSession, args) -> dict:
     return {"output": args.output}
 
 
+#: Key and ordering column of each mergeable current table.
+MERGE_TABLES = {
+    "news": (T.NEWS, ("id_link",), "fetched_at"),
+    "feedback": (T.FEEDBACK, ("id_link", "platform", "slot"), "received_at"),
+}
+
+
 def merge_job(spark: SparkSession, args) -> dict:
-    schema = T.NEWS if args.kind == "news" else T.FEEDBACK
+    """Upsert a batch into a current table kept as a change log.
+
+    The batch's latest row per key is appended as the next change partition
+    (cost: the batch), folded into a snapshot every ``--compact-every``
+    merges; reading the table merges snapshot and later changes.
+    """
+    schema, keys, order_col = MERGE_TABLES[args.kind]
     batch = spark.read.schema(schema).parquet(args.batch)
-    versions = sinks.committed_versions(spark, args.table)
-    current = sinks.read_snapshot(spark, args.table, schema)
-    if args.kind == "news":
-        latest = news.news_latest(batch)
-        merged = latest if current is None else merge_latest(current, latest, ["id_link"], "fetched_at")
-    else:
-        latest = feedback.feedback_current(batch)
-        merged = latest if current is None else feedback.merge_feedback(current, latest)
-    version = (versions[-1] + 1) if versions else 0
-    sinks.write_snapshot(merged, args.table, version)
-    return {"version": version}
+    done = sinks.batch_partitions(spark, f"{args.table.rstrip('/')}/changes")
+    batch_id = (done[-1] + 1) if done else 0
+    changelog.commit_changes(spark, args.table, batch, batch_id, schema, keys, order_col,
+                             args.compact_every)
+    return {"batch": batch_id}
+
+
+def read_current_table(spark: SparkSession, table: str, kind: str) -> DataFrame | None:
+    """The current rows of a table written by ``merge``."""
+    schema, keys, order_col = MERGE_TABLES[kind]
+    return changelog.read_current(spark, table, schema, keys, order_col)
 
 
 def stream_job(spark: SparkSession, args) -> dict:
@@ -181,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--kind", required=True, choices=["news", "feedback"])
     s.add_argument("--table", required=True)
     s.add_argument("--batch", required=True)
+    s.add_argument("--compact-every", type=int, default=20)
 
     s = add("stream", stream_job)
     s.add_argument("--kind", required=True, choices=[

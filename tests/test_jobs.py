@@ -69,14 +69,20 @@ def test_quarantine_jobs_split_the_input(spark, scratch):
     assert sum(parts) == total and parts[0] > 0
 
 
-def test_merge_job_is_idempotent(spark, scratch):
+def test_merge_job_is_idempotent_and_order_free(spark, scratch):
+    from fathom.jobs.__main__ import read_current_table
+    from fathom.plans.feedback import feedback_current
     src = os.path.join(folder("odd"), "feedback.parquet")
+    rows = spark.read.parquet(src)
+    halves = os.path.join(scratch, "halves")
+    rows.where("slot % 2 = 0").write.parquet(os.path.join(halves, "even"))
+    rows.where("slot % 2 = 1").write.parquet(os.path.join(halves, "odd"))
     table = os.path.join(scratch, "current")
-    main(["merge", "--kind", "feedback", "--table", table, "--batch", src])
-    first = sorted(map(tuple, spark.read.parquet(os.path.join(table, "v=0")).collect()))
-    main(["merge", "--kind", "feedback", "--table", table, "--batch", src])
-    second = sorted(map(tuple, spark.read.parquet(os.path.join(table, "v=1")).collect()))
-    assert first == second
+    for part in ("odd", "even", "odd"):
+        main(["merge", "--kind", "feedback", "--table", table, "--batch",
+              os.path.join(halves, part), "--compact-every", "2"])
+    got = sorted(map(tuple, read_current_table(spark, table, "feedback").collect()))
+    assert got == sorted(map(tuple, feedback_current(rows).collect()))
 
 
 def test_stream_job_catches_up(spark, scratch):

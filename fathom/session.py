@@ -40,13 +40,46 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Target bytes per task, for scan splits and for shuffle partitions after
+#: adaptive coalescing: large enough to amortize task start-up, small enough
+#: to sort and aggregate in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
+                min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    The initial shuffle partition count is the input size over the target
+    (clamped); adaptive execution then merges partitions back toward the
+    target size, so small shuffles do not pay for many empty tasks.  For 100
+    TB of Parquet that starts at 200,000 shuffle partitions of at most 256 MiB
+    of input each.
+    """
+    partitions = max(min_partitions, min(max_partitions, -(-input_bytes // target_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "fathom",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``input_bytes`` (the expected size of the largest input) sizes shuffle
+    partitions and scan splits with :func:`sizing_conf`; ``extra`` wins over
+    both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if input_bytes:
+        conf.update(sizing_conf(input_bytes))
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

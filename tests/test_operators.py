@@ -182,3 +182,12 @@ def test_changelog_current_table_independent_of_compaction(spark, scratch, compa
     again = {(r.id_link, r.slot): r.popularity for r in
              changelog.read_current(spark, path, schema, ["id_link", "platform", "slot"], "received_at").collect()}
     assert again == got
+
+
+def test_sizing_scales_with_input():
+    from fathom.session import sizing_conf
+    assert sizing_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
+    assert sizing_conf(10 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "40960"
+    huge = sizing_conf(100 * 1024 ** 4)
+    assert huge["spark.sql.shuffle.partitions"] == "200000"
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)

@@ -96,3 +96,14 @@ def test_stream_job_catches_up(spark, scratch):
     from fathom.streaming.logs import read_log_level_counts
     got = {r.level: r.n for r in read_log_level_counts(spark, out).collect()}
     assert got == {"WARN": 2, "ERROR ": 1}
+
+
+def test_social_feedback_job_writes_one_csv(spark, scratch):
+    base = folder("sf0.01")
+    out = os.path.join(scratch, "feedback.csv")
+    main(["social-feedback", "--feedback", os.path.join(base, "feedback.parquet"),
+          "--news", os.path.join(base, "news.parquet"), "--output", out])
+    rows = _csv_rows(out)
+    assert rows[0][:3] == ["id_link", "platform", "slot"] and len(rows[0]) == 17
+    from fathom.plans.news import news_social_feedback_from
+    assert len(rows) - 1 == news_social_feedback_from(spark, base).count()

@@ -63,11 +63,16 @@ def review_term_count_words(lines: DataFrame, term: str = TERM) -> DataFrame:
 
 
 def review_by_length(lines: DataFrame) -> DataFrame:
-    """Non-empty cleansed segments with their lengths, longest first."""
+    """Non-empty cleansed segments with their lengths, longest first.
+
+    Line and position break ties: the order is deterministic, and the range
+    partitioner of the sort can split a length shared by many segments across
+    tasks instead of sending them all to one.
+    """
     cleansed = review_cleanse(lines).where(F.col("cleansed") != "")
     return (cleansed.select("line_id", "pos", F.length("cleansed").cast("long").alias("length"),
                             "cleansed")
-            .orderBy(F.col("length").desc()))
+            .orderBy(F.col("length").desc(), "line_id", "pos"))
 
 
 def review_longest_segment(lines: DataFrame) -> DataFrame:

@@ -107,3 +107,18 @@ def test_social_feedback_job_writes_one_csv(spark, scratch):
     assert rows[0][:3] == ["id_link", "platform", "slot"] and len(rows[0]) == 17
     from fathom.plans.news import news_social_feedback_from
     assert len(rows) - 1 == news_social_feedback_from(spark, base).count()
+
+
+def test_merge_news_collections(spark, scratch):
+    from fathom.jobs.__main__ import read_current_table
+    from fathom.plans.news import news_latest
+    rows = spark.read.parquet(os.path.join(folder("odd"), "news.parquet"))
+    early, late = os.path.join(scratch, "early"), os.path.join(scratch, "late")
+    cut = rows.selectExpr("percentile_approx(fetched_at, 0.5) AS t").first()["t"]
+    rows.where(rows.fetched_at <= cut).write.parquet(early)
+    rows.where(rows.fetched_at > cut).write.parquet(late)
+    table = os.path.join(scratch, "news-current")
+    for part in (late, early, late):
+        main(["merge", "--kind", "news", "--table", table, "--batch", part])
+    got = sorted(map(tuple, read_current_table(spark, table, "news").collect()), key=repr)
+    assert got == sorted(map(tuple, news_latest(rows).collect()), key=repr)

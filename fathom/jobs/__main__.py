@@ -30,7 +30,7 @@ from fathom.plans import courses, exams, feedback, news, reviews
 from fathom.session import build_session
 from fathom.sources import changelog, sinks
 from fathom.sources import tables as T
-from fathom.sources.files import text_scan
+from fathom.sources.files import positional_scan, text_scan
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
@@ -52,9 +52,16 @@ def news_clean_job(spark: SparkSession, args) -> dict:
 
 
 def course_scores_job(spark: SparkSession, args) -> dict:
-    views = spark.read.schema(T.VIEWS).parquet(args.views)
-    chapters = spark.read.schema(T.CHAPTERS).parquet(args.chapters)
-    titles = spark.read.schema(T.COURSE_TITLES).parquet(args.titles)
+    if args.format == "positional":
+        # Views may be many files (a folder or a glob); fields after the
+        # declared ones are ignored, and a title is cut at its first comma.
+        views = positional_scan(spark, args.views, T.VIEW_PAIRS)
+        chapters = positional_scan(spark, args.chapters, T.CHAPTERS)
+        titles = positional_scan(spark, args.titles, T.COURSE_TITLES)
+    else:
+        views = spark.read.schema(T.VIEWS).parquet(args.views)
+        chapters = spark.read.schema(T.CHAPTERS).parquet(args.chapters)
+        titles = spark.read.schema(T.COURSE_TITLES).parquet(args.titles)
     sinks.write_table(courses.course_scores(views, chapters, titles), args.output, args.mode)
     return {"output": args.output}
 
@@ -170,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     s = add("course-scores", course_scores_job)
     for a in ("--views", "--chapters", "--titles", "--output"):
         s.add_argument(a, required=True)
+    s.add_argument("--format", default="parquet", choices=["parquet", "positional"],
+                   help="positional: headerless comma-separated lines")
 
     s = add("review-report", review_report_job)
     s.add_argument("--input", required=True)

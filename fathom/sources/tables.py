@@ -37,6 +37,9 @@ FEEDBACK = _schema(
 VIEWS = _schema(
     ("user_id", _L), ("chapter_id", _L), ("viewed_at", _TS), ("received_at", _TS))
 
+#: The leading fields of a headerless view line (user, chapter, then time).
+VIEW_PAIRS = _schema(("user_id", _L), ("chapter_id", _L))
+
 #: Chapter to course map.
 CHAPTERS = _schema(("chapter_id", _L), ("course_id", _L))
 

@@ -122,3 +122,25 @@ def test_merge_news_collections(spark, scratch):
         main(["merge", "--kind", "news", "--table", table, "--batch", part])
     got = sorted(map(tuple, read_current_table(spark, table, "news").collect()), key=repr)
     assert got == sorted(map(tuple, news_latest(rows).collect()), key=repr)
+
+
+def test_course_scores_job_from_positional_files(spark, scratch):
+    from pyspark.sql import functions as F
+    from fathom.plans.courses import course_scores_from
+    base = folder("sf0.001")
+    src = os.path.join(scratch, "csv")
+    views = spark.read.parquet(os.path.join(base, "views.parquet"))
+    # Several view files with a trailing time field, as a log folder holds them.
+    (views.select(F.concat_ws(",", "user_id", "chapter_id", F.col("viewed_at").cast("string")).alias("v"))
+     .repartition(3).write.text(os.path.join(src, "views")))
+    chapters = spark.read.parquet(os.path.join(base, "chapters.parquet"))
+    chapters.select(F.concat_ws(",", "chapter_id", "course_id")).write.text(os.path.join(src, "chapters"))
+    titles = spark.read.parquet(os.path.join(base, "course_titles.parquet"))
+    titles.select(F.concat_ws(",", "course_id", "title")).write.text(os.path.join(src, "titles"))
+    out = os.path.join(scratch, "scores")
+    main(["course-scores", "--format", "positional", "--views", os.path.join(src, "views", "part-*"),
+          "--chapters", os.path.join(src, "chapters"), "--titles", os.path.join(src, "titles"),
+          "--output", out])
+    got = {r.course_id: (r.title, r.score) for r in spark.read.parquet(out).collect()}
+    want = {r.course_id: (r.title.split(",")[0], r.score) for r in course_scores_from(spark, base).collect()}
+    assert got == want

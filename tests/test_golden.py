@@ -275,3 +275,24 @@ def test_repartitioning_changes_no_result(spark):
         assert sorted(courses.course_daily_views(shuffled_views, chapters).collect()) == \
             sorted(courses.course_daily_views(views, chapters).collect())
         assert reviews.review_report(shuffled_lines).collect() == reviews.review_report(lines).collect()
+
+
+def test_csv_doubled_quotes_stay_in_one_field(spark, scratch):
+    import os
+    from fathom.sources.files import csv_scan
+    path = os.path.join(scratch, "news.csv")
+    with open(path, "w") as fh:
+        # A made-up title with doubled quotes and a comma inside quotes.
+        fh.write('id_link,title,topic\n1,"He said ""no"", twice",economy\n')
+    row = csv_scan(spark, path).first()
+    assert (row.id_link, row.title, row.topic) == ("1", 'He said "no", twice', "economy")
+
+
+def test_social_feedback_resends_appear_once(spark):
+    t = dt.datetime(2015, 5, 1)
+    fb = spark.createDataFrame([("7", "facebook", 3, 10, t, t), ("7", "facebook", 3, 10, t, t),
+                                ("7", "linkedin", 3, 10, t, t)], T.FEEDBACK)
+    items = spark.createDataFrame([_news_row("7", "x" * 5, "economy", published="2015-04-30 08:00:00")],
+                                  T.NEWS)
+    rows = news.news_social_feedback(fb, items).collect()
+    assert len(rows) == 1 and rows[0].platform == "facebook" and rows[0].title == "xxxxx"

@@ -42,6 +42,7 @@ def test_course_scores_job(spark, scratch):
 
 def test_review_report_job_from_text(spark, scratch):
     src = os.path.join(scratch, "reviews.txt")
+    # Review text made up for the test.
     with open(src, "w") as fh:
         fh.write("Great movie!<br /><br />movie<br /><br />10/10\n\nBad.<br /><br />\n")
     out = os.path.join(scratch, "reviews")

@@ -169,42 +169,42 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
         return s
 
-    s = add("news-clean", news_clean_job)
+    s = add("news-clean", news_clean_job, help="clean table, both reject logs and the audit counts")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
 
-    s = add("course-scores", course_scores_job)
+    s = add("course-scores", course_scores_job, help="points per titled course from every views file")
     for a in ("--views", "--chapters", "--titles", "--output"):
         s.add_argument(a, required=True)
     s.add_argument("--format", default="parquet", choices=["parquet", "positional"],
                    help="positional: headerless comma-separated lines")
 
-    s = add("review-report", review_report_job)
+    s = add("review-report", review_report_job, help="cleansed review segments and the count report")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--format", default="parquet", choices=["parquet", "text"])
     s.add_argument("--term", default=reviews.TERM)
 
-    s = add("quarantine", quarantine_job)
+    s = add("quarantine", quarantine_job, help="split views or exam rows into quarantined and accepted")
     s.add_argument("--kind", required=True, choices=["views", "exams"])
     s.add_argument("--input", required=True)
     s.add_argument("--chapters")
     s.add_argument("--output", required=True)
 
-    s = add("social-feedback", social_feedback_job)
+    s = add("social-feedback", social_feedback_job, help="feedback of one topic and year as one CSV")
     for a in ("--feedback", "--news", "--output"):
         s.add_argument(a, required=True)
     s.add_argument("--topic", default=news.FEEDBACK_TOPIC)
     s.add_argument("--year", type=int, default=news.FEEDBACK_YEAR)
 
-    s = add("merge", merge_job)
+    s = add("merge", merge_job, help="upsert a batch into a current table")
     s.add_argument("--kind", required=True, choices=["news", "feedback"])
     s.add_argument("--table", required=True)
     s.add_argument("--batch", required=True)
     s.add_argument("--compact-every", type=int, default=20)
 
-    s = add("stream", stream_job)
+    s = add("stream", stream_job, help="run a streaming job over a folder of arriving files")
     s.add_argument("--kind", required=True, choices=[
         "course-scores", "course-daily-views", "feedback-current", "log-level-counts", "news-clean"])
     s.add_argument("--source", required=True, help="folder that receives input files")

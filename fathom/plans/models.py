@@ -40,8 +40,12 @@ TOPIC_HOLDOUT_DIGIT = "3"
 EARLY_SLOTS = 6
 
 
-def latest_items(news: DataFrame) -> DataFrame:
-    """One row per item: its latest collection."""
+def latest_items(news: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per item: its latest collection, limited to ``columns`` (all
+    when empty).  Projecting first keeps long texts the model does not use
+    (headlines) out of the shuffle."""
+    if columns:
+        news = news.select("id_link", "fetched_at", *[c for c in columns if c not in ("id_link", "fetched_at")])
     return latest_per_key(news, ["id_link"], "fetched_at")
 
 
@@ -63,7 +67,7 @@ def _title_features() -> list:
 
 def sentiment_items(news: DataFrame) -> DataFrame:
     """Items with a title: id_link, title, label (NULL when unreadable), held_out."""
-    return (latest_items(news).where(F.col("title").isNotNull())
+    return (latest_items(news, ("title", "sentiment_title")).where(F.col("title").isNotNull())
             .select("id_link", "title", lenient_double("sentiment_title").alias("label"),
                     held_out(SENTIMENT_HOLDOUT_DIGIT).alias("held_out")))
 
@@ -88,7 +92,7 @@ def topic_label(topic: str = "topic") -> Column:
 
 
 def topic_items(news: DataFrame) -> DataFrame:
-    return (latest_items(news).where(F.col("title").isNotNull())
+    return (latest_items(news, ("title", "topic")).where(F.col("title").isNotNull())
             .select("id_link", "title", topic_label().alias("topic_label"),
                     held_out(TOPIC_HOLDOUT_DIGIT).alias("held_out")))
 
@@ -117,7 +121,7 @@ def popularity_examples(feedback: DataFrame, news: DataFrame, early_slots: int =
     per_item = current.groupBy("id_link", "platform").agg(
         F.max(F.when(F.col("slot") <= early_slots, F.struct("slot", "popularity"))).alias("_early"),
         F.max(F.struct("slot", "popularity")).alias("_final"))
-    items = latest_items(news).select(
+    items = latest_items(news, ("title", "topic", "sentiment_title")).select(
         "id_link", topic_label().alias("topic_label"),
         F.coalesce(lenient_double("sentiment_title"), F.lit(0.0)).alias("sentiment"),
         F.coalesce(F.length("title"), F.lit(0)).cast("double").alias("title_chars"))

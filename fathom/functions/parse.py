@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date-times written exactly as yyyy-MM-dd HH:mm:ss.
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# Date-times written exactly as yyyy-MM-dd HH:mm:ss.  Seconds are 00-59 in
+# the pattern itself: the timestamp constructor would roll a 60 over into the
+# next minute instead of rejecting it.
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 # A decimal number with optional sign, fraction and exponent, surrounded by
 # optional white space.

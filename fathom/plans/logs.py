@@ -112,7 +112,7 @@ def log_level_month_pivot_from(spark: SparkSession, folder: str) -> DataFrame:
 
 _MONTHS_SQL = r"""
 WITH t AS (
-  SELECT level, CASE WHEN regexp_full_match(logged_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+  SELECT level, CASE WHEN regexp_full_match(logged_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d')
                      THEN try_strptime(logged_at, '%Y-%m-%d %H:%M:%S') END AS ts
   FROM log_records),
 m AS (SELECT level, strftime(ts, '%B') AS month, CAST(month(ts) AS VARCHAR) AS month_num FROM t)

@@ -295,7 +295,7 @@ def news_latest_from(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the queries above return.
 
-_DATETIME_SQL = r"""(CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+_DATETIME_SQL = r"""(CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:[0-5]\d')
   THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)"""
 _DOUBLE_SQL = (r"(CASE WHEN regexp_full_match({c}, '[ \t\n\x0B\f\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
                r"([eE][+-]?[0-9]+)?[ \t\n\x0B\f\r]*') THEN TRY_CAST(trim({c}) AS DOUBLE) END)")

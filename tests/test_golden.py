@@ -157,6 +157,15 @@ def test_lenient_casts_never_fail(spark):
     assert got["3"] == (dt.datetime(2015, 2, 28, 10), -0.5, 0.1)
 
 
+def test_impossible_clock_times_are_null(spark):
+    from fathom.functions.parse import strict_datetime
+    texts = ["2015-01-01 10:00:60", "2015-12-31 23:59:60", "2015-01-01 24:00:00",
+             "2015-01-01 10:60:00", "2016-02-29 23:59:59", "2015-02-29 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(strict_datetime("t").alias("v")).collect()]
+    assert got == [None, None, None, None, dt.datetime(2016, 2, 29, 23, 59, 59), None]
+
+
 def test_reject_logs_are_not_complements(spark):
     df = spark.createDataFrame([
         _news_row("12", "x" * 12, "economy"), _news_row("13", "x" * 13, "economy"),

@@ -1,0 +1,105 @@
+"""Property tests of the lenient readers: Spark's result for many generated
+texts equals a plain-Python statement of the same rule."""
+
+from __future__ import annotations
+
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from fathom.functions.parse import lenient_double, score_value, strict_datetime, year_value
+
+_WS = " \t\n\x0b\f\r"
+
+_pad = st.text(alphabet=" \t", max_size=2)
+_digits = st.text(alphabet="0123456789", min_size=1, max_size=6)
+_sign = st.sampled_from(["", "+", "-"])
+
+
+@st.composite
+def number_texts(draw):
+    whole = draw(_digits)
+    frac = draw(st.one_of(st.just(""), st.just("."), _digits.map(lambda d: "." + d)))
+    exp = draw(st.one_of(st.just(""), st.tuples(st.sampled_from("eE"), _sign, _digits).map("".join)))
+    body = draw(st.sampled_from(["a", "b"]))
+    text = draw(_sign) + (whole + frac if body == "a" else "." + draw(_digits)) + exp
+    return draw(_pad) + text + draw(_pad)
+
+
+junk = st.one_of(st.sampled_from(["", "x", "NaN", "1,5", "-", "Infinity", "1e", "..5", "0x10", "1 2"]),
+                 st.text(max_size=6))
+texts = st.lists(st.one_of(number_texts(), junk), min_size=1, max_size=60)
+
+
+def py_double(t):
+    if t is None:
+        return None
+    if re.fullmatch(r"[ \t\n\x0b\f\r]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t\n\x0b\f\r]*", t, re.ASCII):
+        return float(t.strip(_WS))
+    return None
+
+
+def py_score(t):
+    if t is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?\d+)(\.\d+)?[ \t\n\x0b\f\r]*", t, re.ASCII)
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -2 ** 31 <= v < 2 ** 31 else None
+
+
+def py_year(t):
+    if t is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?\d+)[ \t\n\x0b\f\r]*", t, re.ASCII)
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -2 ** 31 <= v < 2 ** 31 else None
+
+
+_SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+
+
+@_SETTINGS
+@given(texts)
+def test_lenient_double_matches_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r.v for r in df.select(lenient_double("t").alias("v")).collect()]
+    assert got == [py_double(v) for v in values]
+
+
+@_SETTINGS
+@given(texts)
+def test_score_and_year_values_match_rule(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    rows = df.select(score_value("t").alias("s"), year_value("t").alias("y")).collect()
+    assert [r.s for r in rows] == [py_score(v) for v in values]
+    assert [r.y for r in rows] == [py_year(v) for v in values]
+
+
+_edge = st.sampled_from([0, 23, 24, 59, 60, 61])
+dates = st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32),
+                  st.one_of(st.integers(0, 25), _edge), st.one_of(st.integers(0, 61), _edge),
+                  st.one_of(st.integers(0, 61), _edge))
+
+
+@_SETTINGS
+@given(st.lists(dates, min_size=1, max_size=40), st.sampled_from(["", " ", "T"]))
+def test_strict_datetime_matches_calendar(spark, parts, sep):
+    import datetime as dt
+    texts = [f"{y:04d}-{mo:02d}-{d:02d}{sep or ' '}{h:02d}:{mi:02d}:{s:02d}" if sep != " "
+             else f" {y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}" for y, mo, d, h, mi, s in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(strict_datetime("t").alias("v")).collect()]
+
+    def expected(t):
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", t):
+            return None
+        try:
+            return dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+    assert got == [expected(t) for t in texts]

@@ -103,3 +103,82 @@ def test_strict_datetime_matches_calendar(spark, parts, sep):
         except ValueError:
             return None
     assert got == [expected(t) for t in texts]
+
+
+SEP = "<br /><br />"
+_CONTROL = "".join(chr(i) for i in range(0x21))
+_MASKED = set("$&+,:;=?@#|'<>*()%!") | {chr(c) for c in range(ord("."), ord("^") + 1)}
+
+
+def py_segments(line):
+    if line == "":
+        return [""]
+    pieces = line.split(SEP)
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return [p.strip(_CONTROL) for p in pieces]
+
+
+def py_mask(text):
+    out, in_run = [], False
+    for ch in text:
+        if ch in _MASKED:
+            if not in_run:
+                out.append("_")
+            in_run = True
+        else:
+            out.append(ch)
+            in_run = False
+    return "".join(out)
+
+
+lines = st.lists(st.lists(st.sampled_from(
+    [SEP, "<br />", " ", "\t", "\xa0", "a", "Movie", "movie", "7", "!", ".", "é", "x y", "\x01"]),
+    max_size=8).map("".join), min_size=1, max_size=40)
+
+
+@_SETTINGS
+@given(lines)
+def test_segments_cleansing_and_masking_match_rule(spark, values):
+    from fathom.plans import reviews
+    df = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    segs = {(r.line_id, r.pos): r.segment for r in reviews.review_segments(df).collect()}
+    want = {(i, p): s for i, v in enumerate(values) for p, s in enumerate(py_segments(v))}
+    assert segs == want
+    cleansed = {(r.line_id, r.pos): r.cleansed for r in reviews.review_cleanse(df).collect()}
+    assert cleansed == {k: re.sub(r"[^a-zA-Z]", "", s) for k, s in want.items()}
+    masked = {(r.line_id, r.pos): r.masked for r in reviews.review_mask_symbols(df).collect()}
+    assert masked == {k: py_mask(s) for k, s in want.items()}
+    words = reviews.review_term_count_words(df).first().n
+    assert words == sum(re.findall(r"[a-zA-Z]+", s).count("movie") for s in want.values())
+
+
+def py_keywords(line):
+    text = "".join(ch for ch in line if ("a" <= ch <= "z") or ("A" <= ch <= "Z") or ch in _WS).lower()
+    if not text.strip(_CONTROL):
+        return []
+    return [w for w in text.split(" ") if w.strip(_CONTROL)]
+
+
+sub_lines = st.lists(st.lists(st.sampled_from(
+    ["Don't", " ", "  ", "\t", "café", "The", "end.", "\n", "[music]", "x", "42", "\xa0"]),
+    max_size=8).map("".join), min_size=1, max_size=40)
+
+
+@_SETTINGS
+@given(sub_lines)
+def test_keyword_words_match_rule(spark, values):
+    from fathom.plans import keywords
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "course_id long, line_no int, value string")
+    got = sorted(r.word for r in keywords.subtitle_words(df).collect())
+    assert got == sorted(w for v in values for w in py_keywords(v))
+
+
+@_SETTINGS
+@given(sub_lines)
+def test_log_tokens_match_rule(spark, values):
+    from fathom.plans import logs
+    df = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    got = {(r.line_id, r.pos): r.token for r in logs.log_line_tokens(df).collect()}
+    want = {(i, p): t for i, v in enumerate(values) for p, t in enumerate(v.split(" ")) if len(t) >= 2}
+    assert got == want

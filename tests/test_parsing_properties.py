@@ -182,3 +182,43 @@ def test_log_tokens_match_rule(spark, values):
     got = {(r.line_id, r.pos): r.token for r in logs.log_line_tokens(df).collect()}
     want = {(i, p): t for i, v in enumerate(values) for p, t in enumerate(v.split(" ")) if len(t) >= 2}
     assert got == want
+
+
+def py_course_scores(views, chapters):
+    copies = {}
+    course_of = {}
+    for ch, co in chapters:
+        copies[ch] = copies.get(ch, 0) + 1
+        course_of[ch] = co
+    total = {}
+    for ch, co in chapters:
+        total[co] = total.get(co, 0) + 1
+    seen = {}
+    for u, ch in set(views):
+        if ch in course_of:
+            key = (u, course_of[ch])
+            seen[key] = seen.get(key, 0) + copies[ch]
+    scores = {}
+    for (u, co), s in seen.items():
+        share = s / total[co]
+        pts = 10 if share > 0.9 else 4 if share > 0.5 else 2 if share > 0.25 else 0
+        scores[co] = scores.get(co, 0) + pts
+    return scores
+
+
+chapter_maps = st.lists(st.tuples(st.integers(1, 12), st.integers(1, 3)), min_size=1, max_size=20).map(
+    lambda rows: [(ch, 1 + ch % 3) for ch, _ in rows])
+view_logs = st.lists(st.tuples(st.integers(1, 5), st.integers(1, 14)), min_size=1, max_size=60)
+
+
+@_SETTINGS
+@given(view_logs, chapter_maps)
+def test_course_totals_match_brute_force(spark, views, chapters):
+    import datetime as dt
+    from fathom.plans import courses
+    from fathom.sources import tables as T
+    t = dt.datetime(2019, 1, 1)
+    vdf = spark.createDataFrame([(u, c, t, t) for u, c in views], T.VIEWS)
+    cdf = spark.createDataFrame(chapters, T.CHAPTERS)
+    got = {r.course_id: r.score for r in courses.course_totals(courses.course_progress(vdf, cdf)).collect()}
+    assert got == py_course_scores(views, chapters)

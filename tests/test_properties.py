@@ -1,5 +1,7 @@
-"""Property tests of the lenient readers: Spark's result for many generated
-texts equals a plain-Python statement of the same rule."""
+"""Property tests: for many generated inputs, Spark's result equals a
+plain-Python (brute-force) statement of the same rule – lenient readers,
+review segments and masks, keyword and log tokens, course totals and the
+distributed rank."""
 
 from __future__ import annotations
 
@@ -222,3 +224,16 @@ def test_course_totals_match_brute_force(spark, views, chapters):
     cdf = spark.createDataFrame(chapters, T.CHAPTERS)
     got = {r.course_id: r.score for r in courses.course_totals(courses.course_progress(vdf, cdf)).collect()}
     assert got == py_course_scores(views, chapters)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 30).map(float)), min_size=1, max_size=80),
+       st.integers(1, 12))
+def test_global_rank_matches_brute_force(spark, values, per_range):
+    from fathom.operators.ranking import global_rank
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v double")
+    got = {r.id: r.rank for r in global_rank(df, "v", values_per_range=per_range).collect()}
+    present = [v for v in values if v is not None]
+    want = {i: (1 + sum(1 for w in present if w > v)) if v is not None else 1 + len(present)
+            for i, v in enumerate(values)}
+    assert got == want

@@ -237,3 +237,24 @@ def test_global_rank_matches_brute_force(spark, values, per_range):
     want = {i: (1 + sum(1 for w in present if w > v)) if v is not None else 1 + len(present)
             for i, v in enumerate(values)}
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 5)), min_size=1, max_size=40),
+       st.integers(0, 40), st.randoms(use_true_random=False))
+def test_merges_are_order_free_and_idempotent(spark, events, cut, rnd):
+    import datetime as dt
+    from fathom.operators.latest import latest_per_key, merge_latest
+    t = dt.datetime(2020, 1, 1)
+    # The value is a function of (key, time), as rows equal in both are copies.
+    rows = [(k, f"{k}{m}", t + dt.timedelta(minutes=m)) for k, m in events]
+    schema = "k string, v string, ts timestamp_ntz"
+    want = sorted(map(tuple, latest_per_key(spark.createDataFrame(rows, schema), ["k"], "ts").collect()))
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    first, second = shuffled[:cut], shuffled[cut:]
+    current = latest_per_key(spark.createDataFrame(first or rows[:1], schema), ["k"], "ts")
+    merged = merge_latest(current, spark.createDataFrame(second or rows[:1], schema), ["k"], "ts")
+    again = merge_latest(merged, spark.createDataFrame(shuffled, schema), ["k"], "ts")
+    assert sorted(map(tuple, merged.collect())) == want
+    assert sorted(map(tuple, again.collect())) == want

@@ -58,6 +58,26 @@ def feedback_slot_curve(current: DataFrame) -> DataFrame:
         F.max("popularity").alias("max_popularity"))
 
 
+def topic_platform_popularity(feedback: DataFrame, news: DataFrame) -> DataFrame:
+    """Final popularity per topic and platform.
+
+    Each item's final value per platform (the current value at its last slot,
+    counted only when measured, that is >= 0) is joined to the item's topic
+    from its latest collection, trimmed and lower-cased; items unknown to the
+    news table or without a topic are left out.  Both sides are reduced to one
+    row per item (and platform) before the join, so a hot item shuffles one row.
+    """
+    final = feedback_final_popularity(feedback_current(feedback)).where(F.col("popularity") >= 0)
+    topics = (latest_per_key(news.select("id_link", "fetched_at", "topic"), ["id_link"], "fetched_at")
+              .select("id_link", F.lower(F.trim("topic")).alias("topic"))
+              .where(F.col("topic").isNotNull()))
+    joined = final.join(topics, "id_link")
+    return joined.groupBy("topic", "platform").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.avg("popularity").alias("mean_popularity"),
+        F.max("popularity").alias("max_popularity"))
+
+
 def feedback_current_from(spark: SparkSession, folder: str) -> DataFrame:
     return feedback_current(read_table(spark, folder, "feedback"))
 
@@ -66,6 +86,10 @@ def feedback_final_popularity_from(spark: SparkSession, folder: str) -> DataFram
     return feedback_final_popularity(feedback_current(read_table(spark, folder, "feedback")))
 
 
+def topic_platform_popularity_from(spark: SparkSession, folder: str) -> DataFrame:
+    return topic_platform_popularity(read_table(spark, folder, "feedback"), read_table(spark, folder, "news"))
+
+
 def feedback_two_platforms_from(spark: SparkSession, folder: str) -> DataFrame:
     return feedback_two_platforms(read_table(spark, folder, "feedback"))
 
@@ -99,3 +123,18 @@ SELECT id_link, platform, slot, popularity, observed_at, received_at FROM feedba
 UNION
 SELECT id_link, platform, slot, popularity, observed_at, received_at FROM feedback WHERE platform = 'googleplus'
 """
+
+TOPIC_PLATFORM_POPULARITY_SQL = """
+WITH cur AS (""" + FEEDBACK_CURRENT_SQL + """),
+final AS (
+  SELECT id_link, platform, popularity FROM cur
+  QUALIFY row_number() OVER (PARTITION BY id_link, platform ORDER BY slot DESC) = 1),
+topics AS (
+  SELECT id_link, lower(trim(topic)) AS topic FROM news
+  QUALIFY row_number() OVER (PARTITION BY id_link ORDER BY fetched_at DESC) = 1)
+SELECT t.topic, f.platform, count(*) AS items, avg(f.popularity) AS mean_popularity,
+       max(f.popularity) AS max_popularity
+FROM final f JOIN topics t ON f.id_link = t.id_link
+WHERE f.popularity >= 0 AND t.topic IS NOT NULL
+GROUP BY t.topic, f.platform
+"""

@@ -48,6 +48,8 @@ CASES = [
     ("feedback_final_popularity", feedback.feedback_final_popularity_from,
      feedback.FEEDBACK_FINAL_POPULARITY_SQL),
     ("feedback_slot_curve", feedback.feedback_slot_curve_from, feedback.FEEDBACK_SLOT_CURVE_SQL),
+    ("topic_platform_popularity", feedback.topic_platform_popularity_from,
+     feedback.TOPIC_PLATFORM_POPULARITY_SQL),
     ("news_cast", news.news_cast_from, news.NEWS_CAST_SQL),
     ("news_clean", news.news_clean_from, news.NEWS_CLEAN_SQL),
     ("news_reject_title", news.news_reject_title_from, news.NEWS_REJECT_TITLE_SQL),

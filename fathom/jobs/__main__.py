@@ -33,14 +33,16 @@ from fathom.sources import tables as T
 from fathom.sources.files import positional_scan, text_scan
 
 
-def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema, fmt: str, multiline: bool = False) -> DataFrame:
     if fmt == "csv":
-        return sinks.read_csv(spark, path, schema)
+        # Quoted fields holding line breaks need multi-line parsing, which
+        # reads each file in one task; it is opt-in for that reason.
+        return sinks.read_csv(spark, path, schema, multiLine=multiline)
     return spark.read.schema(schema).parquet(path)
 
 
 def news_clean_job(spark: SparkSession, args) -> dict:
-    raw = _read(spark, args.input, T.NEWS, args.format)
+    raw = _read(spark, args.input, T.NEWS, args.format, args.multiline)
     out = args.output.rstrip("/")
     sinks.write_table(news.news_clean(raw), f"{out}/clean", args.mode)
     sinks.write_csv(news.news_reject_title(raw), f"{out}/reject_title", mode=args.mode)
@@ -173,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
     s.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    s.add_argument("--multiline", action="store_true",
+                   help="CSV fields may hold line breaks inside quotes")
 
     s = add("course-scores", course_scores_job, help="points per titled course from every views file")
     for a in ("--views", "--chapters", "--titles", "--output"):

@@ -145,3 +145,19 @@ def test_course_scores_job_from_positional_files(spark, scratch):
     got = {r.course_id: (r.title, r.score) for r in spark.read.parquet(out).collect()}
     want = {r.course_id: (r.title.split(",")[0], r.score) for r in course_scores_from(spark, base).collect()}
     assert got == want
+
+
+def test_news_clean_job_from_csv(spark, scratch):
+    from fathom.plans.news import news_audit
+    from fathom.sources.sinks import write_csv
+    src = os.path.join(folder("odd"), "news.parquet")
+    csv_in = os.path.join(scratch, "news-csv")
+    raw = spark.read.parquet(src)
+    write_csv(raw, csv_in)
+    out = os.path.join(scratch, "news-from-csv")
+    main(["news-clean", "--input", csv_in, "--format", "csv", "--output", out])
+    audit = _csv_rows(os.path.join(out, "audit"))
+    want = news_audit(raw).first()
+    assert audit[1] == [str(want["total"]), str(want["clean"])]
+    clean = spark.read.parquet(os.path.join(out, "clean"))
+    assert clean.count() == want["clean"]

@@ -258,3 +258,22 @@ def test_merges_are_order_free_and_idempotent(spark, events, cut, rnd):
     again = merge_latest(merged, spark.createDataFrame(shuffled, schema), ["k"], "ts")
     assert sorted(map(tuple, merged.collect())) == want
     assert sorted(map(tuple, again.collect())) == want
+
+
+score_texts = st.one_of(st.none(), st.sampled_from(["", "abs", " 45", "045", "9", "25", "100", "7.5", "-3", "é"]),
+                        st.integers(0, 120).map(str))
+
+
+@_SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["Art", "ART", " Art", None]), score_texts), min_size=1, max_size=40))
+def test_text_score_extremes_match_code_point_order(spark, rows):
+    from fathom.plans import exams
+    df = spark.createDataFrame([(i, s, "2000", v) for i, (s, v) in enumerate(rows)],
+                               "student_id long, subject string, year string, score string")
+    got = {r.subject: (r.max, r.min) for r in exams.exam_score_range(df).collect()}
+    want = {}
+    for subject in {s for s, _ in rows}:
+        texts = [v for s, v in rows if s == subject and v is not None]
+        mx = max(texts) if texts else None
+        want[subject] = (py_score(mx) if mx is not None else None, min(texts) if texts else None)
+    assert got == want

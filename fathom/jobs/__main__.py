@@ -226,7 +226,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and args.kind in ("course-scores", "course-daily-views"):
+        if not args.chapters or (args.kind == "course-scores" and not args.titles):
+            parser.error(f"stream --kind {args.kind} needs --chapters"
+                         + (" and --titles" if args.kind == "course-scores" else ""))
+    if args.command == "quarantine" and args.kind == "views" and not args.chapters:
+        parser.error("quarantine --kind views needs --chapters")
     spark = build_session(args.master, f"fathom-{args.command}")
     result = args.fn(spark, args)
     print(json.dumps(result, default=str))

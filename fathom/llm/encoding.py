@@ -13,10 +13,12 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+
 #: The space that a safe boundary stands at; it belongs to the piece after it.
 BOUNDARY = re.compile(r" (?<!\s )(?!\s)")
 #: Characters encoded together, and characters of remembered pieces, at most.
-BATCH_CHARS, MEMORY_CHARS = 1 << 20, 1 << 23
+BATCH_CHARS, MEMORY_CHARS = 1 << 20, 24_000_000
 
 
 def blocks(text: str, limit: int = BATCH_CHARS) -> Iterator[str]:
@@ -33,7 +35,7 @@ def blocks(text: str, limit: int = BATCH_CHARS) -> Iterator[str]:
 
 
 class PieceEncoder:
-    """Sums up what ``measure`` gives for the encoding of each piece of a text."""
+    """Sums up what ``measure`` gives for the token ids of each piece of a text."""
 
     def __init__(self, tokenizer_json: str, measure: Callable, add_up: Callable):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -46,12 +48,31 @@ class PieceEncoder:
         self.first: dict[str, object] = {}
         self.later: dict[str, object] = {}
         self.remembered = 0
+        # Byte-level vocabularies write a token's leading space as this letter.
+        spaced = [number for token, number in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]
+        self.begins_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins_piece[spaced] = True
+        self.keeps_spaces = bool(spaced)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, known: dict[str, object], pieces: set[str], before: str) -> None:
         new = [p for p in pieces if p not in known]
         self.remembered += sum(map(len, new)) + 16 * len(new)
+        if before and self.keeps_spaces:
+            self.learn_joined(known, [p for p in new if p and " " not in p and not p[-1].isspace()])
+            new = [p for p in new if p not in known]
         encoded = self.tokenizer.encode_batch_fast([before + p for p in new], add_special_tokens=False)
-        known.update(zip(new, map(self.measure, encoded)))
+        known.update((p, self.measure(np.array(e.ids, "<u4"))) for p, e in zip(new, encoded))
+
+    def learn_joined(self, known: dict[str, object], new: list[str]) -> None:
+        """Encode many pieces as one text; only their first tokens begin with a space."""
+        for begin in range(0, len(new), 2000):
+            part = new[begin:begin + 2000]
+            ids = self.ids(" " + " ".join(part))
+            cuts = np.flatnonzero(self.begins_piece[ids]).tolist() + [len(ids)]
+            known.update((p, self.measure(ids[i:j])) for p, i, j in zip(part, cuts, cuts[1:], strict=False))
 
     def encode(self, texts: Sequence[str]) -> list:
         """One result per text, working on about ``BATCH_CHARS`` characters at a time."""
@@ -88,9 +109,7 @@ def token_counter(tokenizer_json: str) -> PieceEncoder:
 @lru_cache(maxsize=2)
 def token_writer(tokenizer_json: str) -> PieceEncoder:
     """Token ids as little-endian unsigned 32-bit integers."""
-    import numpy as np
-
-    return PieceEncoder(tokenizer_json, lambda e: np.array(e.ids, "<u4").tobytes(), b"".join)
+    return PieceEncoder(tokenizer_json, np.ndarray.tobytes, b"".join)
 
 
 def read_tokenizer(path: str) -> str:

@@ -258,3 +258,13 @@ def benchmark_overlap_from(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark passage word for word."""
+    found = stored(passage_matches(positional_index(docs, doc_id, text), benchmark).where("exact")
+                   .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(),
+                   "contaminated-documents")
+    same = F.col(doc_id).eqNullSafe(F.col("hit_id")) & (F.xxhash64(F.col(text)) == F.col("hit_hash"))
+    return docs.join(found, same, "left_anti")

@@ -87,6 +87,17 @@ def needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent))
 
 
+def may_link(one: dict[str, Column] | Column, two: dict[str, Column] | Column, percent: int) -> Column:
+    """Whether sets of size ``n`` with a common shingle at ``place`` can be linked.
+
+    They differ too much in size, or share too little even if all shingles
+    before and after the common one match as far as their numbers allow.
+    """
+    most = F.least(one["n"] - one["place"], two["n"] - two["place"]) + F.least(one["place"], two["place"])
+    return (F.least(one["n"], two["n"]) * 100 >= F.greatest(one["n"], two["n"]) * percent) \
+        & (most >= needed(one["n"], two["n"], percent))
+
+
 def prefixes(docs: DataFrame, percent: int) -> DataFrame:
     """Per document: ``row_key``, set size ``n``, ``node`` (a hash of the set),
     ``classes`` (sizes by class of shingle) and ``prefix``, its rarest shingles.
@@ -203,8 +214,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 "rank", F.when(F.pmod("gram", F.lit(LEADERS)) < LEADERS // 2, -F.col("share")).otherwise(F.lit(0.0)))
         else:
             ranked = grouped.withColumn("rank", F.lit(0.0))
-        leader = F.min(F.struct("rank", order.alias("order"), "node", "root")).over(gram)
-        stars = ranked.withColumn("leader", leader).where("root != leader.root").select(
+        leader = F.min(F.struct("rank", order.alias("order"), "node", "root", "n", "place")).over(gram)
+        own = {c: F.col(c) for c in ("n", "place")}
+        stars = ranked.withColumn("leader", leader).where(
+            (F.col("root") != F.col("leader.root")) & may_link(own, F.col("leader"), percent)).select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
         found = comparison.compare(stars)
         if found:
@@ -219,11 +232,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     one, two = (grouped.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "root")])
                 for x in "ab")
-    fits = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    rest = one.join(two, "gram").where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (fits + F.least("place_a", "place_b") >= needed(F.col("n_a"), F.col("n_b"), percent)))
+    sides = [{c: F.col(f"{c}_{x}") for c in ("n", "place")} for x in "ab"]
+    rest = one.join(two, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
+                                       & may_link(*sides, percent))
     comparison.compare(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     roots = connected(comparison.links)
     return sets.join(roots, "node", "left").select(

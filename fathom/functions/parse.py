@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date-times written exactly as yyyy-MM-dd HH:mm:ss.  Seconds are 00-59 in
-# the pattern itself: the timestamp constructor would roll a 60 over into the
-# next minute instead of rejecting it.
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+# Date-times written exactly as yyyy-MM-dd HH:mm:ss.  The end is
+# \z, since $ also matches before a final line break.
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 # A decimal number with optional sign, fraction and exponent, surrounded by
 # optional white space.
@@ -38,13 +37,7 @@ def strict_datetime(c: Column | str) -> Column:
     Impossible dates such as ``2015-02-30 10:00:00`` are NULL too.
     """
     c = _col(c)
-    parts = [F.regexp_extract(c, _DATETIME, i) for i in range(1, 7)]
-    ok = c.rlike(_DATETIME)
-    ts = F.try_make_timestamp_ntz(
-        parts[0].try_cast("int"), parts[1].try_cast("int"),
-        parts[2].try_cast("int"), parts[3].try_cast("int"),
-        parts[4].try_cast("int"), parts[5].try_cast("decimal(16,6)"))
-    return F.when(ok, ts)
+    return F.when(c.rlike(_DATETIME), c.try_cast("timestamp_ntz"))
 
 
 def lenient_double(c: Column | str) -> Column:
@@ -59,11 +52,14 @@ def lenient_double(c: Column | str) -> Column:
 def is_numeric_score(c: Column | str) -> Column:
     """True when the text is digits with optional sign, fraction and padding."""
     c = _col(c)
-    return F.coalesce(c.rlike(_SCORE) & score_value(c).isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(_SCORE), F.lit(False))
 
 
 def score_value(c: Column | str) -> Column:
-    """The whole part of a score text as INT (``'45.5'`` is 45), else NULL."""
+    """The whole part of a score text as INT (``'45.5'`` is 45), else NULL.
+
+    A number beyond the range of INT is NULL too, though it is numeric.
+    """
     c = _col(c)
     return F.when(c.rlike(_SCORE), F.regexp_extract(c, _SCORE, 1).try_cast("int"))
 
@@ -71,10 +67,15 @@ def score_value(c: Column | str) -> Column:
 def is_readable_year(c: Column | str) -> Column:
     """True when the text, trimmed, is an integer."""
     c = _col(c)
-    return F.coalesce(c.rlike(_YEAR) & year_value(c).isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(_YEAR), F.lit(False))
 
 
 def year_value(c: Column | str) -> Column:
-    """A year text as INT, else NULL."""
+    """A year text as INT, else NULL; so is a number beyond the range of INT."""
+    return whole_year(c).try_cast("int")
+
+
+def whole_year(c: Column | str) -> Column:
+    """A year text as a number of up to 38 digits, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_YEAR), F.regexp_extract(c, _YEAR, 1).try_cast("int"))
+    return F.when(c.rlike(_YEAR), F.regexp_extract(c, _YEAR, 1).try_cast("decimal(38,0)"))

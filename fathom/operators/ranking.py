@@ -24,11 +24,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.operators.joins import broadcast_if_small
+from fathom.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 from fathom.operators.relational import materialize
 
 #: Distinct values handled per range in step 3.
 VALUES_PER_RANGE = 2_000_000
+#: Memory that a value and its rank take in a broadcast table.
+BYTES_PER_RANK = 64
 
 
 def _range_bounds(counts: DataFrame, value: str, n_ranges: int) -> list:
@@ -70,7 +72,9 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank",
               .select(value, (F.lit(1) + F.col("_offset") + F.col("_higher")).cast("long").alias(rank_col)))
     non_null_rows = counts.select(F.coalesce(F.sum("_n"), F.lit(0)).alias("_nn"))
     null_rank = (F.lit(1) + non_null_rows.scalar()).cast("long")
-    joined = df.join(broadcast_if_small(ranked), value, "left")
+    # The number of ranks is known, and says more than the optimizer's estimate.
+    fits = distinct_values * BYTES_PER_RANK <= DEFAULT_BROADCAST_LIMIT
+    joined = df.join(F.broadcast(ranked) if fits else broadcast_if_small(ranked), value, "left")
     return joined.withColumn(
         rank_col, F.when(F.col(value).isNull(), null_rank).otherwise(F.col(rank_col)))
 

@@ -23,8 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_if_small, estimated_size, join_small
-from fathom.operators.relational import materialize
+from fathom.operators.joins import broadcast_if_small, join_small
 from fathom.sources.tables import read_table
 
 #: Points for the share of a course watched: the first threshold the share
@@ -214,42 +213,20 @@ def views_known_chapters(views: DataFrame, chapters: DataFrame) -> DataFrame:
             .select("user_id", "chapter_id", "viewed_at", "received_at"))
 
 
-#: Below this many estimated viewers a course is counted exactly: there a
-#: single sketch collision would already be a large relative error.
-EXACT_BELOW = 10_000
-
-
-#: Requested relative standard deviation of the sketch: Spark picks 2^13
-#: registers, about 1.15% standard error, so a 5% error bound is 4.3 sigma.
-SKETCH_RSD = 0.015
+#: Each course's sketch has 2^14 registers: about 0.8% standard error.
+SKETCH_BITS = 14
 
 
 def course_distinct_viewers_approx(views: DataFrame, chapters: DataFrame,
-                                   rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct learners per course: HyperLogLog++ estimates, exact for small courses.
-
-    The sketch is one pass with bounded memory per course.  Courses it puts
-    under ``exact_below`` viewers are recounted exactly from distinct
-    (course, learner) pairs, restricted to those courses by a broadcast
-    semi-join; that shuffle carries at most ``exact_below`` rows per small
-    course.  Large courses keep the estimate.
+                                   sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct learners per course, estimated by one HyperLogLog sketch each.
+
+    One pass over the views with bounded memory per course.  Sketches are built
+    per task and merged, so a busy course makes no large group.
     """
-    course_of = _course_of_chapter(chapters)
-    mapped = join_small(views.select("user_id", "chapter_id"), course_of, "chapter_id")
-    # One row per course, kept so that the estimate is computed once and
-    # read by both branches below.
-    approx = materialize(mapped.groupBy("course_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate")))
-    small = approx.where(F.col("estimate") < exact_below).select("course_id")
-    size = estimated_size(course_of)
-    if size is not None and size <= DEFAULT_BROADCAST_LIMIT:
-        # The small courses are a subset of the chapter map's courses, whose
-        # size was just checked.
-        small = F.broadcast(small)
-    exact = (mapped.join(small, "course_id", "left_semi").select("course_id", "user_id")
-             .distinct().groupBy("course_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (approx.join(exact, "course_id", "left")
-            .select("course_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("viewers")))
+    mapped = join_small(views.select("user_id", "chapter_id"), _course_of_chapter(chapters), "chapter_id")
+    return mapped.groupBy("course_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double").alias("viewers"))
 
 
 # Folder-level entry points: read the input tables of ``folder`` and run.

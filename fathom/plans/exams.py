@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.functions.parse import is_numeric_score, is_readable_year, score_value, year_value
+from fathom.functions.parse import is_numeric_score, is_readable_year, score_value, whole_year, year_value
 from fathom.sources.tables import read_table
 
 #: Parameters of the subject-since-year extract.
@@ -48,18 +48,18 @@ def exam_subject_year_stats(exams: DataFrame) -> DataFrame:
 
 def exam_subject_year_pivot(exams: DataFrame, measure: str = "stddev",
                             years: list[str] | None = None) -> DataFrame:
-    """Subject by year table: ``<year>_average`` and ``<year>_<measure>`` columns.
+    """Subject by year table: ``<year>_average`` and a second measure per year.
 
     Years are the readable years, discovered from the data unless listed
     (discovery runs one small distinct-year job, bounded by the number of
-    years).  ``measure`` is ``stddev`` (sample standard deviation) or
-    ``average`` for a second copy of the mean.
+    years).  ``measure`` is ``stddev`` (sample standard deviation, in
+    ``<year>_stddev``) or ``average`` (the mean once more, in ``<year>_mean``).
     """
     v = score_value("score")
-    typed = exams.where(is_readable_year("year")).select(
+    typed = exams.where(year_value("year").isNotNull()).select(
         "subject", year_value("year").cast("string").alias("year"), v.alias("value"))
     second = (F.round(F.stddev_samp("value"), 2) if measure == "stddev"
-              else F.round(F.avg("value"), 2)).alias(measure)
+              else F.round(F.avg("value"), 2)).alias("stddev" if measure == "stddev" else "mean")
     grouped = typed.groupBy("subject")
     pivoted = grouped.pivot("year", years) if years is not None else grouped.pivot("year")
     return pivoted.agg(F.round(F.avg("value"), 2).alias("average"), second)
@@ -73,7 +73,7 @@ def exam_subject_rows(exams: DataFrame, subject: str = SUBJECT) -> DataFrame:
 def exam_subject_since_year(exams: DataFrame, subject: str = SUBJECT,
                             from_year: int = FROM_YEAR) -> DataFrame:
     """Rows of one subject (exact match) from a given year on."""
-    return (exams.where((F.col("subject") == F.lit(subject)) & (year_value("year") >= F.lit(from_year)))
+    return (exams.where((F.col("subject") == F.lit(subject)) & (whole_year("year") >= F.lit(from_year)))
             .select(*EXAM_COLUMNS))
 
 
@@ -185,7 +185,8 @@ def _sql_value(col: str, pattern: str) -> str:
 _TYPED_SQL = f"""
 WITH typed AS (
   SELECT student_id, subject, year, score,
-         {_sql_value('score', _SCORE_RE)} AS v, {_sql_value('year', _YEAR_RE)} AS y
+         {_sql_value('score', _SCORE_RE)} AS v, {_sql_value('year', _YEAR_RE)} AS y,
+         coalesce(regexp_full_match(score, '{_SCORE_RE}') AND regexp_full_match(year, '{_YEAR_RE}'), false) AS readable
   FROM exam_scores)
 """
 
@@ -222,9 +223,9 @@ SELECT count(v) AS scored, CAST(sum(v) AS BIGINT) AS total FROM typed
 """
 
 EXAM_SCORES_QUARANTINE_SQL = _TYPED_SQL + """
-SELECT student_id, subject, year, score FROM typed WHERE v IS NULL OR y IS NULL
+SELECT student_id, subject, year, score FROM typed WHERE NOT readable
 """
 
 EXAM_SCORES_TYPED_SQL = _TYPED_SQL + """
-SELECT student_id, subject, y AS year, v AS score FROM typed WHERE v IS NOT NULL AND y IS NOT NULL
+SELECT student_id, subject, y AS year, v AS score FROM typed WHERE readable
 """

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from fathom.functions.parse import lenient_double
 from fathom.operators.latest import latest_per_key
+from fathom.operators.relational import materialize
 from fathom.plans.feedback import feedback_current
 from fathom.sources.tables import read_table
 
 #: Hashing width of title word features.
-TITLE_FEATURES = 1 << 14
+TITLE_FEATURES = 1 << 16
 #: Topics the classifier tells apart; every other topic is "other".
 CLASSIFIED_TOPICS = ("economy", "microsoft", "palestine")
 OTHER_TOPIC = "other"
@@ -77,7 +78,7 @@ def title_sentiment_model(news: DataFrame, reg_param: float = 0.003) -> DataFram
     items = sentiment_items(news)
     train = items.where(~F.col("held_out") & F.col("label").isNotNull())
     reg = LinearRegression(featuresCol="features", labelCol="label", predictionCol="_pred",
-                           regParam=reg_param, elasticNetParam=1.0, maxIter=20)
+                           regParam=reg_param, elasticNetParam=1.0, maxIter=40)
     model = Pipeline(stages=_title_features() + [reg]).fit(train)
     scored = model.transform(items)
     return scored.select("id_link", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_pred")))
@@ -107,7 +108,7 @@ def news_topic_classifier(news: DataFrame, reg_param: float = 0.01) -> DataFrame
     index_to_topic = indexer_model.labels
     clf = LogisticRegression(featuresCol="features", labelCol="label", predictionCol="_pred",
                              family="multinomial", regParam=reg_param, elasticNetParam=1.0,
-                             maxIter=20)
+                             maxIter=40)
     model = Pipeline(stages=_title_features() + [indexer_model, clf]).fit(train)
     scored = model.transform(items.withColumn("topic_label", F.coalesce("topic_label", F.lit(labels[0]))))
     mapping = F.create_map(*[x for i, t in enumerate(index_to_topic) for x in (F.lit(float(i)), F.lit(t))])
@@ -131,6 +132,7 @@ def popularity_examples(feedback: DataFrame, news: DataFrame, early_slots: int =
                     F.col("_early.popularity").alias("early_popularity"),
                     F.col("_early.slot").cast("double").alias("early_slot"),
                     F.col("_final.popularity").alias("final_popularity"),
+                    (F.col("_final.slot") > early_slots).alias("measured_later"),
                     F.coalesce("topic_label", F.lit(OTHER_TOPIC)).alias("topic_label"),
                     F.coalesce("sentiment", F.lit(0.0)).alias("sentiment"),
                     F.coalesce("title_chars", F.lit(0.0)).alias("title_chars"),
@@ -141,12 +143,13 @@ def popularity_forecast(feedback: DataFrame, news: DataFrame, early_slots: int =
     """Forecast final popularity per (item, platform) from early feedback.
 
     Columns: id_link, platform, early_popularity, predicted_final (never below
-    the early count), final_popularity (the observed value, for evaluation)
-    and held_out.
+    the early count), final_popularity (the observed value, for evaluation),
+    measured_later (whether that value is from after the early slots) and held_out.
     """
-    examples = popularity_examples(feedback, news, early_slots).withColumn(
-        "log_early", F.log1p(F.col("early_popularity").cast("double")))
-    train = examples.where(~F.col("held_out")).withColumn(
+    examples = materialize(popularity_examples(feedback, news, early_slots).withColumn(
+        "log_early", F.log1p(F.col("early_popularity").cast("double"))))
+    # A count from the early window itself would teach that nothing grows.
+    train = examples.where(~F.col("held_out") & F.col("measured_later")).withColumn(
         "label", F.log1p(F.col("final_popularity").cast("double")))
     stages = [
         StringIndexer(inputCols=["platform", "topic_label"], outputCols=["_platform_i", "_topic_i"],
@@ -162,7 +165,7 @@ def popularity_forecast(feedback: DataFrame, news: DataFrame, early_slots: int =
     predicted = F.greatest(F.expm1(F.col("_pred")), F.col("early_popularity").cast("double"))
     return model.transform(examples).select(
         "id_link", "platform", "early_popularity", predicted.alias("predicted_final"),
-        "final_popularity", "held_out")
+        "final_popularity", "measured_later", "held_out")
 
 
 def title_sentiment_model_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,8 +202,8 @@ def news_social_feedback(feedback: DataFrame, news: DataFrame, topic: str = FEED
 
     The platform filter reaches the feedback scan.  The news side is filtered
     to one topic and year before the join and broadcast when its checked size
-    allows.  Duplicate output rows collapse in one aggregate with partial
-    aggregation, so resent feedback rows shrink before the shuffle.
+    allows.  Each side is made distinct before the join, which makes the joined
+    rows distinct too, so no headline is shuffled once per feedback row.
     """
     fb = feedback.where(F.col("platform").isin(list(platforms)))
     published = strict_datetime("publish_date")
@@ -211,7 +211,7 @@ def news_social_feedback(feedback: DataFrame, news: DataFrame, topic: str = FEED
     items = items.select("id_link", "title", "headline", "source", "topic", "publish_date",
                          "sentiment_title", "sentiment_headline", "facebook", "google_plus",
                          "linkedin", "fetched_at")
-    return join_small(fb, items, "id_link").distinct()
+    return join_small(fb.distinct(), items.distinct(), "id_link")
 
 
 def news_latest(news: DataFrame) -> DataFrame:

@@ -47,16 +47,15 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
 def sizing_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
-                min_partitions: int = 200, max_partitions: int = 200_000) -> dict[str, str]:
+                min_partitions: int = 200) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes``.
 
     The initial shuffle partition count is the input size over the target
-    (clamped); adaptive execution then merges partitions back toward the
+    (and at least ``min_partitions``); adaptive execution then merges partitions back toward the
     target size, so small shuffles do not pay for many empty tasks.  For 100
-    TB of Parquet that starts at 200,000 shuffle partitions of at most 256 MiB
-    of input each.
+    TiB of Parquet that is 409,600 shuffle partitions.
     """
-    partitions = max(min_partitions, min(max_partitions, -(-input_bytes // target_bytes)))
+    partitions = max(min_partitions, -(-input_bytes // target_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

@@ -19,7 +19,7 @@ def base():
     return folder("sf0.01")
 
 
-@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+@pytest.mark.parametrize("where", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_viewers_within_five_percent(spark, where):
     views, chapters = read_table(spark, folder(where), "views"), read_table(spark, folder(where), "chapters")
     approx = {r.course_id: r.viewers for r in courses.course_distinct_viewers_approx(views, chapters).collect()}
@@ -28,9 +28,6 @@ def test_distinct_viewers_within_five_percent(spark, where):
     assert set(approx) == {r.course_id for r in exact}
     for r in exact:
         assert abs(approx[r.course_id] - r.n) <= 0.05 * r.n
-        # Small courses, where one sketch collision is a large error, are exact.
-        if r.n < 0.9 * courses.EXACT_BELOW:
-            assert approx[r.course_id] == r.n
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "sf0.001", "odd"])
@@ -115,7 +112,7 @@ def test_topic_classifier_accuracy_on_held_out(spark, base):
 
 def test_popularity_forecast_beats_early_count(spark, base):
     fc = models.popularity_forecast(read_table(spark, base, "feedback"), read_table(spark, base, "news"))
-    held = fc.where(F.col("held_out") & F.col("final_popularity").isNotNull())
+    held = fc.where(F.col("held_out") & F.col("measured_later"))
     r = held.agg(
         F.avg(F.abs(F.log1p("predicted_final") - F.log1p("final_popularity"))).alias("model"),
         F.avg(F.abs(F.log1p("early_popularity") - F.log1p("final_popularity"))).alias("naive")).first()

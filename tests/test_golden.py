@@ -22,11 +22,13 @@ def _views(spark, pairs):
 
 @pytest.fixture
 def course_case(spark):
-    views = _views(spark, [(14, 96), (14, 97), (14, 99), (13, 100), (13, 96), (13, 96), (13, 96)])
+    views = _views(spark, [(21, 501), (22, 601), (21, 502), (21, 601), (22, 501), (21, 503), (22, 701),
+                           (22, 702), (22, 501), (21, 504), (22, 703), (22, 602)])
     chapters = spark.createDataFrame(
-        [(c, 1) for c in (96, 97, 98)] + [(99, 2)] + [(c, 3) for c in range(100, 110)], T.CHAPTERS)
-    titles = spark.createDataFrame([(1, "How to find a better job"), (2, "Workshop on Databases"),
-                                    (3, "Intro to Java, part 1 ")], T.COURSE_TITLES)
+        [(501, 7), (502, 7), (503, 7), (504, 7), (601, 8), (602, 8),
+         (701, 9), (702, 9), (703, 9), (704, 9), (705, 9)], T.CHAPTERS)
+    titles = spark.createDataFrame([(7, "Bread for beginners"), (8, "Bees, hives and honey "),
+                                    (9, "Sailing knots")], T.COURSE_TITLES)
     return views, chapters, titles
 
 
@@ -34,20 +36,21 @@ def test_course_progress_by_hand(course_case):
     views, chapters, _ = course_case
     got = {(r.user_id, r.course_id): (r.seen, r.total, r.points)
            for r in courses.course_progress(views, chapters).collect()}
-    assert got == {(14, 1): (2, 3, 4), (13, 1): (1, 3, 2), (14, 2): (1, 1, 10), (13, 3): (1, 10, 0)}
+    assert got == {(21, 7): (4, 4, 10), (21, 8): (1, 2, 2), (22, 7): (1, 4, 0), (22, 8): (2, 2, 10),
+                   (22, 9): (3, 5, 4)}
 
 
 def test_course_scores_by_hand(course_case):
     views, chapters, titles = course_case
     got = {r.course_id: (r.title, r.score) for r in courses.course_scores(views, chapters, titles).collect()}
-    assert got == {1: ("How to find a better job", 6), 2: ("Workshop on Databases", 10),
-                   3: ("Intro to Java, part 1 ", 0)}
+    assert got == {7: ("Bread for beginners", 10), 8: ("Bees, hives and honey ", 12),
+                   9: ("Sailing knots", 4)}
 
 
 def test_course_leaderboard_order(course_case):
     views, chapters, _ = course_case
     got = [(r.position, r.course_id) for r in courses.course_leaderboard(views, chapters).orderBy("position").collect()]
-    assert got == [(1, 2), (2, 1), (3, 3)]
+    assert got == [(1, 8), (2, 7), (3, 9)]
 
 
 def test_repeating_views_changes_nothing(course_case):
@@ -65,44 +68,42 @@ def test_score_band_edges(spark):
 
 @pytest.fixture
 def visit_case(spark):
-    # Learner names are made up for the test.
-    views = _views(spark, [(4, 1)] * 10 + [(6, 1)] * 18 + [(8, 1)] * 12 + [(10, 1)] * 14)
+    # Two learners share an id, one never visits and one is not registered.
+    views = _views(spark, [(31, 1)] * 3 + [(32, 1)] * 5 + [(35, 1)] * 2)
     learners = spark.createDataFrame(
-        [(1, "John", None), (4, "Sam", None), (6, "Dorie", None), (8, "Mike", None),
-         (8, "Peter", None), (9, "MJ", None)], T.LEARNERS)
+        [(31, "Ines", None), (32, "Tomasz", None), (32, "Tom", None), (40, "Yuki", None)], T.LEARNERS)
     return views, learners
 
 
 def test_visit_joins_by_hand(visit_case):
     views, learners = visit_case
     inner = sorted((r.name, r.visit_count) for r in visits.visits_inner(views, learners).collect())
-    assert inner == [("Dorie", 18), ("Mike", 12), ("Peter", 12), ("Sam", 10)]
+    assert inner == [("Ines", 3), ("Tom", 5), ("Tomasz", 5)]
     left = visits.visits_left(views, learners).collect()
-    assert len(left) == 5 and [r.visit_count for r in left if r.name is None] == [14]
+    assert len(left) == 4 and [r.visit_count for r in left if r.name is None] == [2]
     right = sorted((r.name, r.visit_count) for r in visits.learner_visits(views, learners).collect())
-    assert right == [("Dorie", 18), ("John", 0), ("MJ", 0), ("Mike", 12), ("Peter", 12), ("Sam", 10)]
+    assert right == [("Ines", 3), ("Tom", 5), ("Tomasz", 5), ("Yuki", 0)]
 
 
 @pytest.fixture
 def log_records(spark):
     return spark.createDataFrame(
-        [("WARN", "2020-12-28 04:15:30"), ("FATAL", "2020-10-20 05:15:30"),
-         ("FATAL", "2016-10-15 08:15:30"), ("WARN", "2015-11-16 04:16:30"),
-         ("TURN", "2014-10-15 04:15:28")], T.LOG_RECORDS)
+        [("ERROR", "2017-03-02 11:00:00"), ("INFO", "2018-02-14 06:30:00"), ("DEBUG", "2018-02-01 12:00:00"),
+         ("INFO", "2017-11-05 00:00:00"), ("ERROR", "2019-03-30 23:59:59")], T.LOG_RECORDS)
 
 
 def test_log_month_counts_by_hand(log_records):
     got = [tuple(r) for r in logs.log_month_counts(log_records).collect()]
-    assert got == [("FATAL", "October", "10", 2), ("TURN", "October", "10", 1),
-                   ("WARN", "November", "11", 1), ("WARN", "December", "12", 1)]
+    assert got == [("DEBUG", "February", "2", 1), ("ERROR", "March", "3", 2),
+                   ("INFO", "November", "11", 1), ("INFO", "February", "2", 1)]
 
 
 def test_log_pivot_rows_sum_to_readable_records(log_records):
     rows = logs.log_level_month_pivot(log_records).collect()
     assert len(rows) == 3
     assert sum(sum(r[1:]) for r in rows) == 5
-    fatal = [r for r in rows if r.level == "FATAL"][0]
-    assert fatal.October == 2 and fatal.January == 0
+    errors = [r for r in rows if r.level == "ERROR"][0]
+    assert errors.March == 2 and errors.January == 0
 
 
 def test_month_order_text_versus_calendar(spark):
@@ -116,27 +117,26 @@ def test_month_order_text_versus_calendar(spark):
 
 @pytest.fixture
 def log_lines(spark):
-    lines = ["WARN : Tuesday 4 september 0405", "ERROR : Tuesday 4 september 0408",
-             "FATAL:Wednesday 8 september 0409", "ERROR : Wednesday 7 september 1632",
-             "WARN : Tuesday 4 september 1844"]
+    lines = ["INFO : Friday 12 May 0915", "INFO : Friday 12 May 0920 disk: 80%",
+             "DEBUG:Monday 3 June 2201", "ERROR: Sunday 9 June 0003"]
     return spark.createDataFrame(list(enumerate(lines)), T.LOG_LINES)
 
 
 def test_log_levels_keep_trailing_space(log_lines):
     got = {r.level: r.n for r in logs.log_level_counts(log_lines).collect()}
-    assert got == {"WARN ": 2, "ERROR ": 2, "FATAL": 1}
+    assert got == {"INFO ": 2, "DEBUG": 1, "ERROR": 1}
 
 
 def test_log_tokens(log_lines):
     tokens = [r.token for r in logs.log_line_tokens(log_lines).collect()]
-    assert len(tokens) == 19 and "FATAL:Wednesday" in tokens
+    assert len(tokens) == 19 and "DEBUG:Monday" in tokens
 
 
 def test_log_split_fields_keeps_spaces(spark):
-    lines = spark.createDataFrame([(1, "WARN: Tuesday 4 September 0405"), (2, "no colon"),
+    lines = spark.createDataFrame([(1, "WARN: Thursday 8 August 1730"), (2, "no colon"),
                                    (3, "INFO:"), (4, "a:b:c")], T.LOG_LINES)
     got = {r.line_id: (r.level, r.date_text) for r in logs.log_split_fields(lines).collect()}
-    assert got == {1: ("WARN", " Tuesday 4 September 0405"), 3: ("INFO", ""), 4: ("a", "b")}
+    assert got == {1: ("WARN", " Thursday 8 August 1730"), 3: ("INFO", ""), 4: ("a", "b")}
 
 
 def _news_row(id_link, title, topic, published="2015-03-01 10:00:00", st="0.1", sh="0.1",
@@ -160,10 +160,10 @@ def test_lenient_casts_never_fail(spark):
 def test_impossible_clock_times_are_null(spark):
     from fathom.functions.parse import strict_datetime
     texts = ["2015-01-01 10:00:60", "2015-12-31 23:59:60", "2015-01-01 24:00:00",
-             "2015-01-01 10:60:00", "2016-02-29 23:59:59", "2015-02-29 00:00:00"]
+             "2015-01-01 10:60:00", "2015-01-01 10:00:00\n", "2016-02-29 23:59:59", "2015-02-29 00:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(strict_datetime("t").alias("v")).collect()]
-    assert got == [None, None, None, None, dt.datetime(2016, 2, 29, 23, 59, 59), None]
+    assert got == [None, None, None, None, None, dt.datetime(2016, 2, 29, 23, 59, 59), None]
 
 
 def test_reject_logs_are_not_complements(spark):
@@ -305,3 +305,33 @@ def test_social_feedback_resends_appear_once(spark):
                                   T.NEWS)
     rows = news.news_social_feedback(fb, items).collect()
     assert len(rows) == 1 and rows[0].platform == "facebook" and rows[0].title == "xxxxx"
+
+
+def test_numbers_beyond_int_stay_numeric(spark):
+    big = "99999999999"
+    df = spark.createDataFrame([(1, "Modern Art", big, "50"), (2, "Modern Art", "2006", big)], T.EXAM_SCORES)
+    assert [r.student_id for r in exams.exam_subject_since_year(df).collect()] == [1]
+    assert exams.exam_scores_quarantine(df).count() == 0
+    assert sorted((r.student_id, r.year, r.score) for r in exams.exam_scores_typed(df).collect()) == [
+        (1, None, 50), (2, 2006, None)]
+
+
+def test_pivots_have_unique_columns(spark, scratch):
+    df = spark.createDataFrame([(1, "Art", "2005", "10"), (2, "Art", "2005", "15"), (3, "Art", "2006", "7")],
+                               T.EXAM_SCORES)
+    for measure, second in (("average", 12.5), ("stddev", 3.54)):
+        exams.exam_subject_year_pivot(df, measure).write.parquet(f"{scratch}/{measure}")
+        row = spark.read.parquet(f"{scratch}/{measure}").first()
+        assert len(set(row.asDict())) == len(row) == 5 and (row[1], row[2], row[3]) == (12.5, second, 7.0)
+
+
+def test_keywords_by_hand(spark):
+    subs = spark.createDataFrame([(1, 1, "The oven, the dough"), (1, 2, "Dough rests"), (2, 1, "the oven")], T.SUBTITLES)
+    stop = spark.createDataFrame([("the",)], T.STOP_WORDS)
+    top = [(r.word, r.n) for r in keywords.top_keywords(subs, stop).collect()]
+    assert sorted(top) == [("dough", 2), ("oven", 2), ("rests", 1)]
+
+
+def test_length_listing_is_in_order(spark):
+    lines = _review_lines(spark, "bbbb<br /><br />a", "ccccccc<br /><br />dd")
+    assert [r.length for r in reviews.review_by_length(lines).collect()] == [7, 4, 2, 1]

@@ -189,5 +189,5 @@ def test_sizing_scales_with_input():
     assert sizing_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"
     assert sizing_conf(10 * 1024 ** 4)["spark.sql.shuffle.partitions"] == "40960"
     huge = sizing_conf(100 * 1024 ** 4)
-    assert huge["spark.sql.shuffle.partitions"] == "200000"
+    assert huge["spark.sql.shuffle.partitions"] == "409600"
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 ** 2)

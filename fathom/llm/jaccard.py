@@ -26,9 +26,9 @@ SHINGLE_WORDS, PERCENT = 5, 80
 #: Counters of shingle frequency; shingles that share one share its count.
 COUNTERS = 1 << 20
 #: Classes of shingles by hash, whose sizes bound the overlap of two sets.
-CLASSES = 32
+CLASSES = 256
 #: Rounds of comparing with leaders, and leaders to a shingle class in each.
-ROUNDS, LEADERS = 2, 8
+ROUNDS, LEADERS = 4, 8
 
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                               0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -124,18 +124,18 @@ def prefixes(docs: DataFrame, percent: int) -> DataFrame:
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(node)
-                classes.append(np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=CLASSES))
+                classes.append(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=CLASSES))
                 rare = np.lexsort((own, frequency[(own % np.uint64(COUNTERS)).astype(np.int64)]))
                 keep = len(own) - -(-len(own) * percent // 100) + 1
                 firsts.append(own[rare[:keep]].view(np.int64))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                                   pa.array(nodes, pa.int64()), pa.array(classes, pa.list_(pa.int64())),
+                                   pa.array(nodes, pa.int64()), pa.array(classes, pa.list_(pa.int32())),
                                    pa.array(firsts, pa.list_(pa.int64()))],
                                   names=["doc_id", "row_key", "n", "node", "classes", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "row_key", "text").mapInArrow(cut, (
-        f"doc_id {kind}, row_key bigint, n bigint, node bigint, classes array<bigint>, prefix array<bigint>")),
+        f"doc_id {kind}, row_key bigint, n bigint, node bigint, classes array<int>, prefix array<bigint>")),
         "shingle-prefixes")
 
 

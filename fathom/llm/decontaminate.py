@@ -57,12 +57,12 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         terms = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int32, sum(sizes))
         places = np.arange(len(terms), dtype=np.int64) + np.repeat(np.arange(len(sizes)) * GAP, sizes)
         order = np.argsort(terms, kind="stable")
-        steps = np.diff(places[order], prepend=0).astype(np.int64)
+        steps = np.diff(places[order], prepend=0).astype(np.int32)
         return pa.record_batch(
             [pa.array([x]) for x in (doc_ids, hashes, sizes)]
             + [pa.array([list(numbers)], pa.list_(pa.binary())),
                pa.array([np.bincount(terms, minlength=len(numbers))], pa.list_(pa.int64())),
-               pa.array([steps], pa.list_(pa.int64()))],
+               pa.array([steps], pa.list_(pa.int32()))],
             names=["doc_ids", "text_hashes", "n_words", "terms", "counts", "steps"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     return stored(rows.mapInArrow(index, (
         f"doc_ids array<{kind.simpleString()}>, text_hashes array<bigint>, n_words array<bigint>, "
-        "terms array<binary>, counts array<bigint>, steps array<bigint>")), "positional-index")
+        "terms array<binary>, counts array<bigint>, steps array<int>")), "positional-index")
 
 
 class Passages:

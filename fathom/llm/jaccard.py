@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 
 from fathom.llm.components import connected
 from fathom.llm.stored import documents_in, stored
+from fathom.llm.words import word_hashes
 from fathom.operators.joins import broadcast_if_small
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Counters of shingle frequency; shingles that share one share its count.
 COUNTERS = 1 << 20
-#: Classes of shingles by hash, whose sizes bound the overlap of two sets.
-CLASSES = 256
+#: Bits of a shingle's hash that give its class; classes bound the overlap of two sets.
+CLASS_BITS = 11
 #: Rounds of comparing with leaders, and leaders to a shingle class in each.
 ROUNDS, LEADERS = 2, 8
 
@@ -34,41 +35,44 @@ MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B1
                               0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for the life of a task."""
+def all_shingles(text: str | None) -> np.ndarray:
+    """Hashes of all shingles in their order; all words make one if there are fewer."""
+    codes = word_hashes(text)
+    if len(codes) < SHINGLE_WORDS:
+        return codes[:0] if not len(codes) else np.array([xxhash.xxh3_64_intdigest(codes.tobytes())], np.uint64)
+    size = len(codes) - SHINGLE_WORDS + 1
+    together = sum(codes[i:i + size] * MIX[i] for i in range(SHINGLE_WORDS))
+    return together ^ (together >> np.uint64(29))
+
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+def shingles(text: str | None) -> np.ndarray:
+    """Sorted hashes of the distinct shingles."""
+    found = np.sort(all_shingles(text))
+    first = np.ones(len(found), bool)
+    first[1:] = found[1:] != found[:-1]
+    return found[first]
 
 
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct shingles; all words make one if there are fewer.
+def sketch(own: np.ndarray) -> np.ndarray:
+    """Whether each class of shingles has an odd number in the set, as 64-bit words.
 
-    Words end at ASCII white space, and A to Z count as lower case.
+    Two sets differ in at least as many shingles as their sketches in bits.
     """
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    codes = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    if len(codes) < SHINGLE_WORDS:
-        return codes[:0] if not len(codes) else np.array([xxhash.xxh3_64_intdigest(codes.tobytes())], np.uint64)
-    size = len(codes) - SHINGLE_WORDS + 1
-    mixed = sum(codes[i:i + size] * MIX[i] for i in range(SHINGLE_WORDS))
-    return np.unique(mixed ^ (mixed >> np.uint64(29)))
+    odd = np.bincount((own >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=1 << CLASS_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def frequent_counters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Counters far above the mean, and their counts, over all documents.
+    """Counters far above the mean, and their counts, over all shingles of all documents.
 
     Only these matter for the order: below them lie shingles that few documents
     share.  There are at most :data:`COUNTERS`, whatever the corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
-                found = [shingles(text, hashes) for text in batch.column(0)[begin:begin + 500].to_pylist()]
+                found = [all_shingles(text) for text in batch.column(0)[begin:begin + 500].to_pylist()]
                 counters = (np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64)
                 total += np.bincount(counters, minlength=COUNTERS)
         used = np.flatnonzero(total)
@@ -100,54 +104,53 @@ def may_link(one: dict[str, Column] | Column, two: dict[str, Column] | Column, p
 
 def prefixes(docs: DataFrame, percent: int) -> DataFrame:
     """Per document: ``row_key``, set size ``n``, ``node`` (a hash of the set),
-    ``classes`` (sizes by class of shingle) and ``prefix``, its rarest shingles.
+    ``sketch`` (see :func:`sketch`) and ``prefix``, its rarest shingles.
 
     A task gives the prefix of equal sets once and NULL after that.
     """
     counters, counts = frequent_counters(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         frequency = np.zeros(COUNTERS, np.int64)
         frequency[counters.astype(np.int64)] = counts
         for batch in batches:
-            sizes, nodes, classes, firsts = [], [], [], []
+            sizes, nodes, sketches, firsts = [], [], [], []
             for text in batch.column(2).to_pylist():
-                own = shingles(text, hashes)
+                own = shingles(text)
                 node = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
                 sizes.append(len(own))
                 nodes.append(node)
                 if node is None or node in seen:
-                    classes.append(None)
+                    sketches.append(None)
                     firsts.append(None)
                     continue
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(node)
-                classes.append(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=CLASSES))
+                sketches.append(sketch(own))
                 rare = np.lexsort((own, frequency[(own % np.uint64(COUNTERS)).astype(np.int64)]))
                 keep = len(own) - -(-len(own) * percent // 100) + 1
                 firsts.append(own[rare[:keep]].view(np.int64))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                                   pa.array(nodes, pa.int64()), pa.array(classes, pa.list_(pa.int32())),
+                                   pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
                                    pa.array(firsts, pa.list_(pa.int64()))],
-                                  names=["doc_id", "row_key", "n", "node", "classes", "prefix"])
+                                  names=["doc_id", "row_key", "n", "node", "sketch", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", "row_key", "text").mapInArrow(cut, (
-        f"doc_id {kind}, row_key bigint, n bigint, node bigint, classes array<int>, prefix array<bigint>")),
+        f"doc_id {kind}, row_key bigint, n bigint, node bigint, sketch array<bigint>, prefix array<bigint>")),
         "shingle-prefixes")
 
 
 def similar(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are linked, by their whole sets."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             linked, last, one = [], None, None
             for text, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                one = one if text == last else shingles(text, hashes)
-                two, last = shingles(other, hashes), text
+                one = one if text == last else shingles(text)
+                two, last = shingles(other), text
                 shared = len(np.intersect1d(one, two, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
@@ -159,25 +162,30 @@ class Comparison:
     """Compares candidate pairs of nodes, each pair once."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, shared: DataFrame, percent: int):
-        self.percent = percent
+        self.docs, self.percent = docs, percent
         nodes = shared.select("node").distinct()
-        chosen = stored(sets.where("prefix IS NOT NULL").join(nodes, "node").groupBy("node").agg(
-            F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("classes").alias("classes")), "nodes")
-        self.sizes = chosen.select("node", "n", "classes")
-        self.texts = stored(docs.select("row_key", "text").join(
-            broadcast_if_small(chosen.select("row_key", "node")), "row_key")
-            .dropDuplicates(["node"]).select("node", "text"), "node-texts")
+        self.nodes = stored(sets.where("prefix IS NOT NULL").join(nodes, "node").groupBy("node").agg(
+            F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "nodes")
         self.done = self.links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
 
     def compare(self, pairs: DataFrame) -> int:
-        """Add the links among ``pairs`` (``a`` below ``b``); how many there are."""
+        """Add the links among ``pairs`` (``a`` below ``b``); how many there are.
+
+        Texts are fetched only for pairs whose sketches allow a link.
+        """
         new = pairs.distinct().join(self.done, ["a", "b"], "left_anti")
-        side = {x: self.sizes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
-                                     F.col("classes").alias(f"classes_{x}")) for x in "ab"}
-        most = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
+        side = {x: self.nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
+                                     F.col("sketch").alias(f"sketch_{x}")) for x in "ab"}
+        differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                             F.lit(0), lambda total, x: total + x)
+        n = F.col("n_a"), F.col("n_b")
         new = stored(new.join(side["a"], "a").join(side["b"], "b")
-                     .where(most >= needed(F.col("n_a"), F.col("n_b"), self.percent)).select("a", "b"), "pairs")
-        text = {x: self.texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
+                     .where(differ <= n[0] + n[1] - 2 * needed(*n, self.percent)).select("a", "b"), "pairs")
+        asked = new.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+            self.nodes.select("node", "row_key"), "node")
+        texts = stored(self.docs.select("row_key", "text").join(broadcast_if_small(stored(asked, "compared-nodes")), "row_key")
+                       .dropDuplicates(["node"]).select("node", "text"), "compared-texts")
+        text = {x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
         found = stored(similar(new.join(text["a"], "a").join(text["b"], "b").select("a", "b", "text_a", "text_b"),
                                self.percent), "similar-pairs")
         self.done, self.links = self.done.union(new), self.links.union(found)

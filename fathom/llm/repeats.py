@@ -17,8 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.jaccard import WordHashes
 from fathom.llm.stored import documents_in, stored
+from fathom.llm.words import BASE, INVERSE, mixed, powers, word_hashes
 from fathom.operators.joins import broadcast_if_small
 
 #: Words in a reported passage at least.
@@ -29,21 +29,6 @@ RUN, PLACES = 26, PASSAGE - 26 + 1
 #: Words looked at on each side of a run: no end of a passage is further away.
 SIDE = PLACES - 1
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, base, np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors, dtype=np.uint64)
-
-
-def codes(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """A hash for each word; words end at ASCII white space, A to Z are lowered."""
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-
 
 def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where kept suffixes begin, and the hashes of their first runs."""
@@ -51,8 +36,7 @@ def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(INVERSE, len(words)), dtype=np.uint64)])
     runs = (sums[RUN:] - sums[:-RUN]) * powers(BASE, len(words) - RUN + 1)
-    runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(BASE)
-    runs ^= runs >> np.uint64(29)
+    runs = mixed(runs)
     places = np.unique(sliding_window_view(runs, PLACES).argmin(axis=1) + np.arange(len(runs) - PLACES + 1))
     return places, runs[places]
 
@@ -60,11 +44,10 @@ def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def suffixes(rows: DataFrame) -> DataFrame:
     """``row_key``, ``place`` and ``run`` of every kept suffix."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 part = batch.slice(begin, 1000)
-                found = [minimisers(codes(text, hashes)) for text in part.column(1).to_pylist()]
+                found = [minimisers(word_hashes(text)) for text in part.column(1).to_pylist()]
                 keys = np.repeat(part.column(0).to_numpy(), [len(places) for places, _ in found])
                 yield pa.record_batch([pa.array(keys), pa.array(np.concatenate([p for p, _ in found]), pa.int64()),
                                        pa.array(np.concatenate([r for _, r in found]).view(np.int64))],
@@ -77,10 +60,9 @@ def with_sides(wanted: DataFrame) -> DataFrame:
     """For ``text`` and its ``places``: ``row_key``, ``place``, ``run``, and the
     words ``before`` (nearest first) and ``after`` the run, as short hashes."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for key, text, places in zip(*(column.to_pylist() for column in batch.columns)):
-                words = codes(text, hashes)
+                words = word_hashes(text)
                 short = (words >> np.uint64(33)).astype(np.int32)
                 at = np.array([x["place"] for x in places])
                 yield pa.record_batch(

@@ -62,6 +62,12 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def counter_blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Counts by block of neighbouring counters, one row for each block."""
+    return pa.record_batch([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.list_(pa.int64()))],
+                           names=["block", "counts"])
+
+
 def frequent_counters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Counters far above the mean, and their counts, over all shingles of all documents.
 
@@ -75,14 +81,25 @@ def frequent_counters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 found = [all_shingles(text) for text in batch.column(0)[begin:begin + 500].to_pylist()]
                 counters = (np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64)
                 total += np.bincount(counters, minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+        if total.any():
+            yield counter_blocks(dict(enumerate(total.reshape(-1, min(COUNTERS, 1024)))))
 
-    counts = stored(docs.select("text").mapInArrow(count, "counter bigint, n bigint")
-                    .groupBy("counter").agg(F.sum("n").alias("n")), "shingle-counts")
-    mean = counts.agg(F.sum("n")).first()[0] or 0
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[block] = totals.get(block, 0) + counts.values.to_numpy()
+        if totals:
+            yield counter_blocks(totals)
+
+    kind = "block bigint, counts array<bigint>"
+    counts = stored(docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind),
+                    "shingle-counts")
+    mean = counts.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x))).first()[0] or 0
     mean /= COUNTERS
-    held = counts.where(F.col("n") > mean + 6 * mean ** 0.5 + 2).orderBy("counter").toPandas()
+    held = counts.select("block", F.size("counts").alias("width"), F.posexplode("counts").alias("place", "n")).where(
+        F.col("n") > mean + 6 * mean ** 0.5 + 2).select(
+        (F.col("block") * F.col("width") + F.col("place")).alias("counter"), "n").orderBy("counter").toPandas()
     return held["counter"].to_numpy(np.uint64), held["n"].to_numpy(np.int64)
 
 

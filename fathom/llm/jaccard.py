@@ -26,8 +26,6 @@ from fathom.operators.joins import broadcast_if_small
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Counters of shingle frequency; shingles that share one share its count.
 COUNTERS = 1 << 20
-#: Bits of a shingle's hash that give its class; classes bound the overlap of two sets.
-CLASS_BITS = 11
 #: Rounds of comparing with leaders, and leaders to a shingle class in each.
 ROUNDS, LEADERS = 2, 8
 
@@ -56,12 +54,26 @@ def shingles(text: str | None) -> np.ndarray:
 def sketch(own: np.ndarray) -> np.ndarray:
     """Whether each class of shingles has an odd number in the set, as 64-bit words.
 
-    Two sets differ in at least as many shingles as their sketches in bits.
+    Two sets differ in at least as many shingles as their sketches in bits.  A
+    set has 4 to 8 classes for each of its shingles, in a power of two.
     """
-    odd = np.bincount((own >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=1 << CLASS_BITS) & 1
+    classes = 64 * max(8, 1 << (len(own) // 16).bit_length())
+    odd = np.bincount((own % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def differing_bits(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, the longer one folded to half its size
+    if need be; 0 if it is longer than that."""
+    def folded(one: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(one) == 2 * half, F.zip_with(
+            F.slice(one, 1, half), F.slice(one, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(one)
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, x: total + x), F.lit(0))
+
+
 def counter_blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
     """Counts by block of neighbouring counters, one row for each block."""
     return pa.record_batch([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.list_(pa.int64()))],
@@ -193,8 +205,7 @@ class Comparison:
         new = pairs.distinct().join(self.done, ["a", "b"], "left_anti")
         side = {x: self.nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
                                      F.col("sketch").alias(f"sketch_{x}")) for x in "ab"}
-        differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                             F.lit(0), lambda total, x: total + x)
+        differ = differing_bits(F.col("sketch_a"), F.col("sketch_b"))
         n = F.col("n_a"), F.col("n_b")
         new = stored(new.join(side["a"], "a").join(side["b"], "b")
                      .where(differ <= n[0] + n[1] - 2 * needed(*n, self.percent)).select("a", "b"), "pairs")

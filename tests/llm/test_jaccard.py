@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus import documents, odd_rows, random_text
 from fathom.llm import jaccard
@@ -103,3 +105,16 @@ def test_shingle_counts_cover_every_document(spark, monkeypatch):
     docs = documents(spark, [(i, "a b c d e", "en", "a") for i in range(500)] + [(900, "f g h i j", "en", "a")])
     counters, counts = jaccard.frequent_counters(docs)
     assert counts.tolist() == [500] and len(counters) == 1
+
+
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(spark):
+    rng, rows = np.random.default_rng(16), []
+    for size in (0, 5, 127, 128, 255, 256, 500, 2040, 5000):
+        one = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        for other in (one, one[size // 6:], np.concatenate([one, rng.integers(0, 1 << 63, size // 5, np.uint64)]), one[:size // 9]):
+            rows.append((len(np.setxor1d(one, other)), jaccard.sketch(one).tolist(), jaccard.sketch(np.unique(other)).tolist()))
+    got = spark.createDataFrame(rows, "differ long, a array<long>, b array<long>").select(
+        "differ", jaccard.differing_bits(F.col("a"), F.col("b")).alias("bits"),
+        jaccard.differing_bits(F.col("b"), F.col("a")).alias("back")).collect()
+    assert all(r.bits == r.back <= r.differ for r in got)
+    assert any(r.bits > 0.8 * r.differ > 500 for r in got)

@@ -48,8 +48,8 @@ def news_clean_job(spark: SparkSession, args) -> dict:
     sinks.write_csv(news.news_reject_title(raw), f"{out}/reject_title", mode=args.mode)
     sinks.write_csv(news.news_reject_topic(raw), f"{out}/reject_topic", mode=args.mode)
     audit = news.news_audit(raw)
-    sinks.write_csv(audit, f"{out}/audit", mode=args.mode)
     row = audit.first()
+    sinks.write_csv(spark.createDataFrame([row], audit.schema), f"{out}/audit", mode=args.mode)
     return {"total": row["total"], "clean": row["clean"]}
 
 
@@ -77,8 +77,9 @@ def review_report_job(spark: SparkSession, args) -> dict:
     out = args.output.rstrip("/")
     sinks.write_text(reviews.review_cleanse(lines), "cleansed", f"{out}/cleansed", args.mode)
     report = reviews.review_report(lines, args.term)
-    sinks.write_csv(report, f"{out}/report", mode=args.mode)
-    return report.first().asDict()
+    row = report.first()
+    sinks.write_csv(spark.createDataFrame([row], report.schema), f"{out}/report", mode=args.mode)
+    return row.asDict()
 
 
 def quarantine_job(spark: SparkSession, args) -> dict:

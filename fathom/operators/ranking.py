@@ -13,8 +13,7 @@ and leave gaps; NULL ranks after every non-NULL value) with distributed work:
    range;
 4. join the rank of each distinct value back to the rows.
 
-The per-value counts are written once to the shared checkpoint folder (when
-the session names one), so the input is scanned once for steps 1-3.
+The per-value counts are written once to the shared checkpoint folder, so the input is scanned once for steps 1-3.
 """
 
 from __future__ import annotations
@@ -77,8 +76,3 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank",
     joined = df.join(F.broadcast(ranked) if fits else broadcast_if_small(ranked), value, "left")
     return joined.withColumn(
         rank_col, F.when(F.col(value).isNull(), null_rank).otherwise(F.col(rank_col)))
-
-
-def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first ``k`` rows in ``order`` (a bounded sort per task, then a merge)."""
-    return df.orderBy(*order).limit(k)

@@ -9,11 +9,12 @@ map-side partial aggregation, which absorbs very frequent words.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions.text import explode_keywords, keyword_text, trim_control
-from fathom.operators.heavy_hitters import heavy_hitters
 from fathom.operators.joins import broadcast_if_small
 from fathom.sources.tables import read_table
 
@@ -79,9 +80,15 @@ def stopword_hits(subtitles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def top_keywords_approx(subtitles: DataFrame, stop_words: DataFrame, k: int = TOP_K,
                         error: float = APPROX_ERROR) -> DataFrame:
-    """Approximate top ``k`` words; counts within ``error`` of all words."""
+    """Approximate top ``k`` words; counts within ``error`` of all words.
+
+    Each task keeps a bounded number of counters, and only those are shuffled.
+    With 3.5 / ``error`` of them a count is that close; twice as many also
+    keep the order of two words that close.
+    """
     words = without_stop_words(subtitle_words(subtitles), stop_words)
-    return heavy_hitters(words, "word", k, error).select("word", "n")
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(max(k, math.ceil(7 / error))))
+    return words.agg(top.alias("top")).select(F.inline("top")).toDF("word", "n")
 
 
 def subtitle_normalized_from(spark: SparkSession, folder: str) -> DataFrame:

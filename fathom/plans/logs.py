@@ -33,10 +33,10 @@ def log_split_fields(lines: DataFrame) -> DataFrame:
                     F.split_part(v, F.lit(":"), F.lit(2)).alias("date_text")))
 
 
-def log_line_tokens(lines: DataFrame, min_chars: int = 2) -> DataFrame:
-    """Space-separated tokens of at least ``min_chars`` characters, with their
-    0-based position among all pieces of the line."""
-    pieces = F.split(F.col("value"), " ", -1)
+def log_line_tokens(lines: DataFrame, min_chars: int = 2, separator: str = " ") -> DataFrame:
+    """Tokens of at least ``min_chars`` characters between ``separator`` texts,
+    with their 0-based position among all pieces of the line."""
+    pieces = F.split(F.col("value"), "\\Q" + separator + "\\E", -1)
     return (lines.select("line_id", F.posexplode(pieces).alias("pos", "token"))
             .where(F.length("token") >= min_chars)
             .select("line_id", F.col("pos").cast("int").alias("pos"), "token"))

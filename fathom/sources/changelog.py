@@ -1,7 +1,8 @@
 """Keyed tables kept as a snapshot plus a log of per-batch changes.
 
 Incremental jobs upsert rows into a table keyed by some columns, where the
-row with the greatest ``order_col`` wins.  Rewriting the whole table for each
+row with the greatest ``order_col`` wins and an equal one never replaces
+what an earlier batch brought.  Rewriting the whole table for each
 micro-batch would cost the size of the table per batch, so instead:
 
 * each batch appends its own latest rows per key to ``changes/batch_id=<n>``
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fathom.operators.latest import latest_per_key
+from fathom.operators.latest import PRIORITY, latest_per_key
 from fathom.sources.sinks import (BATCH_COLUMN, SNAPSHOT_PREFIX, append_batch, batch_partitions,
                                   committed_versions, write_snapshot)
 
@@ -44,7 +45,8 @@ def _merged_rows(spark: SparkSession, path: str, schema: StructType,
 
     ``upto_batch`` (used when folding into snapshot ``upto_batch``) ignores
     changes of later batches and snapshots from that batch on, so a re-run
-    fold never reads the folder it writes.
+    fold never reads the folder it writes.  :data:`PRIORITY` is higher for
+    earlier batches.
     """
     versions = [v for v in committed_versions(spark, _snapshots(path))
                 if upto_batch is None or v < upto_batch]
@@ -53,12 +55,13 @@ def _merged_rows(spark: SparkSession, path: str, schema: StructType,
                if b > base and (upto_batch is None or b <= upto_batch)]
     parts = []
     if versions:
-        parts.append(spark.read.schema(schema).parquet(f"{_snapshots(path)}/{SNAPSHOT_PREFIX}{base}"))
+        parts.append(spark.read.schema(schema).parquet(f"{_snapshots(path)}/{SNAPSHOT_PREFIX}{base}")
+                     .withColumn(PRIORITY, F.lit(1).cast("long")))
     if batches:
         full = StructType(list(schema.fields)).add(BATCH_COLUMN, "long")
         parts.append(spark.read.schema(full).option("basePath", _changes(path))
                      .parquet(*[f"{_changes(path)}/{BATCH_COLUMN}={b}" for b in batches])
-                     .drop(BATCH_COLUMN))
+                     .withColumn(PRIORITY, -F.col(BATCH_COLUMN)).drop(BATCH_COLUMN))
     if not parts:
         return None
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -68,7 +71,7 @@ def read_current(spark: SparkSession, path: str, schema: StructType, keys: Seque
                  order_col: str, upto_batch: int | None = None) -> DataFrame | None:
     """The current table: latest row per key over the snapshot and later changes."""
     rows = _merged_rows(spark, path, schema, upto_batch)
-    return None if rows is None else latest_per_key(rows, keys, order_col)
+    return None if rows is None else latest_per_key(rows, keys, order_col, PRIORITY)
 
 
 def commit_changes(spark: SparkSession, path: str, changes: DataFrame, batch_id: int,

@@ -38,8 +38,3 @@ def positional_scan(spark: SparkSession, path: str, schema: T.StructType,
         raw = parts[i] if strict else F.get(parts, i)
         cols.append((raw.cast(field.dataType) if strict else raw.try_cast(field.dataType)).alias(field.name))
     return spark.read.text(path).select(*cols)
-
-
-def inline_table(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small table from literal rows (fixtures, parameters)."""
-    return spark.createDataFrame(rows, schema)

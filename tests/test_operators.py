@@ -9,7 +9,6 @@ from collections import Counter
 
 import pytest
 
-from fathom.operators.heavy_hitters import heavy_hitters
 from fathom.operators.joins import broadcast_if_small, estimated_size
 from fathom.operators.latest import latest_per_key, merge_latest
 from fathom.operators.ranking import global_rank
@@ -34,12 +33,18 @@ def test_global_rank_matches_brute_force(spark, per_range):
     assert [got[i] for i in range(len(values))] == expected
 
 
-def test_heavy_hitters_within_error(spark):
+def test_approximate_top_words_within_error(spark):
+    from fathom.plans.keywords import top_keywords_approx
     rng = random.Random(11)
-    words = [f"w{int(rng.paretovariate(1.2))}" for _ in range(20_000)]
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(6)
+    spell = lambda number: "".join(chr(97 + int(d)) for d in str(number))
+    # More distinct words than there are counters.
+    words = [spell(int(rng.paretovariate(1.2))) for _ in range(20_000)] + [spell(10 ** 6 + i) for i in range(20_000)]
+    rng.shuffle(words)
+    lines = spark.createDataFrame([("c", i, w) for i, w in enumerate(words)],
+                                  "course_id string, line_no int, value string").repartition(6)
     error = 0.01
-    got = {r.word: r.n for r in heavy_hitters(df, "word", 10, error).collect()}
+    got = {r.word: r.n for r in top_keywords_approx(
+        lines, spark.createDataFrame([], "word string"), 10, error).collect()}
     truth = Counter(words)
     n = len(words)
     c10 = sorted(truth.values(), reverse=True)[9]
@@ -184,6 +189,24 @@ def test_changelog_current_table_independent_of_compaction(spark, scratch, compa
     assert again == got
 
 
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_changelog_keeps_the_first_of_equal_times(spark, scratch, compact_every):
+    from fathom.sources import changelog
+    schema = spark.createDataFrame([], "k string, v long, ts timestamp_ntz").schema
+    t = dt.datetime(2020, 1, 1)
+    for i, v in enumerate([5, 9, 1]):
+        changelog.commit_changes(spark, scratch, spark.createDataFrame([("a", v, t)], schema), i, schema,
+                                 ["k"], "ts", compact_every)
+    assert [r.v for r in changelog.read_current(spark, scratch, schema, ["k"], "ts").collect()] == [5]
+
+
+def test_line_tokens_with_another_separator(spark):
+    from fathom.plans.logs import log_line_tokens
+    lines = spark.createDataFrame([(1, "disk full_retry_a_now")], "line_id long, value string")
+    got = [(r.pos, r.token) for r in log_line_tokens(lines, separator="_").collect()]
+    assert got == [(0, "disk full"), (1, "retry"), (3, "now")]
+
+
 def test_sizing_scales_with_input():
     from fathom.session import sizing_conf
     assert sizing_conf(10 * 1024 ** 3)["spark.sql.shuffle.partitions"] == "200"

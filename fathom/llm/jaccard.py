@@ -120,13 +120,17 @@ def needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent))
 
 
-def may_link(one: dict[str, Column] | Column, two: dict[str, Column] | Column, percent: int) -> Column:
+def may_link(one: dict[str, Column] | Column, two: dict[str, Column] | Column, percent: int,
+             first: bool = False) -> Column:
     """Whether sets of size ``n`` with a common shingle at ``place`` can be linked.
 
-    They differ too much in size, or share too little even if all shingles
-    before and after the common one match as far as their numbers allow.
+    They cannot if they differ too much in size, or share too little even if all
+    shingles before and after the common one match as far as their numbers
+    allow.  With ``first`` it is the first they share, and none before it matches.
     """
-    most = F.least(one["n"] - one["place"], two["n"] - two["place"]) + F.least(one["place"], two["place"])
+    most = F.least(one["n"] - one["place"], two["n"] - two["place"])
+    if not first:
+        most += F.least(one["place"], two["place"])
     return (F.least(one["n"], two["n"]) * 100 >= F.greatest(one["n"], two["n"]) * percent) \
         & (most >= needed(one["n"], two["n"], percent))
 
@@ -269,8 +273,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one, two = (grouped.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "place", "root")])
                 for x in "ab")
     sides = [{c: F.col(f"{c}_{x}") for c in ("n", "place")} for x in "ab"]
+    # Every pair meets at the first shingle it shares, so later ones need not bring it up.
     rest = one.join(two, "gram").where((F.col("node_a") < F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-                                       & may_link(*sides, percent))
+                                       & may_link(*sides, percent, first=True))
     comparison.compare(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     roots = connected(comparison.links)
     return sets.join(roots, "node", "left").select(

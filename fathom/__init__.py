@@ -5,7 +5,7 @@ Sub-packages:
 * ``sources``   – table readers with declared schemas, file scans and sinks.
 * ``functions`` – column expressions (lenient parsing, text cleansing, dates).
 * ``operators`` – reusable table operators (size-checked joins, global rank,
-  latest-row merges, heavy hitters).
+  latest-row merges).
 * ``plans``     – the analytics queries (courses, news, reviews, logs, exams,
   keywords, visits, feedback, models), each a function of DataFrames plus a
   ``*_from(spark, folder)`` convenience that reads the input tables.

@@ -1,2 +1,2 @@
 """Reusable table operators: size-checked broadcast joins, distributed global
-rank, latest-row merges, heavy-hitter summaries and small relational helpers."""
+rank, latest-row merges and small relational helpers."""

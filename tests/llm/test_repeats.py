@@ -42,6 +42,29 @@ def test_passages_as_by_comparing_all_stretches(spark):
     assert found(documents(spark, rows).repartition(4)) == expected(rows)
 
 
+def test_changed_copies_hide_no_passage(spark):
+    rng = random.Random(22)
+    rows = []
+    for _ in range(40):
+        passage = random_text(rng, 50, 9000).split()
+        copies = [passage, passage]
+        for place in rng.choices(range(50), k=20):
+            copies.append(passage[:place] + [random_text(rng, 1, 9000)] + passage[place + 1:])
+        rows += [(len(rows) + i, " ".join([random_text(rng, 30, 9000), *copy, random_text(rng, 30, 9000)]), "en", "a")
+                 for i, copy in enumerate(copies)]
+    assert found(documents(spark, rows)) == expected(rows)
+
+
+def test_passages_that_one_document_repeats_often(spark):
+    rng = random.Random(23)
+    rows = []
+    for i in range(0, 40, 2):
+        passage = random_text(rng, rng.randrange(50, 74), 9000)
+        often = " ".join(f"{random_text(rng, 30, 9000)} {passage}" for _ in range(30))
+        rows += [(i, often, "en", "a"), (i + 1, f"{random_text(rng, 30, 9000)} {passage} end", "en", "a")]
+    assert found(documents(spark, rows)) == expected(rows)
+
+
 def test_clean_and_empty_tables(spark):
     rng = random.Random(17)
     rows = [(i, random_text(rng, 120, 9000), "en", "a") for i in range(40)]

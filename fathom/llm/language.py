@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.encoding import blocks
 from fathom.llm.stored import documents_in, stored
+from fathom.llm.words import mixed
+from fathom.session import scratch_path
 
 #: A word: a run of letters of any script.
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters in an n-gram.
 ORDER = 4
-#: N-grams a model holds at most, over all languages; the most frequent stay.
-MODEL_GRAMS = 1_000_000
+#: Files of a model that a Python worker keeps open.
+OPEN_FILES = 1024
 #: Distinct words whose scores a task remembers.
 KNOWN_WORDS = 500_000
 #: Standard deviations above a language's usual cross-entropy that are rejected.
@@ -70,54 +74,119 @@ def hashes(codes: np.ndarray, order: int) -> list[np.ndarray]:
     return ending
 
 
-def hash_of(grams: pd.Index) -> np.ndarray:
-    """Hashes of n-grams of one length."""
-    if not len(grams):
-        return np.empty(0, np.uint64)
-    size = len(grams[0])
+def hash_of(grams: list[str], size: int) -> np.ndarray:
+    """Hashes of n-grams of ``size`` characters."""
+    if not size or not grams:
+        return np.zeros(len(grams), np.uint64)
     return hashes(np.frombuffer("".join(grams).encode("utf-32-le"), "<u4"), size)[-1][size - 1::size]
 
 
+def keys_of(ending: np.ndarray, size: int, languages: np.ndarray, context: bool) -> np.ndarray:
+    """Keys in a model's files: of n-grams of ``size``, or of the contexts before their last character."""
+    tags = (languages.astype(np.uint64) * np.uint64(ORDER + 1) + np.uint64(size)) * np.uint64(2) + np.uint64(context)
+    return mixed(ending ^ mixed(tags + np.uint64(1))).view(np.int64)
+
+
+@lru_cache(maxsize=OPEN_FILES)
+def opened(folder: str, name: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of a model's file and their two values, mapped into memory if the folder is mounted."""
+    store, root = fs.FileSystem.from_uri(folder)
+    if isinstance(store, fs.LocalFileSystem):
+        store = fs.LocalFileSystem(use_mmap=True)
+    with store.open_input_file(f"{root}/{name}") as file:
+        data = file.read_buffer()
+    return np.frombuffer(data, "<i8", size), np.frombuffer(data, "<f4", 2 * size, 8 * size).reshape(-1, 2)
+
+
 @dataclass
 class LanguageModel:
-    """Sorted hash arrays: per length of n-gram, log-probabilities of its last
-    character and log-weights of falling back from it, one column per language."""
+    """Interpolated Kneser-Ney smoothing over files of sorted hashes in a shared folder.
+
+    An n-gram's values are its discounted count and 0, those of a context its
+    total count and the weight of the shorter n-gram.  ``files`` are in the
+    order of their keys: first key, name and number of keys.
+    """
 
     languages: list[str]
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    unseen: float
+    characters: int
+    folder: str
+    files: list[tuple[int, str, int]]
 
     @classmethod
-    def fit(cls, counts: pd.DataFrame) -> LanguageModel:
-        """Interpolated Kneser-Ney smoothing of ``lang``, ``gram``, ``n``.
+    def fit(cls, counts: DataFrame) -> LanguageModel | None:
+        """Learn from all of ``lang``, ``gram``, ``n``; None if there are none.
 
         Only the longest n-grams use their counts.  A shorter one counts the
         different characters that stand before it.
         """
-        table = counts.pivot(index="gram", columns="lang", values="n").fillna(0.0)
-        by_size = {ORDER: table}
-        for size in range(ORDER - 1, 0, -1):
-            longer = by_size[size + 1]
-            by_size[size] = (longer > 0).groupby(longer.index.str[1:]).sum().astype(float)
-        characters = max(len(by_size[1]), 1)
-        lower, grams, contexts = None, [], []
-        for size in range(1, ORDER + 1):
-            own = by_size[size]
-            once, twice = (own == 1).to_numpy().sum(axis=0), (own == 2).to_numpy().sum(axis=0)
-            discount = np.where(once > 0, once / np.maximum(once + 2 * twice, 1), 0.5).clip(0.1, 0.9)
-            context = own.index.str[:-1]
-            total, kinds = own.groupby(context).sum(), (own > 0).groupby(context).sum()
-            weight = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-            weights = pd.DataFrame(weight, index=total.index, columns=own.columns)
-            base = 1 / characters if lower is None else lower.loc[own.index.str[1:]].to_numpy()
-            mass = (own.to_numpy() - discount).clip(0) / np.maximum(total.loc[context].to_numpy(), 1)
-            lower = pd.DataFrame(mass + weights.loc[context].to_numpy() * base, index=own.index, columns=own.columns)
-            for arrays, values in ((grams, lower), (contexts, weights)):
-                keys = hash_of(values.index) if values.index[0] else np.zeros(1, np.uint64)
-                order = np.argsort(keys)
-                arrays.append((keys[order], np.log(values.to_numpy()[order]).astype(np.float32)))
-        return cls([str(x) for x in table.columns], grams, contexts, -float(np.log(characters)))
+        levels = [stored(counts.select("lang", "gram", F.col("n").cast("double").alias("n")), "gram-counts")]
+        for _ in range(ORDER - 1):
+            levels.append(levels[-1].groupBy("lang", F.expr("substring(gram, 2)").alias("gram"))
+                          .agg(F.count("*").cast("double").alias("n")))
+        grams = levels[0]
+        for level in levels[1:]:
+            grams = grams.union(level)
+        grams = stored(grams.withColumn("size", F.length("gram")), "grams")
+        seen = grams.groupBy("lang", "size").agg(
+            F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+        if not seen:
+            return None
+        languages = sorted({r.lang for r in seen})
+        numbers = {lang: number for number, lang in enumerate(languages)}
+        discounts = np.zeros((len(languages), ORDER + 1))
+        for r in seen:
+            discount = r.once / (r.once + 2 * r.twice) if r.once else 0.5
+            discounts[numbers[r.lang], r.size] = min(max(discount, 0.1), 0.9)
+        characters = grams.where("size = 1").select("gram").distinct().count()
+
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = np.array([numbers[x] for x in batch.column(0).to_pylist()], np.int64)
+                texts = np.array(batch.column(1).to_pylist(), object)
+                sizes, n, kinds = (batch.column(i).to_numpy() for i in (2, 3, 4))
+                for size in np.unique(sizes):
+                    for context in (False, True):
+                        at = np.flatnonzero((sizes == size) & ((kinds > 0) == context))
+                        discount = discounts[own[at], size]
+                        keys = keys_of(hash_of(list(texts[at]), size - context), size, own[at], context)
+                        values = (n[at], discount * kinds[at] / n[at]) if context else (n[at] - discount, kinds[at])
+                        yield pa.record_batch([pa.array(keys), *(pa.array(x, pa.float32()) for x in values)],
+                                              names=["key", "one", "two"])
+
+        contexts = grams.groupBy("lang", F.expr("left(gram, size - 1)").alias("gram"), "size").agg(
+            F.sum("n").alias("n"), F.count("*").cast("double").alias("kinds"))
+        entries = stored(grams.select("lang", "gram", "size", "n", F.lit(0.0).alias("kinds")).union(contexts)
+                         .mapInArrow(keyed, "key bigint, one float, two float"), "model-entries")
+        folder = scratch_path(counts.sparkSession, "language-model")
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = [[x.to_numpy() for x in batch.columns] for batch in batches if batch.num_rows]
+            if table:
+                keys, one, two = (np.concatenate(x) for x in zip(*table))
+                store, root = fs.FileSystem.from_uri(folder)
+                with store.open_output_stream(f"{root}/{(name := uuid.uuid4().hex)}", compression=None) as stream:
+                    stream.write(keys.astype("<i8").tobytes())
+                    stream.write(np.column_stack([one, two]).astype("<f4").tobytes())
+                yield pa.record_batch([pa.array(keys[:1]), pa.array([name]), pa.array([len(keys)], pa.int64())],
+                                      names=["first", "name", "size"])
+
+        files = (entries.repartitionByRange("key").sortWithinPartitions("key")
+                 .mapInArrow(write, "first bigint, name string, size bigint").collect())
+        return cls(languages, characters, folder, sorted(map(tuple, files)))
+
+    def values(self, keys: np.ndarray) -> np.ndarray:
+        """The two values of each key, 0 if it is unknown."""
+        wanted, back = np.unique(keys, return_inverse=True)
+        result = np.zeros((len(wanted), 2))
+        cuts = [*np.searchsorted(wanted, [first for first, *_ in self.files]), len(wanted)]
+        for (_, name, size), begin, end in zip(self.files, cuts, cuts[1:]):
+            if begin < end:
+                held, values = opened(self.folder, name, size)
+                at = np.minimum(np.searchsorted(held, wanted[begin:end]), size - 1)
+                result[begin:end] = np.where((held[at] == wanted[begin:end])[:, None], values[at], 0)
+        return result[back.reshape(keys.shape)]
 
     def score(self, found: list[str]) -> np.ndarray:
         """Per word: log-likelihood in each language, then the characters predicted."""
@@ -129,33 +198,24 @@ class LanguageModel:
         predicted[(begins[:, None] + np.arange(padding)).ravel()] = False
         ending = hashes(np.frombuffer(text.encode("utf-32-le"), "<u4"), ORDER)
         places = np.flatnonzero(predicted)
-        result = np.zeros((len(places), len(self.languages)))
-        left = np.arange(len(places))
-        for size in range(ORDER, 0, -1):
-            keys, values = self.grams[size - 1]
-            wanted = ending[size - 1][places[left]]
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            known = keys[at] == wanted
-            result[left[known]] += values[at[known]]
-            left = left[~known]
-            keys, values = self.contexts[size - 1]
-            before = ending[size - 2][places[left] - 1] if size > 1 else np.zeros(len(left), np.uint64)
-            at = np.minimum(np.searchsorted(keys, before), len(keys) - 1)
-            known = keys[at] == before
-            result[left[known]] += values[at[known]]
-        result[left] += self.unseen
-        return np.column_stack([np.add.reduceat(result, np.cumsum(lengths) - lengths), lengths])
+        # Equal n-grams have equal chances, so each is looked up once.
+        _, first, back = np.unique(ending[-1][places], return_index=True, return_inverse=True)
+        places, languages = places[first], np.arange(len(self.languages))
+        chances = np.full((len(places), len(languages)), 1 / self.characters)
+        for size in range(1, ORDER + 1):
+            before = ending[size - 2][places - 1] if size > 1 else np.zeros(len(places), np.uint64)
+            total, weight = np.moveaxis(self.values(keys_of(before[:, None], size, languages, True)), -1, 0)
+            count = self.values(keys_of(ending[size - 1][places][:, None], size, languages, False))[..., 0]
+            chances = count / np.maximum(total, 1) + np.where(total > 0, weight, 1) * chances
+        return np.column_stack([np.add.reduceat(np.log(chances)[back], np.cumsum(lengths) - lengths), lengths])
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
     """Fit a model to ``text`` and ``lang``; None if no labelled text has a letter.
 
-    Counts cover all labelled documents; the model's size is bounded by
-    :data:`MODEL_GRAMS`, so tasks can hold it.
+    All n-grams of all labelled documents count, however rare.
     """
-    counts = gram_counts(labelled.where("lang IS NOT NULL AND text IS NOT NULL"))
-    held = counts.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).toPandas()
-    return LanguageModel.fit(held) if len(held) else None
+    return LanguageModel.fit(gram_counts(labelled.where("lang IS NOT NULL AND text IS NOT NULL")))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

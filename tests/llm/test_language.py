@@ -3,7 +3,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pandas as pd
 
 from corpus import documents, odd_rows
 from fathom.llm.language import LanguageModel, document_languages_from, identify, known_languages, train
@@ -20,14 +19,14 @@ def corpus(rng, size):
     return [(i, sentence(rng, lang := rng.choice(["aa", "bb"]), rng.randrange(2, 50)), lang, "s") for i in range(size)]
 
 
-def test_probabilities_sum_to_one():
+def test_probabilities_sum_to_one(spark):
     rng = random.Random(18)
     grams = {}
     for _ in range(300):
         word = "   " + "".join(rng.choices("abcde", k=rng.randrange(1, 6))) + " "
         for i in range(len(word) - 3):
             grams[word[i:i + 4]] = grams.get(word[i:i + 4], 0) + 1
-    model = LanguageModel.fit(pd.DataFrame({"lang": "x", "gram": list(grams), "n": list(grams.values())}))
+    model = LanguageModel.fit(spark.createDataFrame([("x", *row) for row in grams.items()], "lang string, gram string, n long"))
     # All words of up to one letter, and longer ones by the chance of going on.
     ends = {w: np.exp(model.score([w])[0, 0]) for w in "abcde"}
     longer = {w + v: np.exp(model.score([w + v])[0, 0]) for w in "abcde" for v in "abcde"}
@@ -60,6 +59,17 @@ def test_rejection_keeps_clean_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, *_ in rows}
 
 
+def test_small_language_beside_a_million_ngrams(spark):
+    rng = random.Random(24)
+    # Made-up text: random ideographs, of which nearly all n-grams differ.  Each
+    # text stands several times, so the small language has the rarest n-grams.
+    large = ["".join(map(chr, rng.choices(range(0x4E00, 0x9F00), k=11_000))) for _ in range(100)]
+    docs = documents(spark, [(i, text, "zz", "s") for i, text in enumerate(large * 4)]
+                     + [(1000, sentence(rng, "aa", 3), "aa", "s")])
+    found = {r.doc_id: r.lang_pred for r in identify(docs, train(docs)).select("doc_id", "lang_pred").collect()}
+    assert found == {r.doc_id: r.lang for r in docs.collect()}
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = documents(spark, odd_rows())
     assert identify(docs, train(docs)).count() == len(odd_rows())

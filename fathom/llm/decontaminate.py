@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from fathom.llm.stored import documents_in, stored
 
@@ -164,8 +165,8 @@ def passage_matches(index: DataFrame, benchmark: DataFrame, item_id: str = "item
     """
     spark = index.sparkSession
     id_kind = index.schema["doc_ids"].dataType.elementType.simpleString()
-    item_kind = benchmark.schema[item_id].dataType.simpleString()
-    schema = (f"doc_id {id_kind}, text_hash bigint, item_id {item_kind}, exact boolean, begin bigint, end bigint")
+    item_kind = benchmark.schema[item_id].dataType
+    schema = (f"doc_id {id_kind}, text_hash bigint, item_id {item_kind.simpleString()}, exact boolean, begin bigint, end bigint")
     found = spark.createDataFrame([], schema)
     for items, windows in passage_blocks(benchmark, item_id, text):
         terms = spark.createDataFrame([(bytearray(t),) for t in {w for _, x in windows for w in x}], "term binary")
@@ -174,11 +175,11 @@ def passage_matches(index: DataFrame, benchmark: DataFrame, item_id: str = "item
                   .join(F.broadcast(terms), "term").groupBy("term").agg(F.sum("n").alias("n")))
         passages = Passages(windows, {bytes(term): n for term, n in totals.collect()})
         found = found.union(index.select("doc_ids", "text_hashes", "n_words", "terms", "counts", "steps")
-                            .mapInArrow(searcher(passages, items, slop, schema), schema))
+                            .mapInArrow(searcher(passages, pa.array(items, to_arrow_type(item_kind)), slop), schema))
     return found
 
 
-def searcher(passages: Passages, items: list, slop: int, schema: str):
+def searcher(passages: Passages, items: pa.Array, slop: int):
     """The task that searches segments for one block of passages."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +208,7 @@ def stretches(doc, item, exact, begin, end, doc_ids, hashes, items) -> pa.Record
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(doc)) - 1 if len(first) else first
     at = pa.array(doc[first])
-    return pa.record_batch([doc_ids.take(at), hashes.take(at), pa.array([items[i] for i in item[first]]),
+    return pa.record_batch([doc_ids.take(at), hashes.take(at), items.take(pa.array(item[first])),
                             pa.array(exact[first]), pa.array(begin[first], pa.int64()),
                             pa.array(end[last], pa.int64())],
                            names=["doc_id", "text_hash", "item_id", "exact", "begin", "end"])
@@ -220,8 +221,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     One row per document: ``doc_id``, ``text_hash`` (xxHash64 of the text),
     ``n_words``, ``n_hit`` (words inside exact matches), ``items`` (sorted ids,
     as text, of items that match exactly) and ``near_items`` (those that match
-    exactly or nearly).  A NULL or wordless text has no words and no matches;
-    rows that repeat another row get the same result.
+    exactly or nearly).  A NULL or wordless text has no words and no matches,
+    and an empty benchmark has no passages that could match; rows that repeat
+    another row get the same result.
     """
     index = positional_index(docs, doc_id, text)
     found = stored(passage_matches(index, benchmark, item_id, item_text), "passage-matches")
@@ -266,5 +268,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     found = stored(passage_matches(positional_index(docs, doc_id, text), benchmark).where("exact")
                    .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct(),
                    "contaminated-documents")
-    same = F.col(doc_id).eqNullSafe(F.col("hit_id")) & (F.xxhash64(F.col(text)) == F.col("hit_hash"))
-    return docs.join(found, same, "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"),
+                       F.xxhash64(F.col(text)).alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
+    return rows.join(found, same, "left_anti").select("row.*")

@@ -33,8 +33,10 @@ def byte_shards(rows: DataFrame, shards: int, size: str = "size",
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, doc_id: str = "doc_id",
                  text: str = "text") -> None:
     """Write whole documents as one folder per shard (``shard=0``, ...), each
-    sorted by ``slot``, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"),
+    sorted by ``slot``, with all their columns.  Older ``shard`` and ``slot``
+    columns of ``docs`` give way to the new ones."""
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in ("shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(doc_id).alias("doc_id"),
                        text_bytes(text).alias("size"), F.xxhash64(text).alias("text_hash"))
     (byte_shards(rows, shards, order=("doc_id", "text_hash"))
      .select("row.*", "shard", "slot")

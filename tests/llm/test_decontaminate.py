@@ -4,8 +4,10 @@ import random
 import re
 
 from corpus import documents, odd_rows, random_text
+from pyspark.sql import functions as F
+
 from fathom.llm import decontaminate
-from fathom.llm.decontaminate import contamination
+from fathom.llm.decontaminate import clean_documents, contamination
 
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 
@@ -60,6 +62,25 @@ def test_near_passages(spark):
     assert got == {1: (["7"], ["7"]), 2: ([], ["7"]), 3: ([], []), 4: ([], [])}
 
 
+def test_parts_without_matches_between_others(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "SEGMENT_WORDS", 3)  # every document is its own part
+    rows = [(1, "alpha beta gamma", "en", "a"), (2, "nothing of that", "en", "a"), (3, "x alpha beta gamma", "en", "a")]
+    for kind in ("int", "string"):
+        benchmark = spark.createDataFrame([(7, "alpha beta gamma")], "item_id long, text string").withColumn(
+            "item_id", F.col("item_id").cast(kind))
+        got = contamination(documents(spark, rows).coalesce(1), benchmark).collect()
+        assert sorted((r.doc_id, r.n_hit, r["items"]) for r in got) == [(1, 3, ["7"]), (2, 0, []), (3, 3, ["7"])]
+
+
+def test_clean_documents_keep_columns_of_any_name(spark):
+    rows = odd_rows() + [(90, "alpha beta gamma", "en", "a")]
+    docs = documents(spark, rows).withColumnsRenamed({"shard": "hit_id", "size": "hit_hash"})
+    benchmark = spark.createDataFrame([(7, "alpha beta gamma")], "item_id long, text string")
+    got = clean_documents(docs, benchmark)
+    assert got.columns == docs.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, docs.where("NOT doc_id <=> 90").collect()))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents(spark, []), none).collect() == []

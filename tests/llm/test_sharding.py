@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 
 from corpus import documents, odd_rows, random_text
+from pyspark.sql import functions as F
+
 from fathom.llm.sharding import byte_shards, text_bytes, write_shards
 
 
@@ -36,7 +38,8 @@ def test_odd_rows_and_sizes(spark):
 def test_written_shards_hold_whole_documents(spark, scratch):
     rng = random.Random(2)
     rows = [(i, random_text(rng, rng.randrange(60)), "en", "a") for i in range(200)]
-    write_shards(documents(spark, rows).drop("shard"), f"{scratch}/shards", 4)
+    write_shards(documents(spark, rows).withColumn("slot", F.lit(7)), f"{scratch}/shards", 4)
     back = spark.read.parquet(f"{scratch}/shards")
     assert sorted((r.doc_id, r.text) for r in back.collect()) == [(i, text) for i, text, *_ in rows]
     assert {r.shard for r in back.select("shard").distinct().collect()} == {0, 1, 2, 3}
+    assert {r.slot for r in back.where("shard = 0").collect()} == set(range(back.where("shard = 0").count()))

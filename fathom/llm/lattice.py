@@ -26,6 +26,10 @@ END = b"\n"
 SPACE = "▁"
 #: Bytes of words put through the recursion together.
 LATTICE_BYTES = 1 << 16
+#: Words whose chances every task gets, at most, and the bytes of such a word.
+COMMON_WORDS, COMMON_BYTES = 1 << 18, 48
+#: What is summed up for each text: known words, and logarithms of chances.
+SUMS = np.dtype([("known", "<i4"), ("base", "<f8"), ("score", "<f8")])
 
 
 def text_words(content: bytes) -> list[bytes]:
@@ -141,8 +145,10 @@ def text_scores(docs: DataFrame, learn: Column, model: bytes, doc_id: str = "doc
     index = stored(inverted(rows.where("learn"), text_words, "doc_id", "text").withColumn("learnt", F.lit(True)).union(
         inverted(rows.where("NOT learn"), text_words, "doc_id", "text").withColumns(
             {"segment": -1 - F.col("segment"), "learnt": F.lit(False)})), "text-words")
-    words = stored(index.where(~F.col("term").isin(TEXTS, END)).groupBy("term").agg(
-        F.coalesce(F.sum(F.when(F.col("learnt"), F.col("n_words"))), F.lit(0)).alias("n")), "word-counts")
+    terms = index.where(~F.col("term").isin(TEXTS, END))
+    words = stored(terms.groupBy("term").agg(
+        F.coalesce(F.sum(F.when(F.col("learnt"), F.col("n_words"))), F.lit(0)).alias("n"),
+        F.count(F.lit(1)).alias("segments")), "word-counts")
     n_words, known, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), *[F.count(F.when(F.expr(rule), 1)) for rule in ("n > 0", "n = 1", "n = 2")]).first()
     ends = rows.where("learn").count()
@@ -159,38 +165,76 @@ def text_scores(docs: DataFrame, learn: Column, model: bytes, doc_id: str = "doc
             own = np.maximum(n - discount, 0) / max(n_words, 1)
             chance = np.logaddexp(np.log(own, where=own > 0, out=np.full(len(n), -np.inf)),
                                   np.log(free) + lattice.of_words(batch.column(0).to_pylist()))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(
-                (chance + np.log1p(-chance_of_end)) / np.log(10))], names=["term", "n", "score"])
+            yield pa.record_batch([*batch.columns, pa.array((chance + np.log1p(-chance_of_end)) / np.log(10))],
+                                  names=[*batch.schema.names, "score"])
 
-    chances = stored(words.mapInArrow(estimate, "term binary, n bigint, score double"), "word-chances")
-    found = index.where(~F.col("term").isin(TEXTS, END)).select(
-        F.col("segment").alias("at"), "term", F.col("postings").alias("held")).join(chances, "term").drop("term")
+    chances = stored(words.mapInArrow(estimate, "term binary, n bigint, segments bigint, score double"), "word-chances")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
-    def total(texts: pa.Table, terms: pa.Table) -> pa.Table:
+    def total(texts: pa.Table, parts: pa.Table) -> pa.Table:
         _, sizes = unpacked(texts["postings"][0].as_py())
-        postings = terms["held"].to_pylist()
-        places, counts = unpacked(b"".join(postings))
-        repeats = np.array([len(p) // 8 for p in postings], np.int64)
-        n, score = (np.repeat(terms[c].to_numpy(), repeats) for c in ("n", "score"))
-        order = np.lexsort([counts, n, score])  # sums don't depend on the order of rows
-        places, counts, n, score = places[order], counts[order], n[order], score[order]
-
-        def summed(values: np.ndarray) -> np.ndarray:
-            return np.bincount(places, values, len(sizes))
-
+        places = np.frombuffer(b"".join(parts["places"].to_pylist()), "<i4")
+        sums = np.frombuffer(b"".join(parts["sums"].to_pylist()), SUMS)
+        order = np.lexsort([sums["score"], places])  # parts arrive in any order
+        known, base, score = (np.bincount(places[order], sums[c][order], len(sizes)) for c in SUMS.names)
         return pa.table({
             "doc_id": texts["keys"].combine_chunks().flatten(), "learnt": pa.array(np.full(len(sizes), texts["learnt"][0].as_py())),
-            "n_tokens": pa.array(sizes), "n_known": pa.array(summed(counts * (n > 0)).astype(np.int64) + (ends > 0)),
-            "base_score": pa.array(summed(counts * np.log10(n + 1)) + np.log10(ends + 1) - sizes * base_of),
-            "score": pa.array(summed(counts * score) + np.log10(chance_of_end))})
+            "n_tokens": pa.array(sizes), "n_known": pa.array(known.astype(np.int64) + (ends > 0)),
+            "base_score": pa.array(base + np.log10(ends + 1) - sizes * base_of),
+            "score": pa.array(score + np.log10(chance_of_end))})
 
+    parts = summed_by_text(with_chances(terms.select("segment", "term", "postings"), chances))
     return (index.where(F.col("term") == TEXTS).select("segment", "postings", "keys", "learnt").groupBy("segment")
-            .cogroup(found.groupBy("at")).applyInArrow(total, (
+            .cogroup(parts.groupBy("at")).applyInArrow(total, (
                 f"doc_id {kind}, learnt boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
             .withColumn("train_tokens", F.lit(n_words + ends).cast("long")))
 
 
+def with_chances(terms: DataFrame, chances: DataFrame) -> DataFrame:
+    """``segment``, ``postings``, ``n`` and ``score`` of all ``terms``.
+
+    The words of most segments, at most :data:`COMMON_WORDS` and none longer than
+    :data:`COMMON_BYTES`, are sent to every task; only the others are shuffled.
+    """
+    spread = F.floor(F.log2("segments"))
+    least, common = 64, 0
+    for power, n in sorted(chances.groupBy(spread.alias("power")).count().collect(), reverse=True):
+        common += n
+        if common > COMMON_WORDS:
+            break
+        least = power
+    is_common = (spread >= least) & (F.length("term") <= COMMON_BYTES)
+    marked = terms.join(F.broadcast(chances.where(is_common).select("term", "n", "score")), "term", "left")
+    rare = marked.where("score IS NULL").select("segment", "postings", "term").join(
+        chances.where(~is_common).select("term", "n", "score"), "term")
+    return marked.where("score IS NOT NULL").drop("term").unionByName(rare.drop("term"))
+
+
+def summed_by_text(terms: DataFrame) -> DataFrame:
+    """Sums over the terms that a task has at hand: for each segment (``at``), the
+    ``places`` of texts and their :data:`SUMS`, both packed."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            postings = batch.column(1).to_pylist()
+            places, counts = unpacked(b"".join(postings))
+            repeats = np.array([len(p) // 8 for p in postings], np.int64)
+            segment, n, score = (np.repeat(batch.column(c).to_numpy(), repeats) for c in (0, 2, 3))
+            order = np.lexsort([places, segment])
+            segment, places = segment[order], places[order]
+            first = np.flatnonzero(np.diff(segment, prepend=~segment[:1]) | np.diff(places, prepend=-1))
+            sums = np.empty(len(first), SUMS)
+            for name, values in zip(SUMS.names, (n > 0, np.log10(n + 1), score)):
+                sums[name] = np.add.reduceat((counts * values)[order], first) if len(first) else []
+            segment, places = segment[first], places[first]
+            begins = np.flatnonzero(np.diff(segment, prepend=~segment[:1]))
+            ends = np.append(begins[1:], len(segment))
+            yield pa.record_batch([
+                pa.array(segment[begins]), pa.array([places[i:j].tobytes() for i, j in zip(begins, ends)], pa.binary()),
+                pa.array([sums[i:j].tobytes() for i, j in zip(begins, ends)], pa.binary())], names=["at", "places", "sums"])
+
+    return terms.select("segment", "postings", "n", "score").mapInArrow(add, "at bigint, places binary, sums binary")
+
+
 def document_scores_from(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents of a folder; a seventh of them, by a hash of the id,
     is held out from learning."""

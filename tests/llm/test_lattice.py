@@ -10,6 +10,7 @@ import pytest
 from corpus import documents, odd_rows
 from pyspark.sql import functions as F
 
+from fathom.llm import lattice
 from fathom.llm.lattice import Lattice, text_scores
 
 
@@ -38,11 +39,13 @@ def test_lattice_sums_all_spellings():
 
 
 def test_lattice_of_a_very_long_word():
-    lattice = Lattice([b" ", b"a"], np.array([0, 0]))
-    assert lattice.of_words([b"a" * 200_000])[0] == pytest.approx(200_001 * math.log(0.5))
+    found = Lattice([b" ", b"a"], np.array([0, 0]))
+    assert found.of_words([b"a" * 200_000])[0] == pytest.approx(200_001 * math.log(0.5))
 
 
-def test_counts_and_base_scores_by_hand(spark, model):
+@pytest.mark.parametrize("common_words", [0, 10, 1 << 18])
+def test_counts_and_base_scores_by_hand(spark, model, monkeypatch, common_words):
+    monkeypatch.setattr(lattice, "COMMON_WORDS", common_words)
     rng = random.Random(12)
     rows = odd_rows() + [(i, " \n".join(rng.choice(["Alpha", "beta", "gamma", "ünique", f"w{i}"]) for _ in range(rng.randrange(40))),
                           "en", "a") for i in range(20, 200)]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.stored import documents_in, stored
+from fathom.operators.joins import broadcast_if_small
 
 #: Kinds in the order in which spans that begin together are listed.  ``owned``
 #: is for strings that only the ownership count shows to be credentials.
@@ -18,42 +21,46 @@ ACCESS, HEX, OWNED = "AKIA[A-Z0-9]{16,}", "[0-9a-f]{24,}", "[A-Za-z0-9+/_=-]{20,
 #: A value that this many owners hold is a widely copied example.
 EXAMPLE_OWNERS = 5
 
-SPAN = "struct<start:int,kind:int,end:int,value:binary>"
-
-
-def spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
-    """Matches of ``pattern`` in order: ``start``, ``kind``, ``end`` and a hash
-    of the ``value`` in ``group``.
-
-    Positions are code points, the end exclusive; the lengths of matches and of
-    what lies between them add up to the places.  Matches whose value is
-    shorter than ``least`` are dropped, not searched again.
+def matches(text: Column, kind: str, pattern: str, group: int = 0, keep: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of ``pattern`` in order, each with its number (``nth``), the code
+    points since the match before it, its own, and a hash of the ``value`` in
+    ``group``; ``kept`` tells whether ``keep`` is true for the value.
     """
     regex = F.lit(pattern)
     found = F.arrays_zip(F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
                          F.split(text, pattern, -1).alias("before"))
-    nothing = F.array().cast(f"array<{SPAN}>")
+    rows = F.transform(F.filter(found, lambda x: x["match"].isNotNull()), lambda x, nth: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), nth.alias("nth"), F.length(x["before"]).alias("before"),
+        F.length(x["match"]).alias("length"), F.unhex(F.md5(x["value"])).alias("value"),
+        (keep(x["value"]) if keep else F.lit(True)).alias("kept")))
+    return F.when(text.rlike(pattern), rows).otherwise(F.array().cast(
+        "array<struct<kind:int,nth:int,before:int,length:int,value:binary,kept:boolean>>"))
 
-    def add(seen: Column, x: Column) -> Column:
-        start = seen["at"] + F.length(x["before"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
-                        F.unhex(F.md5(x["value"])).alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= least, F.concat(
-            seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    matches = F.filter(found, lambda x: x["match"].isNotNull())
-    return F.when(text.rlike(pattern), F.aggregate(
-        matches, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add)["spans"]).otherwise(nothing)
+def placed_spans(found: DataFrame, examples: DataFrame) -> DataFrame:
+    """``spans`` and ``examples`` of each different text (``text_key``) with a match.
 
-
-def mixed_runs(text: Column) -> Column:
-    """Long runs of letters and digits together: they look like credentials."""
-    long_runs = F.regexp_extract_all(text, F.lit(OWNED), F.lit(0))
-    mixed = F.transform(F.filter(long_runs, lambda x: x.rlike("[0-9]") & x.rlike("[A-Za-z]")),
-                        lambda x: F.unhex(F.md5(x)))
-    return F.filter(spans(text, "owned", OWNED), lambda x: F.array_contains(mixed, x["value"]))
+    The lengths of matches and of what lies between them add up to their places.
+    All steps after the first work within a text, on rows in order.
+    """
+    rows = found.where("size(matches) > 0").groupBy("text_key").agg(F.first("matches").alias("matches")).select(
+        "text_key", F.explode("matches").alias("m")).select("text_key", "m.*")
+    so_far = Window.partitionBy("text_key", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("end", F.sum(F.col("before") + F.col("length")).over(so_far).cast("int")).where("kept").select(
+        "text_key", (F.col("end") - F.col("length")).alias("start"), "kind", "end", "value")
+    rows = rows.join(broadcast_if_small(examples.select("value", F.lit(True).alias("copied"))), "value", "left").withColumn(
+        "copied", F.coalesce("copied", F.lit(False)))
+
+    listed_kind = F.col("kind") < KINDS.index("owned")
+    text = Window.partitionBy("text_key")
+    rows = rows.withColumns({"end_before": F.max(F.when(listed_kind, F.col("end"))).over(text.orderBy("start")),
+                             "start_after": F.min(F.when(listed_kind, F.col("start"))).over(text.orderBy(F.desc("start")))})
+    alone = (F.coalesce("end_before", "start") <= F.col("start")) & (F.coalesce("start_after", "end") >= F.col("end"))
+    return rows.groupBy("text_key").agg(
+        F.sort_array(F.collect_list(F.when(listed_kind | (alone & ~F.col("copied")), F.struct(
+            "start", "kind", "end", "value", "copied")))).alias("spans"),
+        F.collect_set(F.when(F.col("copied"), F.col("value"))).alias("examples"))
 
 
 def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
@@ -61,8 +68,9 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     """Spans that look like secrets in every document, marked by ownership.
 
     Columns: ``doc_id``, ``spans`` (array of ``start``, ``kind`` as a place in
-    :data:`KINDS`, ``end`` and ``value``, a hash) and ``examples``, the values
-    among them that at least ``example_owners`` owners hold.  Assignments,
+    :data:`KINDS`, ``end``, ``value``, a hash, and ``copied``) and ``examples``, the
+    values in the text that at least ``example_owners`` owners hold; such spans are
+    ``copied``.  Positions are code points, the end exclusive.  Assignments,
     access keys and hexadecimal strings are always listed.  Other long mixed
     strings are added only if few owners hold them and no listed span overlaps
     them.  A NULL text is empty; documents with a NULL owner share one owner.
@@ -75,27 +83,20 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
     found = stored(docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.xxhash64(F.col(doc_id), whole).alias("row_key"),
-        F.array_sort(F.concat(spans(whole, "assign", ASSIGN, 2, ASSIGN_LEAST), spans(whole, "access", ACCESS),
-                              spans(whole, "hex", HEX))).alias("base"),
-        mixed_runs(whole).alias("mixed")), "secret-spans")
-
-    held = found.where("size(base) + size(mixed) > 0").select(
-        "row_key", "owner", "repository", F.explode(F.array_distinct(F.transform(
-            F.concat("base", "mixed"), lambda x: x["value"]))).alias("value"))
-    examples = stored(held.select("value", "owner", "repository").distinct()
+        F.unhex(F.md5(whole.cast("binary"))).alias("text_key"),
+        F.concat(matches(whole, "assign", ASSIGN, 2, lambda x: F.length(x) >= ASSIGN_LEAST),
+                 matches(whole, "access", ACCESS), matches(whole, "hex", HEX),
+                 matches(whole, "owned", OWNED, keep=lambda x: x.rlike("[0-9]") & x.rlike("[A-Za-z]"))).alias("matches")),
+        "secret-matches")
+
+    examples = stored(found.select("owner", "repository", F.explode("matches").alias("m")).where("m.kept")
+                      .select("m.value", "owner", "repository").distinct()
                       .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
                       .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
                       .where(F.col("owners") >= example_owners), "secret-examples")
-    copied = held.join(examples, "value").groupBy("row_key").agg(F.collect_set("value").alias("examples"))
-
-    def is_new(x: Column) -> Column:
-        return ~F.array_contains("examples", x["value"]) & ~F.exists(
-            "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-
-    return (found.join(copied, "row_key", "left")
-            .withColumn("examples", F.coalesce("examples", F.array().cast("array<binary>")))
-            .select("doc_id", F.array_sort(F.concat("base", F.filter("mixed", is_new))).alias("spans"), "examples"))
+    spans = stored(placed_spans(found, examples), "secret-spans")
+    return found.select("doc_id", "text_key").join(broadcast_if_small(spans), "text_key", "left").select(
+        "doc_id", *[F.coalesce(c, F.array().cast(spans.schema[c].dataType)).alias(c) for c in ("spans", "examples")])
 
 
 def listed(found: Column) -> Column:
@@ -118,4 +119,4 @@ def document_secrets_from(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *[number_of(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
-        F.size(F.filter("spans", lambda x: F.array_contains("examples", x["value"]))).cast("long").alias("n_examples"))
+        F.size(F.filter("spans", lambda x: x["copied"])).cast("long").alias("n_examples"))

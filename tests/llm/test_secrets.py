@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from corpus import documents, odd_rows
 from fathom.llm.secrets import KINDS, secret_spans
@@ -42,3 +43,14 @@ def test_owners_tell_credentials_from_copied_examples(spark):
     assert all(not got[i].spans and len(got[i].examples) == 1 for i in range(400))
     assert [KINDS[s.kind] for s in got[1002].spans] == ["assign"] and got[1002].examples == [got[1002].spans[0].value]
     assert not got[1003].spans
+
+
+def test_a_text_with_very_many_secrets(spark):
+    rng = random.Random(9)
+    text = " ".join(f"{rng.getrandbits(96):024x}" for _ in range(100_000))
+    rows = [(i, text, "en", f"owner{i}") for i in range(6)]
+    begin = time.monotonic()
+    got = secret_spans(documents(spark, rows)).collect()
+    assert time.monotonic() - begin < 60
+    for row in got:
+        assert [(s.start, s.kind, s.end) for s in row.spans] == base_spans(text) and all(s.copied for s in row.spans)

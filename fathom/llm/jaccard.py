@@ -1,7 +1,8 @@
 """Near duplicates: documents whose word shingles overlap by Jaccard similarity.
 
-A set join with prefix filtering.  Shingles are ordered from rare to frequent,
-and two sets of the wanted similarity share one of their first shingles.
+A set join with prefix filtering.  Only documents that share most of their
+shingles with others take part.  Shingles are ordered from rare to frequent, and
+two sets of the wanted similarity share one of their first shingles.
 Equal sets count as one node.  Where many nodes share a shingle, they are first
 compared with a few leaders only; pairs that these links already put in one
 group need no comparison, and all other pairs are compared.
@@ -13,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from fathom.llm.components import connected
 from fathom.llm.stored import documents_in, stored
@@ -24,8 +27,10 @@ from fathom.operators.joins import broadcast_if_small
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 80
-#: Counters of shingle frequency; shingles that share one share its count.
-COUNTERS = 1 << 20
+#: Bytes of text to a range of shingles counted together, and shingles in a segment.
+RANGE_BYTES, SEGMENT_SHINGLES = 1 << 24, 1 << 19
+#: Documents that make a shingle frequent, and frequent shingles that tasks know, at most.
+FREQUENT, MOST_FREQUENT = 4, 1 << 20
 #: Rounds of comparing with leaders, and leaders to a shingle class in each.
 ROUNDS, LEADERS = 2, 8
 
@@ -74,45 +79,119 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, x: total + x), F.lit(0))
 
 
-def counter_blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Counts by block of neighbouring counters, one row for each block."""
-    return pa.record_batch([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.list_(pa.int64()))],
-                           names=["block", "counts"])
+def code_parts(grams: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each shingle in the upper half, its code there in the lower."""
+    low = np.uint64(0xFFFFFFFF)
+    return ((grams >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32)) | (grams & low)
 
 
-def frequent_counters(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Counters far above the mean, and their counts, over all shingles of all documents.
+def binary(values: list[np.ndarray]) -> pa.Array:
+    return pa.array([x.tobytes() for x in values], pa.binary())
 
-    Only these matter for the order: below them lie shingles that few documents
-    share.  There are at most :data:`COUNTERS`, whatever the corpus.
+
+def shingle_counts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """How many shingles of each document stand in others too, and how often.
+
+    Rows with ``node`` are documents: ``doc_id``, ``row_key``, set size ``n`` and
+    ``node``, a hash of the set.  ``shared`` sums up, over all rows with a
+    ``row_key``, to the number of its shingles that other documents have (more if
+    rows repeat).  Rows with ``gram`` give the ``count`` of a shingle of many
+    documents, see :func:`code_parts`.  Also returns the number of ranges.
+
+    Each task counts within a segment of documents first.  A shingle that many
+    documents share then crosses the network once per segment.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
+    kind = docs.schema["doc_id"].dataType
+    fields = {"doc_id": to_arrow_type(kind), "row_key": pa.int64(), "n": pa.int64(), "node": pa.int64(), "shared": pa.int64(),
+              "gram": pa.int64(), "count": pa.int64(), "range": pa.int64(), "keys": pa.binary(), "sizes": pa.binary(),
+              "codes": pa.binary(), "common": pa.binary(), "weights": pa.binary()}
+    result = list(fields)[:7]
+
+    def batch_of(names: list[str], size: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([columns.get(c, pa.nulls(size, fields[c])) for c in names], names=names)
+
+    def segment(ids: list, keys: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes, keys = np.array(list(map(len, found))), np.array(keys, np.int64)
+        codes = code_parts(np.concatenate(found), ranges)
+        order = np.argsort(codes, kind="stable")
+        codes, doc = codes[order], np.repeat(np.arange(len(found)), sizes)[order]
+        first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+        repeats = np.diff(first, append=len(codes))
+        alone = np.repeat(repeats == 1, repeats)
+        nodes = pa.array([xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None for own in found], pa.int64())
+        yield batch_of(list(fields), len(found), doc_id=pa.array(ids, fields["doc_id"]), row_key=pa.array(keys), n=pa.array(sizes),
+                       node=nodes, shared=pa.array(np.bincount(doc[~alone], minlength=len(found))), range=pa.array(keys % ranges))
+        common, weights = codes[first[repeats > 1]], repeats[repeats > 1].astype("<i4")
+        codes, doc = codes[alone], doc[alone]
+        cuts, common_cuts = (np.searchsorted(x, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) for x in (codes, common))
+        columns: dict[str, list[np.ndarray]] = {c: [] for c in ("keys", "sizes", "codes", "common", "weights")}
+        for begin, end, other, last in zip(cuts, cuts[1:], common_cuts, common_cuts[1:]):
+            by_doc = np.argsort(doc[begin:end], kind="stable")
+            own = doc[begin:end][by_doc]
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            for name, values in zip(columns, (keys[own[starts]], np.diff(starts, append=len(own)).astype("<i4"),
+                                              codes[begin:end][by_doc].astype("<u4"), common[other:last].astype("<u4"), weights[other:last])):
+                columns[name].append(values)
+        yield batch_of(list(fields), ranges, range=pa.array(np.arange(ranges)), **{c: binary(x) for c, x in columns.items()})
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[list, list, list] = ([], [], [])
+        total = 0
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                found = [all_shingles(text) for text in batch.column(0)[begin:begin + 500].to_pylist()]
-                counters = (np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64)
-                total += np.bincount(counters, minlength=COUNTERS)
-        if total.any():
-            yield counter_blocks(dict(enumerate(total.reshape(-1, min(COUNTERS, 1024)))))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+            for row in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
+                own = shingles(row[2].as_py())
+                for column, value in zip(held, (row[0], row[1], own)):
+                    column.append(value)
+                total += len(own) + 1
+                if total >= SEGMENT_SHINGLES:
+                    yield from segment(*held)
+                    held, total = ([], [], []), 0
+        if held[0]:
+            yield from segment(*held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[tuple[bytes, ...]]] = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[block] = totals.get(block, 0) + counts.values.to_numpy()
-        if totals:
-            yield counter_blocks(totals)
-
-    kind = "block bigint, counts array<bigint>"
-    counts = stored(docs.select("text").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind),
-                    "shingle-counts")
-    mean = counts.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x))).first()[0] or 0
-    mean /= COUNTERS
-    held = counts.select("block", F.size("counts").alias("width"), F.posexplode("counts").alias("place", "n")).where(
-        F.col("n") > mean + 6 * mean ** 0.5 + 2).select(
-        (F.col("block") * F.col("width") + F.col("place")).alias("counter"), "n").orderBy("counter").toPandas()
-    return held["counter"].to_numpy(np.uint64), held["n"].to_numpy(np.int64)
+            is_document = batch["keys"].is_null()
+            yield batch.filter(is_document).select(result)
+            for number, *parts in zip(*(x.to_pylist() for x in batch.filter(pc.invert(is_document)).select(list(fields)[7:]).columns)):
+                waiting.setdefault(number, []).append(tuple(parts))
+        while waiting:
+            number, parts = waiting.popitem()
+            keys, sizes, codes, common, weights = (
+                np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*parts), ("<i8", "<i4", "<u4", "<u4", "<i4")))
+            different, which = np.unique(np.concatenate([codes, common]), return_inverse=True)
+            counts = np.bincount(which, np.concatenate([np.ones(len(codes)), weights]), len(different)).astype(np.int64)
+            if len(codes):
+                shared = np.add.reduceat((counts[which[:len(codes)]] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
+                some = shared > 0
+                yield batch_of(result, int(some.sum()), row_key=pa.array(keys[some]), shared=pa.array(shared[some]))
+            many = counts >= FREQUENT
+            yield batch_of(result, int(many.sum()), count=pa.array(counts[many]),
+                           gram=pa.array((number << 32) + different[many].astype(np.int64)))
+
+    types = {c: from_arrow_type(x).simpleString() for c, x in fields.items()} | {"doc_id": kind.simpleString()}
+    found = docs.select("doc_id", "row_key", "text").mapInArrow(split, ", ".join(f"`{c}` {x}" for c, x in types.items()))
+    return stored(found.repartition(ranges, "range").mapInArrow(
+        count, ", ".join(f"`{c}` {types[c]}" for c in result)), "shingle-counts"), ranges
+
+
+def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles, in order, and their counts; at most :data:`MOST_FREQUENT`.
+
+    They decide only which shingles of a set are compared first.
+    """
+    held = counts.where("gram IS NOT NULL").select("gram", "count")
+    power = F.floor(F.log2("count"))
+    least, total = 63, 0
+    for row in held.groupBy(power.alias("power")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("power")).collect():
+        total += row.n
+        if total > MOST_FREQUENT:
+            break
+        least = row.power
+    table = held.where(power >= least).toPandas().sort_values("gram")
+    return table["gram"].to_numpy(np.uint64), table["count"].to_numpy(np.int64)
 
 
 def needed(a: Column, b: Column, percent: int) -> Column:
@@ -135,45 +214,42 @@ def may_link(one: dict[str, Column] | Column, two: dict[str, Column] | Column, p
         & (most >= needed(one["n"], two["n"], percent))
 
 
-def prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """Per document: ``row_key``, set size ``n``, ``node`` (a hash of the set),
-    ``sketch`` (see :func:`sketch`) and ``prefix``, its rarest shingles.
+def candidates(counts: DataFrame, percent: int) -> DataFrame:
+    """One ``row_key`` for each ``node`` that may have a link.
 
-    A task gives the prefix of equal sets once and NULL after that.
+    Linked sets share ``percent`` per cent of each other's shingles, so a document
+    with fewer shared shingles has no link.
     """
-    counters, counts = frequent_counters(docs)
+    shared = counts.where("row_key IS NOT NULL").groupBy("row_key").agg(F.sum("shared").alias("all_shared"))
+    return stored(counts.where("node IS NOT NULL").join(shared, "row_key")
+                  .where(F.col("all_shared") * 100 >= F.col("n") * percent)
+                  .groupBy("node").agg(F.min("row_key").alias("row_key")), "candidates")
+
+
+def prefixes(docs: DataFrame, counts: DataFrame, ranges: int, percent: int) -> DataFrame:
+    """For each set that may have a link: ``node``, ``row_key``, size ``n``,
+    ``sketch`` (see :func:`sketch`) and ``prefix``, its rarest shingles."""
+    frequent, frequency = frequent_shingles(counts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        frequency = np.zeros(COUNTERS, np.int64)
-        frequency[counters.astype(np.int64)] = counts
         for batch in batches:
-            sizes, nodes, sketches, firsts = [], [], [], []
-            for text in batch.column(2).to_pylist():
-                own = shingles(text)
-                node = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
-                sizes.append(len(own))
-                nodes.append(node)
-                if node is None or node in seen:
-                    sketches.append(None)
-                    firsts.append(None)
-                    continue
-                if len(seen) > 1_000_000:
-                    seen.clear()
-                seen.add(node)
-                sketches.append(sketch(own))
-                rare = np.lexsort((own, frequency[(own % np.uint64(COUNTERS)).astype(np.int64)]))
-                keep = len(own) - -(-len(own) * percent // 100) + 1
-                firsts.append(own[rare[:keep]].view(np.int64))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-                                   pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
-                                   pa.array(firsts, pa.list_(pa.int64()))],
-                                  names=["doc_id", "row_key", "n", "node", "sketch", "prefix"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.select("doc_id", "row_key", "text").mapInArrow(cut, (
-        f"doc_id {kind}, row_key bigint, n bigint, node bigint, sketch array<bigint>, prefix array<bigint>")),
-        "shingle-prefixes")
+            found = [shingles(text) for text in batch.column(2).to_pylist()]
+            firsts = []
+            for own in found:
+                count = np.zeros(len(own), np.int64)
+                if len(frequent):
+                    code = code_parts(own, ranges)
+                    at = np.minimum(np.searchsorted(frequent, code), len(frequent) - 1)
+                    count = np.where(frequent[at] == code, frequency[at], 0)
+                rare = np.lexsort((own, count))
+                firsts.append(own[rare[:len(own) - -(-len(own) * percent // 100) + 1]].view(np.int64))
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(list(map(len, found)), pa.int64()),
+                                   pa.array(map(sketch, found), pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
+                                  names=["node", "row_key", "n", "sketch", "prefix"])
+
+    chosen = broadcast_if_small(candidates(counts, percent))
+    return stored(docs.select("row_key", "text").join(chosen, "row_key").select("node", "row_key", "text").mapInArrow(
+        cut, "node bigint, row_key bigint, n bigint, sketch array<bigint>, prefix array<bigint>"), "shingle-prefixes")
 
 
 def similar(pairs: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +273,7 @@ class Comparison:
     def __init__(self, docs: DataFrame, sets: DataFrame, shared: DataFrame, percent: int):
         self.docs, self.percent = docs, percent
         nodes = shared.select("node").distinct()
-        self.nodes = stored(sets.where("prefix IS NOT NULL").join(nodes, "node").groupBy("node").agg(
+        self.nodes = stored(sets.join(nodes, "node").groupBy("node").agg(
             F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "nodes")
         self.done = self.links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
 
@@ -235,10 +311,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"))
-    sets = prefixes(rows, percent)
+    counts, ranges = shingle_counts(rows)
+    sets = prefixes(rows, counts, ranges, percent)
     gram = Window.partitionBy("gram")
     shared = stored(
-        sets.where("prefix IS NOT NULL").select("node", "n", F.posexplode("prefix").alias("place", "gram"))
+        sets.select("node", "n", F.posexplode("prefix").alias("place", "gram"))
         .withColumns({"low": F.min("node").over(gram), "high": F.max("node").over(gram)})
         .where("low < high").select("gram", "node", "n", "place").distinct(), "shared-shingles")
     comparison, postings = Comparison(rows, sets, shared, percent), shared.count()
@@ -278,7 +355,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                        & may_link(*sides, percent, first=True))
     comparison.compare(rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
     roots = connected(comparison.links)
-    return sets.join(roots, "node", "left").select(
+    return counts.where("n IS NOT NULL").join(roots, "node", "left").select(
         "doc_id", "row_key", F.col("n").alias("n_shingles"), F.coalesce("root", "node").alias("root"))
 
 

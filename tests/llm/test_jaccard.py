@@ -101,10 +101,22 @@ def test_components_of_chains_and_stars(spark):
 
 
 def test_shingle_counts_cover_every_document(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "COUNTERS", 64)
-    docs = documents(spark, [(i, "a b c d e", "en", "a") for i in range(500)] + [(900, "f g h i j", "en", "a")])
-    counters, counts = jaccard.frequent_counters(docs)
-    assert counts.tolist() == [500] and len(counters) == 1
+    monkeypatch.setattr(jaccard, "SEGMENT_SHINGLES", 50)
+    monkeypatch.setattr(jaccard, "RANGE_BYTES", 1000)
+    texts = ["a b c d e"] * 500 + ["f g h i j", "a b c d e f", "f g h i k", "", None] + ["p q r s t u"] * 3
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").withColumn("row_key", F.col("doc_id") + 7)
+    counts, ranges = jaccard.shingle_counts(docs)
+    assert ranges > 1 and sorted(jaccard.frequent_shingles(counts)[1].tolist()) == [501]
+    shared = {r.row_key - 7: r.n for r in counts.where("row_key IS NOT NULL").groupBy("row_key").agg(F.sum("shared").alias("n")).collect()}
+    assert shared == {i: 0 if i in (500, 502, 503, 504) else 2 if i > 504 else 1 for i in range(len(texts))}
+    assert counts.where("n IS NOT NULL").count() == len(texts)
+
+
+def test_frequent_shingles_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MOST_FREQUENT", 3)
+    rows = [(None, i, 2 ** (i % 6 + 2)) for i in range(12)]
+    counts = spark.createDataFrame(rows, "row_key long, gram long, count long")
+    assert jaccard.frequent_shingles(counts)[1].tolist() == [128, 128]
 
 
 def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(spark):

@@ -17,8 +17,10 @@ import numpy as np
 
 #: The space that a safe boundary stands at; it belongs to the piece after it.
 BOUNDARY = re.compile(r" (?<!\s )(?!\s)")
+#: A word of Latin letters and the marks after it, which begin another token.
+TAILED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([\W\d_]+)")
 #: Characters encoded together, and characters of remembered pieces, at most.
-BATCH_CHARS, MEMORY_CHARS = 1 << 20, 24_000_000
+BATCH_CHARS, MEMORY_CHARS = 1 << 20, 32_000_000
 
 
 def blocks(text: str, limit: int = BATCH_CHARS) -> Iterator[str]:
@@ -52,7 +54,7 @@ class PieceEncoder:
         spaced = [number for token, number in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]
         self.begins_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.begins_piece[spaced] = True
-        self.keeps_spaces = bool(spaced)
+        self.keeps_spaces = self.tokenizer.token_to_id("Ġa") is not None
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -61,7 +63,12 @@ class PieceEncoder:
         new = [p for p in pieces if p not in known]
         self.remembered += sum(map(len, new)) + 16 * len(new)
         if before and self.keeps_spaces:
-            self.learn_joined(known, [p for p in new if p and " " not in p and not p[-1].isspace()])
+            tailed = {p: parts for p in new if (parts := TAILED.fullmatch(p))}
+            heads = {parts[1] for parts in tailed.values()}.difference(known)
+            self.learn(self.first, {parts[2] for parts in tailed.values()}, "")
+            self.learn_joined(known, [p for p in heads.union(new).difference(tailed)
+                                      if p and " " not in p and not p[-1].isspace()])
+            known.update((p, self.add_up((known[parts[1]], self.first[parts[2]]))) for p, parts in tailed.items())
             new = [p for p in new if p not in known]
         encoded = self.tokenizer.encode_batch_fast([before + p for p in new], add_special_tokens=False)
         known.update((p, self.measure(np.array(e.ids, "<u4"))) for p, e in zip(new, encoded))

@@ -30,7 +30,7 @@ SHINGLE_WORDS, PERCENT = 5, 80
 #: Bytes of text to a range of shingles counted together, and shingles in a segment.
 RANGE_BYTES, SEGMENT_SHINGLES = 1 << 24, 1 << 19
 #: Documents that make a shingle frequent, and frequent shingles that tasks know, at most.
-FREQUENT, MOST_FREQUENT = 4, 1 << 20
+FREQUENT, MOST_FREQUENT = 4, 1 << 18
 #: Rounds of comparing with leaders, and leaders to a shingle class in each.
 ROUNDS, LEADERS = 2, 8
 
@@ -190,8 +190,8 @@ def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if total > MOST_FREQUENT:
             break
         least = row.power
-    table = held.where(power >= least).toPandas().sort_values("gram")
-    return table["gram"].to_numpy(np.uint64), table["count"].to_numpy(np.int64)
+    table = held.where(power >= least).toArrow().sort_by("gram")
+    return table["gram"].to_numpy().astype(np.uint64), table["count"].to_numpy()
 
 
 def needed(a: Column, b: Column, percent: int) -> Column:

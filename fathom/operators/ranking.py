@@ -76,3 +76,22 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank",
     joined = df.join(F.broadcast(ranked) if fits else broadcast_if_small(ranked), value, "left")
     return joined.withColumn(
         rank_col, F.when(F.col(value).isNull(), null_rank).otherwise(F.col(rank_col)))
+
+
+def mean_ranks(df: DataFrame, groups: list[str], value: str, rank_col: str = "rank") -> DataFrame:
+    """Each group's different values with the mean rank of their rows, from 1 for
+    the lowest value.
+
+    Counts per value are spread over ranges of (group, value), so a group that
+    holds most rows or values is ranked by many tasks; only the ranges' totals
+    cross them.
+    """
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = materialize(counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()))
+    before = Window.unboundedPreceding, -1
+    offsets = ranged.groupBy(*groups, "_range").agg(F.sum("_n").alias("_range_n")).withColumn(
+        "_offset", F.coalesce(F.sum("_range_n").over(
+            Window.partitionBy(*groups).orderBy("_range").rowsBetween(*before)), F.lit(0))).drop("_range_n")
+    lower = F.coalesce(F.sum("_n").over(Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(*before)), F.lit(0))
+    return ranged.withColumn("_lower", lower).join(broadcast_if_small(offsets), [*groups, "_range"]).select(
+        *groups, value, (F.col("_offset") + F.col("_lower") + (F.col("_n") + 1) / 2).alias(rank_col))

@@ -18,6 +18,9 @@ SUBJECT = "Modern Art"
 FROM_YEAR = 2007
 
 EXAM_COLUMNS = ("student_id", "subject", "year", "score")
+#: Rows listed when no other condition is given.
+EXAM_CONDITION = """(subject = 'Modern Art' AND year >= 2006)
+    OR (score BETWEEN 90 AND 100 AND NOT subject IN ('Math', 'English'))"""
 
 
 def exam_score_range(exams: DataFrame) -> DataFrame:
@@ -117,6 +120,17 @@ def exam_scores_typed(exams: DataFrame) -> DataFrame:
         "student_id", "subject", year_value("year").alias("year"), score_value("score").alias("score"))
 
 
+def exam_rows_where(exams: DataFrame, condition: str = EXAM_CONDITION) -> DataFrame:
+    """Rows for which ``condition``, written as in an SQL WHERE clause, is true.
+
+    In it ``subject`` is the text as delivered; ``score`` and ``year`` are whole
+    numbers, NULL where they can't be read.  All columns stay as they were.
+    """
+    typed = exams.select(F.struct(*EXAM_COLUMNS).alias("delivered"), "student_id", "subject",
+                         year_value("year").alias("year"), score_value("score").alias("score"))
+    return typed.where(condition).select("delivered.*")
+
+
 def _exams(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "exam_scores")
 
@@ -170,6 +184,10 @@ def exam_scores_typed_from(spark: SparkSession, folder: str) -> DataFrame:
     return exam_scores_typed(_exams(spark, folder))
 
 
+def exam_rows_where_from(spark: SparkSession, folder: str) -> DataFrame:
+    return exam_rows_where(_exams(spark, folder))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 
 _WS = r"[ \t\n\x0B\f\r]"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from fathom.llm.memory import releasing
 from fathom.llm.stored import documents_in, stored
 
 #: A word: ASCII letters and digits and all characters beyond ASCII, as UTF-8.
@@ -81,7 +82,7 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         if held[0]:
             yield segment(*held)
 
-    return stored(rows.mapInArrow(index, (
+    return stored(rows.mapInArrow(releasing(index), (
         f"doc_ids array<{kind.simpleString()}>, text_hashes array<bigint>, n_words array<bigint>, "
         "terms array<binary>, counts array<bigint>, steps array<int>")), "positional-index")
 
@@ -175,7 +176,7 @@ def passage_matches(index: DataFrame, benchmark: DataFrame, item_id: str = "item
                   .join(F.broadcast(terms), "term").groupBy("term").agg(F.sum("n").alias("n")))
         passages = Passages(windows, {bytes(term): n for term, n in totals.collect()})
         found = found.union(index.select("doc_ids", "text_hashes", "n_words", "terms", "counts", "steps")
-                            .mapInArrow(searcher(passages, pa.array(items, to_arrow_type(item_kind)), slop), schema))
+                            .mapInArrow(releasing(searcher(passages, pa.array(items, to_arrow_type(item_kind)), slop)), schema))
     return found
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from fathom.llm.components import connected
+from fathom.llm.memory import releasing
 from fathom.llm.stored import documents_in, stored
 from fathom.llm.words import word_hashes
 from fathom.operators.joins import broadcast_if_small
@@ -28,7 +29,7 @@ from fathom.operators.joins import broadcast_if_small
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Bytes of text to a range of shingles counted together, and shingles in a segment.
-RANGE_BYTES, SEGMENT_SHINGLES = 1 << 24, 1 << 19
+RANGE_BYTES, SEGMENT_SHINGLES = 1 << 23, 1 << 18
 #: Documents that make a shingle frequent, and frequent shingles that tasks know, at most.
 FREQUENT, MOST_FREQUENT = 4, 1 << 18
 #: Rounds of comparing with leaders, and leaders to a shingle class in each.
@@ -172,9 +173,9 @@ def shingle_counts(docs: DataFrame) -> tuple[DataFrame, int]:
                            gram=pa.array((number << 32) + different[many].astype(np.int64)))
 
     types = {c: from_arrow_type(x).simpleString() for c, x in fields.items()} | {"doc_id": kind.simpleString()}
-    found = docs.select("doc_id", "row_key", "text").mapInArrow(split, ", ".join(f"`{c}` {x}" for c, x in types.items()))
+    found = docs.select("doc_id", "row_key", "text").mapInArrow(releasing(split), ", ".join(f"`{c}` {x}" for c, x in types.items()))
     return stored(found.repartition(ranges, "range").mapInArrow(
-        count, ", ".join(f"`{c}` {types[c]}" for c in result)), "shingle-counts"), ranges
+        releasing(count), ", ".join(f"`{c}` {types[c]}" for c in result)), "shingle-counts"), ranges
 
 
 def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +250,7 @@ def prefixes(docs: DataFrame, counts: DataFrame, ranges: int, percent: int) -> D
 
     chosen = broadcast_if_small(candidates(counts, percent))
     return stored(docs.select("row_key", "text").join(chosen, "row_key").select("node", "row_key", "text").mapInArrow(
-        cut, "node bigint, row_key bigint, n bigint, sketch array<bigint>, prefix array<bigint>"), "shingle-prefixes")
+        releasing(cut), "node bigint, row_key bigint, n bigint, sketch array<bigint>, prefix array<bigint>"), "shingle-prefixes")
 
 
 def similar(pairs: DataFrame, percent: int) -> DataFrame:
@@ -264,7 +265,7 @@ def similar(pairs: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    return pairs.mapInArrow(verify, "a bigint, b bigint")
+    return pairs.mapInArrow(releasing(verify), "a bigint, b bigint")
 
 
 class Comparison:

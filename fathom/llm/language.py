@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.encoding import blocks
+from fathom.llm.memory import releasing
 from fathom.llm.stored import documents_in, stored
 from fathom.llm.words import mixed
 from fathom.session import scratch_path
@@ -36,7 +37,9 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str | None) -> Iterator[str]:
-    return chain.from_iterable(WORD.findall(block.lower()) for block in blocks(text or ""))
+    found = chain.from_iterable(WORD.findall(block.lower()) for block in blocks(text or ""))
+    # The pattern also takes numerals such as ½ and Ⅷ, which no text has in ASCII.
+    return found if text is None or text.isascii() else (w for w in found if w.isalpha() or any(map(str.isalpha, w)))
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.string()),
                                    pa.array(list(counts.values()), pa.int64())], names=["lang", "gram", "n"])
 
-    return labelled.select("lang", "text").mapInArrow(count, "lang string, gram string, n bigint") \
+    return labelled.select("lang", "text").mapInArrow(releasing(count), "lang string, gram string, n bigint") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -258,7 +261,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                                   names=[*columns, "lang_pred", "score", "entropy", "n_letters"])
 
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
-    return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double, entropy double, n_letters bigint")
+    return rows.mapInArrow(releasing(predict), f"{schema}, lang_pred string, score double, entropy double, n_letters bigint")
 
 
 def calibrated(found: DataFrame, label: str = "lang") -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from corpus import documents, odd_rows
-from fathom.llm.language import LanguageModel, document_languages_from, identify, known_languages, train
+from fathom.llm.language import LanguageModel, document_languages_from, identify, known_languages, train, words
 
 #: Syllables of two made-up languages.
 SYLLABLES = {"aa": ["ka", "ri", "to", "mé", "lu"], "bb": ["sch", "öst", "ern", "ung", "be"]}
@@ -76,3 +76,8 @@ def test_odd_rows_and_no_labels(spark):
     assert train(docs.limit(0)) is None
     assert {r.lang_pred for r in identify(docs, None).collect()} == {"und"}
     assert known_languages(docs.limit(0)).collect() == []
+
+
+def test_numerals_are_no_letters():
+    assert list(words("½ ² Ⅷ ① 12")) == []
+    assert list(words("m² Größe 5x")) == ["m²", "größe", "x"]

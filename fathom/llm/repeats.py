@@ -1,6 +1,6 @@
-"""Passages that documents repeat from one another, by sparse suffix arrays.
+"""Passages that documents repeat from one another, grouped at minimisers.
 
-Of all suffixes of all texts only those stay that begin at a minimiser, the
+Of all places in all texts only those stay that begin a minimiser, the
 smallest hash among neighbouring runs of words.  Every stretch of
 :data:`PASSAGE` words belongs to the minimiser in it, and equal stretches choose
 the same one.  So only stretches whose minimiser stands in several documents

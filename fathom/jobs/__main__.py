@@ -26,7 +26,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.plans import courses, exams, feedback, news, reviews
+from fathom.plans import courses, exams, feedback, history, news, reviews
 from fathom.session import build_session
 from fathom.sources import changelog, sinks
 from fathom.sources import tables as T
@@ -108,6 +108,7 @@ def social_feedback_job(spark: SparkSession, args) -> dict:
 MERGE_TABLES = {
     "news": (T.NEWS, ("id_link",), "fetched_at"),
     "feedback": (T.FEEDBACK, ("id_link", "platform", "slot"), "received_at"),
+    "news-history": (T.NEWS, history.COLLECTION_KEY, "fetched_at"),
 }
 
 
@@ -128,7 +129,8 @@ def merge_job(spark: SparkSession, args) -> dict:
 
 
 def read_current_table(spark: SparkSession, table: str, kind: str) -> DataFrame | None:
-    """The current rows of a table written by ``merge``."""
+    """The current rows of a table written by ``merge``; of a news history, its
+    collections (``fathom.plans.history.read_history`` gives the versions)."""
     schema, keys, order_col = MERGE_TABLES[kind]
     return changelog.read_current(spark, table, schema, keys, order_col)
 
@@ -204,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--year", type=int, default=news.FEEDBACK_YEAR)
 
     s = add("merge", merge_job, help="upsert a batch into a current table")
-    s.add_argument("--kind", required=True, choices=["news", "feedback"])
+    s.add_argument("--kind", required=True, choices=sorted(MERGE_TABLES))
     s.add_argument("--table", required=True)
     s.add_argument("--batch", required=True)
     s.add_argument("--compact-every", type=int, default=20)

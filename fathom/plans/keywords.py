@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.text import explode_keywords, keyword_text, trim_control
-from fathom.operators.joins import broadcast_if_small
+from fathom.operators.joins import broadcast_if_small, join_small
+from fathom.operators.relational import materialize
 from fathom.sources.tables import read_table
 
 TOP_K = 10
@@ -59,6 +60,23 @@ def keyword_counts_by_course(subtitles: DataFrame, stop_words: DataFrame) -> Dat
     return words.groupBy("course_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def course_topic_words(subtitles: DataFrame, stop_words: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` words that set each course apart from the others.
+
+    A word scores its count in the course times ``ln(courses / courses with the
+    word)``, so a word of every course is never listed.  Equal scores are ordered
+    by word.  Courses without words outside the stop list have no rows.
+    """
+    counts = materialize(keyword_counts_by_course(subtitles, stop_words))
+    courses = counts.select(F.count_distinct("course_id").alias("c")).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("courses"))
+    scored = join_small(counts, spread, "word").withColumn(
+        "score", F.round(F.col("n") * F.log(courses / F.col("courses")), 6)).where("score > 0")
+    best = Window.partitionBy("course_id").orderBy(F.desc("score"), "word")
+    return scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
+        "course_id", "position", "word", "n", "score")
+
+
 def derive_stopwords(subtitles: DataFrame) -> DataFrame:
     """Words that occur in the subtitles of every course.
 
@@ -108,6 +126,10 @@ def keyword_counts_by_course_from(spark: SparkSession, folder: str) -> DataFrame
                                     read_table(spark, folder, "stop_words"))
 
 
+def course_topic_words_from(spark: SparkSession, folder: str) -> DataFrame:
+    return course_topic_words(read_table(spark, folder, "subtitles"), read_table(spark, folder, "stop_words"))
+
+
 def derive_stopwords_from(spark: SparkSession, folder: str) -> DataFrame:
     return derive_stopwords(read_table(spark, folder, "subtitles"))
 
@@ -150,6 +172,14 @@ KEYWORD_COUNTS_BY_COURSE_SQL = _WORDS_SQL + """
 SELECT course_id, word, count(*) AS n FROM kept GROUP BY course_id, word
 """
 
+COURSE_TOPIC_WORDS_SQL = _WORDS_SQL + """,
+counts AS (SELECT course_id, word, count(*) AS n FROM kept GROUP BY course_id, word),
+scored AS (SELECT course_id, word, n,
+    round(n * ln((SELECT count(DISTINCT course_id) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score FROM counts)
+SELECT course_id, (row_number() OVER (PARTITION BY course_id ORDER BY score DESC, word))::INTEGER AS position, word, n, score
+FROM scored WHERE score > 0 QUALIFY position <= 10
+"""
+
 DERIVE_STOPWORDS_SQL = _WORDS_SQL + """
 SELECT word FROM (SELECT DISTINCT course_id, word FROM words) GROUP BY word
 HAVING count(*) = (SELECT count(DISTINCT course_id) FROM subtitles)

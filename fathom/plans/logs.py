@@ -8,13 +8,18 @@ when written exactly ``yyyy-MM-dd HH:mm:ss``; other text gives a NULL month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.functions.dates import MONTHS, month_name, month_number_text
 from fathom.functions.parse import strict_datetime
 from fathom.sources.tables import read_table
 
+#: Levels that count as errors, ignoring case and surrounding spaces.
+ERROR_LEVELS = ("ERROR", "FATAL")
+#: Days before a day that show what is usual, and the spreads above it that are a spike.
+USUAL_DAYS, SPIKE_SPREADS = 28, 3
+
 
 def line_level(value: str = "value"):
     """Text before the first ':' (the whole line when it has none)."""
@@ -69,6 +74,30 @@ def log_level_month_pairs(records: DataFrame) -> DataFrame:
     return with_month(records).distinct()
 
 
+def log_error_spikes(records: DataFrame, usual_days: int = USUAL_DAYS, spreads: int = SPIKE_SPREADS) -> DataFrame:
+    """Days with errors, against the mean and standard deviation of the days before.
+
+    Days without records count as days without errors.  Until the log has run for
+    ``usual_days``, nothing is usual and no day is a spike.  Spikes are told with
+    whole numbers, so a day exactly at the bound is none.  Only one row per day
+    enters the windows.
+    """
+    is_error = F.upper(F.trim("level")).isin(*ERROR_LEVELS)
+    days = records.groupBy(F.to_date(strict_datetime("logged_at")).alias("day")).agg(
+        F.count_if(is_error).alias("errors")).where("day IS NOT NULL")
+    before = Window.orderBy(F.unix_date("day")).rangeBetween(-usual_days, -1)
+    n, zero = F.col("errors").cast("decimal(18,0)"), F.lit(0).cast("decimal(38,0)")
+    known = F.datediff("day", F.min("day").over(Window.partitionBy())) >= usual_days
+    rows = days.select("day", "errors", known.alias("known"), F.coalesce(F.sum(n).over(before), zero).alias("total"),
+                       F.coalesce(F.sum(n * n).over(before), zero).alias("squares")).where("errors > 0")
+    above = usual_days * n - F.col("total")
+    variance = usual_days * F.col("squares") - F.col("total") * F.col("total")
+    return rows.select(
+        "day", "errors", F.when(F.col("known"), F.col("total").cast("double") / usual_days).alias("usual"),
+        F.when(F.col("known"), F.sqrt(variance.cast("double")) / usual_days).alias("spread"),
+        (F.col("known") & (above > 0) & (above * above > spreads * spreads * variance)).alias("is_spike"))
+
+
 def log_level_month_pivot(records: DataFrame) -> DataFrame:
     """Level by month counts with twelve month columns, empty cells 0.
 
@@ -100,6 +129,10 @@ def log_month_counts_calendar_from(spark: SparkSession, folder: str) -> DataFram
     return log_month_counts_calendar(read_table(spark, folder, "log_records"))
 
 
+def log_error_spikes_from(spark: SparkSession, folder: str) -> DataFrame:
+    return log_error_spikes(read_table(spark, folder, "log_records"))
+
+
 def log_level_month_pairs_from(spark: SparkSession, folder: str) -> DataFrame:
     return log_level_month_pairs(read_table(spark, folder, "log_records"))
 
@@ -110,14 +143,29 @@ def log_level_month_pivot_from(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the queries above return.
 
-_MONTHS_SQL = r"""
+_TIMES_SQL = r"""
 WITH t AS (
   SELECT level, CASE WHEN regexp_full_match(logged_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d')
                      THEN try_strptime(logged_at, '%Y-%m-%d %H:%M:%S') END AS ts
   FROM log_records),
+"""
+
+_MONTHS_SQL = _TIMES_SQL + """
 m AS (SELECT level, strftime(ts, '%B') AS month, CAST(month(ts) AS VARCHAR) AS month_num FROM t)
 """
 
+LOG_ERROR_SPIKES_SQL = _TIMES_SQL + """
+days AS (SELECT ts::DATE AS day, count(*) FILTER (upper(trim(level)) IN ('ERROR', 'FATAL')) AS errors
+  FROM t WHERE ts IS NOT NULL GROUP BY 1),
+calendar AS (SELECT unnest(generate_series((SELECT min(day) FROM days), (SELECT max(day) FROM days), INTERVAL 1 DAY))::DATE AS day),
+measured AS (SELECT day, coalesce(errors, 0) AS errors, avg(coalesce(errors, 0)) OVER w AS usual,
+    stddev_pop(coalesce(errors, 0)) OVER w AS spread, day - min(day) OVER () >= 28 AS known
+  FROM calendar LEFT JOIN days USING (day) WINDOW w AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT day, errors, CASE WHEN known THEN usual END AS usual, CASE WHEN known THEN spread END AS spread,
+  known AND errors > usual + 3 * spread AS is_spike
+FROM measured WHERE errors > 0
+"""
+
 LOG_LEVEL_COUNTS_SQL = """
 SELECT split_part(value, ':', 1) AS level, count(*) AS n FROM log_lines GROUP BY 1
 """

@@ -31,6 +31,8 @@ SLOP = 2
 GAP = 64
 #: Words in a segment, windows searched together, and places tried together.
 SEGMENT_WORDS, BLOCK_WINDOWS, PLACES = 1 << 19, 1 << 17, 1 << 20
+#: Segments that a task reads or writes at once, and documents it takes up at once.
+GROUP_SEGMENTS, TAKEN_DOCUMENTS = 4, 1024
 
 
 def words(text: str | None) -> Iterator[bytes]:
@@ -70,8 +72,8 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, list, list, list] = ([], [], [], [])
         total = 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+        for part in (batch.slice(at, TAKEN_DOCUMENTS) for batch in batches for at in range(0, batch.num_rows, TAKEN_DOCUMENTS)):
+            for row in zip(*(column.to_pylist() for column in part.columns)):
                 found = list(words(row[2]))
                 for column, value in zip(held, (row[0], row[1], len(found), found)):
                     column.append(value)
@@ -84,7 +86,7 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     return stored(rows.mapInArrow(releasing(index), (
         f"doc_ids array<{kind.simpleString()}>, text_hashes array<bigint>, n_words array<bigint>, "
-        "terms array<binary>, counts array<bigint>, steps array<int>")), "positional-index")
+        "terms array<binary>, counts array<bigint>, steps array<int>")), "positional-index", GROUP_SEGMENTS)
 
 
 class Passages:

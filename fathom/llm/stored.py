@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fathom.session import scratch_path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then start from shared files: nothing upstream runs again, a
     lost executor takes no data with it, and only the columns in use are read.
+    Tasks hold a row group in memory, of at least 100 rows by default; where rows
+    are megabytes long, ``group_rows`` keeps groups smaller.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

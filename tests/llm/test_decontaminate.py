@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.parquet as pq
 from corpus import documents, odd_rows, random_text
 from pyspark.sql import functions as F
 
@@ -85,3 +86,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(documents(spark, []), none).collect() == []
     assert [r.n_hit for r in contamination(documents(spark, odd_rows()), none).collect()] == [0] * len(odd_rows())
+
+
+def test_tasks_hold_few_segments_of_the_index_at_once(spark):
+    segments = 2 * decontaminate.GROUP_SEGMENTS + 1
+    docs = spark.range(0, segments, 1, 1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), decontaminate.SEGMENT_WORDS).alias("text"))
+    index = decontaminate.positional_index(docs)
+    groups = [file.metadata.row_group(at).num_rows for path in index.inputFiles()
+              for file in [pq.ParquetFile(path.removeprefix("file://"))] for at in range(file.num_row_groups)]
+    assert sum(groups) == index.count() == segments and max(groups) <= decontaminate.GROUP_SEGMENTS

@@ -24,6 +24,8 @@ RECOMMENDED = 5
 PAIRED_COURSES = 64
 #: Courses whose likeness to each other tasks hold as a matrix (32 MiB).
 MATRIX_COURSES = 2048
+#: Of a larger catalogue, courses started that a task takes up, and scores it adds up in one go.
+TILE_ROWS, SCORES_AT_ONCE = 1 << 22, 1 << 20
 #: Days after which completion is forecast, and the last digit of held-out learners.
 EARLY_DAYS, HELD_OUT_DIGIT = 7, 3
 
@@ -60,13 +62,13 @@ def course_recommendations(views: DataFrame, chapters: DataFrame, matrix_courses
     likeness to the courses they started; equal scores by ``course_id``.
 
     Up to ``matrix_courses`` courses, tasks hold all likenesses as a matrix and
-    add up rows for each learner; a larger catalogue is joined instead.
+    add up rows for each learner; a larger catalogue is cut into such matrices.
     """
     started = materialize(courses_started(views, chapters))
     likeness = materialize(course_likeness(started))
     ids = [r.course_id for r in started.select("course_id").distinct().orderBy("course_id").limit(matrix_courses + 1).collect()]
     if len(ids) > matrix_courses:
-        return joined_recommendations(started, likeness)
+        return tiled_recommendations(started, likeness, started.select("course_id").distinct().count(), matrix_courses)
     table, order = likeness.toArrow(), np.array(ids, np.int64)
     matrix = np.zeros((len(ids), len(ids)))
     matrix[np.searchsorted(order, table["course_id"].to_numpy()), np.searchsorted(order, table["other_id"].to_numpy())] = \
@@ -92,14 +94,61 @@ def course_recommendations(views: DataFrame, chapters: DataFrame, matrix_courses
         recommend, "user_id bigint, position int, course_id bigint, score double")
 
 
-def joined_recommendations(started: DataFrame, likeness: DataFrame) -> DataFrame:
-    """:func:`course_recommendations` for any number of courses."""
-    scores = started.join(likeness, "course_id").groupBy("user_id", "other_id").agg(
-        F.round(F.sum("likeness"), 6).alias("score")).where("score > 0")
-    new = scores.join(started.withColumnRenamed("course_id", "other_id"), ["user_id", "other_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "other_id")
-    return new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= RECOMMENDED).select(
-        "user_id", "position", F.col("other_id").alias("course_id"), "score")
+def tiled_recommendations(started: DataFrame, likeness: DataFrame, courses: int, width: int) -> DataFrame:
+    """:func:`course_recommendations` for any number of courses.
+
+    Likenesses are cut into blocks of about ``width`` recommended courses, and
+    learners into portions.  A task scores one portion against one block; the best
+    of every block are then compared.
+    """
+    blocks = -(-courses // width)
+    portions = max(-(-2 * started.sparkSession.sparkContext.defaultParallelism // blocks), -(-started.count() // TILE_ROWS))
+    tile = ["portion", "block"]
+    rows = started.select(F.expr(f"pmod(xxhash64(user_id), {portions}L)").alias("portion"),
+                          F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"), "user_id", "course_id")
+    columns = likeness.select(F.explode(F.expr(f"sequence(0L, {portions - 1}L)")).alias("portion"),
+                              F.expr(f"pmod(xxhash64(other_id), {blocks}L)").alias("block"), "course_id", "other_id", "likeness")
+    # A given number of partitions, since few bytes in can mean many scores.
+    rows, columns = (x.repartition(portions * blocks, *tile).groupBy(*tile) for x in (rows, columns))
+    best = rows.cogroup(columns).applyInArrow(best_of_tile, "user_id bigint, course_id bigint, score double")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "course_id")
+    return best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= RECOMMENDED).select(
+        "user_id", "position", "course_id", "score")
+
+
+def best_of_tile(started: pa.Table, likeness: pa.Table) -> pa.Table:
+    """Each learner's best new courses among those of one block of likenesses."""
+    user, own = started["user_id"].to_numpy(), started["course_id"].to_numpy()
+    order = np.lexsort((own, user))
+    users, user = np.unique(user[order], return_inverse=True)
+    own, order = own[order], np.argsort(likeness["course_id"].to_numpy(), kind="stable")
+    others, other = np.unique(likeness["other_id"].to_numpy()[order], return_inverse=True)
+    course, alike = likeness["course_id"].to_numpy()[order], likeness["likeness"].to_numpy()[order]
+    first = np.searchsorted(course, own)
+    counts = np.searchsorted(course, own, side="right") - first
+    ends, found = np.cumsum(counts), [(users[:0], others[:0], alike[:0])]
+    step = max(SCORES_AT_ONCE // max(len(others), 1), 1)
+    for low in range(0, len(users) if len(others) else 0, step):
+        begin, end = np.searchsorted(user, [low, low + step])
+        size = min(step, len(users) - low)
+        score = np.zeros(size * len(others))
+        while begin < end:  # as many started courses as have a bounded number of likenesses
+            stop = min(max(np.searchsorted(ends, ends[begin] - counts[begin] + SCORES_AT_ONCE, side="right"), begin + 1), end)
+            n = counts[begin:stop]
+            at = np.arange(n.sum()) + np.repeat(first[begin:stop] - np.cumsum(n) + n, n)
+            score += np.bincount(np.repeat(user[begin:stop] - low, n) * len(others) + other[at], alike[at], len(score))
+            begin = stop
+        score = (np.floor(score * 1e6 + 0.5) / 1e6).reshape(size, len(others))
+        mine = slice(*np.searchsorted(user, [low, low + step]))
+        column = np.minimum(np.searchsorted(others, own[mine]), len(others) - 1)
+        known = others[column] == own[mine]
+        score[user[mine][known] - low, column[known]] = 0
+        for _ in range(RECOMMENDED):
+            best = score.argmax(axis=1)
+            value = score[np.arange(size), best]
+            found.append((users[low:low + size][value > 0], others[best[value > 0]], value[value > 0]))
+            score[np.arange(size), best] = 0
+    return pa.table([np.concatenate(x) for x in zip(*found)], names=["user_id", "course_id", "score"])
 
 
 def early_progress(views: DataFrame, chapters: DataFrame) -> DataFrame:

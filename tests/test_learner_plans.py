@@ -8,6 +8,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,20 @@ def test_a_condition_its_opposite_and_the_unknown_make_the_input(spark, conditio
     union = parts[0].union(parts[1]).union(parts[2])
     assert Counter(map(tuple, union.collect())) == Counter(map(tuple, table.select(*union.columns).collect()))
     assert parts[0].columns == ["student_id", "subject", "year", "score"]
+
+
+def test_scores_of_a_tile_are_added_up_in_parts(monkeypatch):
+    rng = random.Random(24)
+    own = sorted({(rng.randrange(30), rng.randrange(12)) for _ in range(90)})
+    alike = {(a, b): rng.randrange(1, 9) / 8 for a in range(12) for b in range(0, 12, 2) if a != b}
+    tables = [pa.table([list(x) for x in zip(*rows)], names=names) for rows, names in (
+        (own, ["user_id", "course_id"]), ([(*k, v) for k, v in alike.items()], ["course_id", "other_id", "likeness"]))]
+    want = set()
+    for user in {u for u, _ in own}:
+        mine = {c for u, c in own if u == user}
+        scores = {b: sum(alike.get((a, b), 0) for a in mine) for b in range(0, 12, 2) if b not in mine}
+        want |= {(user, c, scores[c]) for c in sorted((c for c in scores if scores[c]), key=lambda c: (-scores[c], c))[:5]}
+    for at_once in (1, 20, 1 << 20):
+        monkeypatch.setattr(recommendations, "SCORES_AT_ONCE", at_once)
+        got = recommendations.best_of_tile(*tables).to_pydict()
+        assert sorted(zip(got["user_id"], got["course_id"], got["score"])) == sorted(want)

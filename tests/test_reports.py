@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -43,6 +44,12 @@ def test_related_news_among_many_equal_titles(spark):
     assert not {"a", "b", "c", "d", "e"} & set(found)
 
 
+def test_word_sets_dealt_to_portions_are_not_broadcast(spark):
+    items = related.word_sets(news_of(spark, [(str(i), f"common word{i % 7} other{i % 5}", 0) for i in range(40)]))
+    plan = related.alike_sets(items, 0.3)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[word#\d+, portion#\d+L\]", plan)
+
+
 def test_related_news_without_weight_or_rows(spark):
     assert related.related_news(news_of(spark, [("a", "same", 0), ("b", "same", 0)])).count() == 0
     assert related.related_news(news_of(spark, [])).count() == 0

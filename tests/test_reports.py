@@ -47,7 +47,7 @@ def test_related_news_among_many_equal_titles(spark):
 def test_word_sets_dealt_to_portions_are_not_broadcast(spark):
     items = related.word_sets(news_of(spark, [(str(i), f"common word{i % 7} other{i % 5}", 0) for i in range(40)]))
     plan = related.alike_sets(items, 0.3)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"SortMergeJoin \[word#\d+, portion#\d+L\]", plan)
+    assert re.search(r"SortMergeJoin \[number#\d+L, portion#\d+L\]", plan)
 
 
 def test_related_news_without_weight_or_rows(spark):

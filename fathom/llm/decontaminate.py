@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,23 @@ def words(text: str | None) -> Iterator[bytes]:
         begin = end
 
 
+def segment(doc_ids: list, hashes: list, sizes: list, found: list) -> pa.RecordBatch:
+    """A row of the index: the postings of some documents, from the words ``found`` in each."""
+    # Counting by the dictionary's own length would make it refer to itself, and
+    # such a cycle stays in memory, with all its words, long after its segment.
+    numbers = defaultdict(count().__next__)
+    terms = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int32, sum(sizes))
+    places = np.arange(len(terms), dtype=np.int64) + np.repeat(np.arange(len(sizes)) * GAP, sizes)
+    order = np.argsort(terms, kind="stable")
+    steps = np.diff(places[order], prepend=0).astype(np.int32)
+    return pa.record_batch(
+        [pa.array([x]) for x in (doc_ids, hashes, sizes)]
+        + [pa.array([list(numbers)], pa.list_(pa.binary())),
+           pa.array([np.bincount(terms, minlength=len(numbers))], pa.list_(pa.int64())),
+           pa.array([steps], pa.list_(pa.int32()))],
+        names=["doc_ids", "text_hashes", "n_words", "terms", "counts", "steps"])
+
+
 def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Store the postings of every word of every document.
 
@@ -55,20 +72,6 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType
 
-    def segment(doc_ids: list, hashes: list, sizes: list, found: list) -> pa.RecordBatch:
-        numbers = defaultdict()
-        numbers.default_factory = numbers.__len__
-        terms = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int32, sum(sizes))
-        places = np.arange(len(terms), dtype=np.int64) + np.repeat(np.arange(len(sizes)) * GAP, sizes)
-        order = np.argsort(terms, kind="stable")
-        steps = np.diff(places[order], prepend=0).astype(np.int32)
-        return pa.record_batch(
-            [pa.array([x]) for x in (doc_ids, hashes, sizes)]
-            + [pa.array([list(numbers)], pa.list_(pa.binary())),
-               pa.array([np.bincount(terms, minlength=len(numbers))], pa.list_(pa.int64())),
-               pa.array([steps], pa.list_(pa.int32()))],
-            names=["doc_ids", "text_hashes", "n_words", "terms", "counts", "steps"])
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, list, list, list] = ([], [], [], [])
         total = 0

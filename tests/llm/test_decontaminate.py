@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gc
 import random
 import re
 
@@ -96,3 +97,15 @@ def test_tasks_hold_few_segments_of_the_index_at_once(spark):
     groups = [file.metadata.row_group(at).num_rows for path in index.inputFiles()
               for file in [pq.ParquetFile(path.removeprefix("file://"))] for at in range(file.num_row_groups)]
     assert sum(groups) == index.count() == segments and max(groups) <= decontaminate.GROUP_SEGMENTS
+
+
+def test_a_written_segment_leaves_nothing_in_memory():
+    found = [[b"one", b"two", b"one"], [b"two"]]
+    gc.collect()
+    gc.disable()
+    try:
+        row = decontaminate.segment([1, 2], [3, 4], [3, 1], found)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    assert row["terms"].to_pylist() == [[b"one", b"two"]] and row["counts"].to_pylist() == [[2, 2]]

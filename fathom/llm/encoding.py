@@ -109,7 +109,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def token_counter(tokenizer_json: str) -> PieceEncoder:
-    """Numbers of tokens; kept for the life of a Python worker."""
+    """Numbers of tokens; kept by a Python worker until it does other work."""
     return PieceEncoder(tokenizer_json, len, sum)
 
 
@@ -119,6 +119,14 @@ def token_writer(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json, np.ndarray.tobytes, b"".join)
 
 
+def forget_encoders() -> bool:
+    """Drop the encoders of this process with all pieces they remember; whether there were any."""
+    kept = [x for x in (token_counter, token_writer) if x.cache_info().currsize]
+    for x in kept:
+        x.cache_clear()
+    return bool(kept)
+
+
 def read_tokenizer(path: str) -> str:
     """The text of a vocabulary file, which tasks receive with their code."""
     with open(path, encoding="utf-8") as file:

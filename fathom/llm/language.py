@@ -28,6 +28,8 @@ WORD = re.compile(r"[^\W\d_]+")
 ORDER = 4
 #: Files of a model that a Python worker keeps open.
 OPEN_FILES = 1024
+#: Texts that a task works on at a time.
+TEXTS = 500
 #: Distinct words whose scores a task remembers.
 KNOWN_WORDS = 500_000
 #: Standard deviations above a language's usual cross-entropy that are rejected.
@@ -52,8 +54,9 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         grams: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             found: dict[str, Counter] = defaultdict(Counter)
-            for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
-                found[lang].update(words(text))
+            for begin in range(0, batch.num_rows, TEXTS):
+                for lang, text in zip(*(column.to_pylist() for column in batch.slice(begin, TEXTS).columns)):
+                    found[lang].update(words(text))
             for lang, counts in found.items():
                 own = grams[lang]
                 for word, n in counts.items():
@@ -230,33 +233,35 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     score 0 and a NULL entropy.  Whole texts count; nothing but the text does.
     """
     columns = [c for c in docs.columns if c not in ("lang_pred", "score", "entropy", "n_letters")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in columns], F.col(f"`{text}`").alias("text_to_identify"))
+    # Texts are most of a row's size, so one that stays among the columns is not sent to Python twice.
+    sent = columns if text in columns else [*columns, text]
+    place = sent.index(text)
+    rows = docs.select(*[F.col(f"`{c}`") for c in sent])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         scores = np.empty((0, len(model.languages) + 1)) if model else None
-        for batch in batches:
+        for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
             names, values, entropies, letters = [], [], [], []
-            for begin in range(0, batch.num_rows, 500):
-                found = [list(words(x)) if model else [] for x in batch.columns[-1][begin:begin + 500].to_pylist()]
-                if len(known) > KNOWN_WORDS:
-                    known, scores = {}, scores[:0]
-                if new := list(set(chain.from_iterable(found)) - known.keys()):
-                    known.update(zip(new, range(len(known), len(known) + len(new))))
-                    scores = np.concatenate([scores, model.score(new)])
-                for own in found:
-                    if not own:
-                        names, values = names + ["und"], values + [0.0]
-                        entropies, letters = entropies + [None], letters + [0]
-                        continue
-                    total = scores[np.fromiter(map(known.__getitem__, own), np.int64, len(own))].sum(axis=0)
-                    entropy = -total[:-1] / total[-1]
-                    best = int(entropy.argmin())
-                    names.append(model.languages[best])
-                    values.append(float(1 / np.exp(entropy[best] - entropy).sum()))
-                    entropies.append(float(entropy[best]))
-                    letters.append(int(total[-1]) - len(own))
-            yield pa.record_batch([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(values, pa.float64()),
+            found = [list(words(x)) if model else [] for x in part.column(place).to_pylist()]
+            if len(known) > KNOWN_WORDS:
+                known, scores = {}, scores[:0]
+            if new := list(set(chain.from_iterable(found)) - known.keys()):
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                scores = np.concatenate([scores, model.score(new)])
+            for own in found:
+                if not own:
+                    names, values = names + ["und"], values + [0.0]
+                    entropies, letters = entropies + [None], letters + [0]
+                    continue
+                total = scores[np.fromiter(map(known.__getitem__, own), np.int64, len(own))].sum(axis=0)
+                entropy = -total[:-1] / total[-1]
+                best = int(entropy.argmin())
+                names.append(model.languages[best])
+                values.append(float(1 / np.exp(entropy[best] - entropy).sum()))
+                entropies.append(float(entropy[best]))
+                letters.append(int(total[-1]) - len(own))
+            yield pa.record_batch([*part.columns[:len(columns)], pa.array(names, pa.string()), pa.array(values, pa.float64()),
                                    pa.array(entropies, pa.float64()), pa.array(letters, pa.int64())],
                                   names=[*columns, "lang_pred", "score", "entropy", "n_letters"])
 
@@ -297,11 +302,12 @@ def known_languages(docs: DataFrame) -> DataFrame:
     out.  Rejected documents go; all columns stay.  If nothing is labelled, no
     language is known and nothing is kept.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    found = identify(rows, train(docs.where(~held_out())))
-    usual = stored(calibrated(found.select("lang", "lang_pred", "entropy", "n_letters")), "usual-entropy")
-    return (found.join(F.broadcast(usual), F.col("lang_pred") == F.col("usual_lang"), "left")
-            .where(~is_rejected()).select("row.*"))
+    model = train(docs.where(~held_out()))
+    usual = stored(calibrated(identify(docs.select("text", "lang"), model)), "usual-entropy")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = identify(docs.select(others.alias("row"), "text"), model)
+    return (found.join(F.broadcast(usual), F.col("lang_pred") == F.col("usual_lang"), "left").where(~is_rejected())
+            .select(*["text" if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]))
 
 
 def document_languages_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,14 @@ def test_rejection_keeps_clean_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, *_ in rows}
 
 
+def test_each_text_goes_to_python_once(spark, monkeypatch):
+    docs, sent = documents(spark, corpus(random.Random(25), 100)), []
+    send = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *rest: sent.append(rows.schema.simpleString()) or send(rows, *rest))
+    assert known_languages(docs).count() == 100
+    assert max(schema.count("text") for schema in sent) == 1
+
+
 def test_small_language_beside_a_million_ngrams(spark):
     rng = random.Random(24)
     # Made-up text: random ideographs, of which nearly all n-grams differ.  Each

@@ -10,12 +10,14 @@ group need no comparison, and all other pairs are compared.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
@@ -93,26 +95,27 @@ def binary(values: list[np.ndarray]) -> pa.Array:
 def shingle_counts(docs: DataFrame) -> tuple[DataFrame, int]:
     """How many shingles of each document stand in others too, and how often.
 
-    Rows with ``node`` are documents: ``doc_id``, ``row_key``, set size ``n`` and
-    ``node``, a hash of the set.  ``shared`` sums up, over all rows with a
-    ``row_key``, to the number of its shingles that other documents have (more if
-    rows repeat).  Rows with ``gram`` give the ``count`` of a shingle of many
-    documents, see :func:`code_parts`.  Also returns the number of ranges.
+    Rows with ``n`` are documents, one each: ``doc_id``, ``row_key``,
+    set size ``n``, ``node``, a hash of the set, and ``shared``, the number of its
+    shingles that other documents have.  Rows with ``gram`` give the ``count`` of a
+    shingle of many documents, see :func:`code_parts`.  Also returns the number of
+    ranges.
 
     Each task counts within a segment of documents first.  A shingle that many
-    documents share then crosses the network once per segment.
+    documents share then crosses the network once per segment.  What a range of
+    shingles finds for the documents of a segment goes back to it in one row.
     """
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
     kind = docs.schema["doc_id"].dataType
     fields = {"doc_id": to_arrow_type(kind), "row_key": pa.int64(), "n": pa.int64(), "node": pa.int64(), "shared": pa.int64(),
-              "gram": pa.int64(), "count": pa.int64(), "range": pa.int64(), "keys": pa.binary(), "sizes": pa.binary(),
-              "codes": pa.binary(), "common": pa.binary(), "weights": pa.binary()}
-    result = list(fields)[:7]
+              "gram": pa.int64(), "count": pa.int64(), "segment": pa.int64(), "place": pa.int64(), "places": pa.binary(),
+              "sizes": pa.binary(), "range": pa.int64(), "codes": pa.binary(), "common": pa.binary(), "weights": pa.binary()}
+    result, counted = list(fields)[:7], list(fields)[:11]
 
     def batch_of(names: list[str], size: int, **columns: pa.Array) -> pa.RecordBatch:
         return pa.record_batch([columns.get(c, pa.nulls(size, fields[c])) for c in names], names=names)
 
-    def segment(ids: list, keys: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def segment(number: int, ids: list, keys: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         sizes, keys = np.array(list(map(len, found))), np.array(keys, np.int64)
         codes = code_parts(np.concatenate(found), ranges)
         order = np.argsort(codes, kind="stable")
@@ -122,23 +125,25 @@ def shingle_counts(docs: DataFrame) -> tuple[DataFrame, int]:
         alone = np.repeat(repeats == 1, repeats)
         nodes = pa.array([xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None for own in found], pa.int64())
         yield batch_of(list(fields), len(found), doc_id=pa.array(ids, fields["doc_id"]), row_key=pa.array(keys), n=pa.array(sizes),
-                       node=nodes, shared=pa.array(np.bincount(doc[~alone], minlength=len(found))), range=pa.array(keys % ranges))
+                       node=nodes, shared=pa.array(np.bincount(doc[~alone], minlength=len(found))), range=pa.array(keys % ranges),
+                       segment=pa.array([number] * len(found), pa.int64()), place=pa.array(np.arange(len(found))))
         common, weights = codes[first[repeats > 1]], repeats[repeats > 1].astype("<i4")
         codes, doc = codes[alone], doc[alone]
         cuts, common_cuts = (np.searchsorted(x, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) for x in (codes, common))
-        columns: dict[str, list[np.ndarray]] = {c: [] for c in ("keys", "sizes", "codes", "common", "weights")}
+        columns: dict[str, list[np.ndarray]] = {c: [] for c in ("places", "sizes", "codes", "common", "weights")}
         for begin, end, other, last in zip(cuts, cuts[1:], common_cuts, common_cuts[1:]):
             by_doc = np.argsort(doc[begin:end], kind="stable")
             own = doc[begin:end][by_doc]
             starts = np.flatnonzero(np.diff(own, prepend=-1))
-            for name, values in zip(columns, (keys[own[starts]], np.diff(starts, append=len(own)).astype("<i4"),
+            for name, values in zip(columns, (own[starts].astype("<i4"), np.diff(starts, append=len(own)).astype("<i4"),
                                               codes[begin:end][by_doc].astype("<u4"), common[other:last].astype("<u4"), weights[other:last])):
                 columns[name].append(values)
-        yield batch_of(list(fields), ranges, range=pa.array(np.arange(ranges)), **{c: binary(x) for c, x in columns.items()})
+        yield batch_of(list(fields), ranges, range=pa.array(np.arange(ranges)), segment=pa.array([number] * ranges, pa.int64()),
+                       **{c: binary(x) for c, x in columns.items()})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, list, list] = ([], [], [])
-        total = 0
+        total, number = 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for row in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
                 own = shingles(row[2].as_py())
@@ -146,36 +151,59 @@ def shingle_counts(docs: DataFrame) -> tuple[DataFrame, int]:
                     column.append(value)
                 total += len(own) + 1
                 if total >= SEGMENT_SHINGLES:
-                    yield from segment(*held)
-                    held, total = ([], [], []), 0
+                    yield from segment(number, *held)
+                    held, total, number = ([], [], []), 0, number + 1
         if held[0]:
-            yield from segment(*held)
+            yield from segment(number, *held)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[bytes, ...]]] = {}
+        waiting: dict[int, list[tuple]] = {}
         for batch in batches:
-            is_document = batch["keys"].is_null()
-            yield batch.filter(is_document).select(result)
-            for number, *parts in zip(*(x.to_pylist() for x in batch.filter(pc.invert(is_document)).select(list(fields)[7:]).columns)):
-                waiting.setdefault(number, []).append(tuple(parts))
+            is_document = batch["codes"].is_null()
+            yield batch.filter(is_document).select(counted)
+            parts = batch.filter(pc.invert(is_document)).select(["range", "segment", "places", "sizes", "codes", "common", "weights"])
+            for number, *part in zip(*(x.to_pylist() for x in parts.columns)):
+                waiting.setdefault(number, []).append(tuple(part))
         while waiting:
             number, parts = waiting.popitem()
-            keys, sizes, codes, common, weights = (
-                np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*parts), ("<i8", "<i4", "<u4", "<u4", "<i4")))
+            segments, *packed = zip(*parts)
+            places, sizes, codes, common, weights = (
+                np.frombuffer(b"".join(x), kind) for x, kind in zip(packed, ("<i4", "<i4", "<u4", "<u4", "<i4")))
             different, which = np.unique(np.concatenate([codes, common]), return_inverse=True)
             counts = np.bincount(which, np.concatenate([np.ones(len(codes)), weights]), len(different)).astype(np.int64)
             if len(codes):
-                shared = np.add.reduceat((counts[which[:len(codes)]] > 1).astype(np.int64), np.cumsum(sizes) - sizes)
-                some = shared > 0
-                yield batch_of(result, int(some.sum()), row_key=pa.array(keys[some]), shared=pa.array(shared[some]))
+                shared = np.add.reduceat(counts[which[:len(codes)]] > 1, np.cumsum(sizes) - sizes, dtype="<i4")
+                cuts = np.cumsum([len(x) // 4 for x in packed[0]])[:-1]
+                found = [(s, p[n > 0], n[n > 0]) for s, p, n in zip(segments, np.split(places, cuts), np.split(shared, cuts)) if n.any()]
+                yield batch_of(counted, len(found), segment=pa.array([s for s, *_ in found], pa.int64()),
+                               places=binary([p for _, p, _ in found]), sizes=binary([n for *_, n in found]))
             many = counts >= FREQUENT
-            yield batch_of(result, int(many.sum()), count=pa.array(counts[many]),
+            yield batch_of(counted, int(many.sum()), count=pa.array(counts[many]), segment=pa.array([number] * int(many.sum()), pa.int64()),
                            gram=pa.array((number << 32) + different[many].astype(np.int64)))
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        # A document takes at least one of the shingles that a segment may have.
+        totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(SEGMENT_SHINGLES, np.int64))
+        for batch in batches:
+            yield batch.filter(batch["gram"].is_valid()).select(result)
+            held.append(batch.filter(batch["place"].is_valid()).select(counted[:9]))
+            parts = batch.filter(batch["places"].is_valid()).select(["segment", "places", "sizes"])
+            for number, places, sizes in zip(*(x.to_pylist() for x in parts.columns)):
+                totals[number][np.frombuffer(places, "<i4")] += np.frombuffer(sizes, "<i4")
+        for batch in held:
+            segments, places, shared = (batch[c].to_numpy() for c in ("segment", "place", "shared"))
+            shared = shared.copy()
+            for number in np.unique(segments):
+                own = segments == number
+                shared[own] += totals[number][places[own]]
+            yield pa.record_batch([pa.array(shared) if c == "shared" else batch[c] for c in result], names=result)
+
     types = {c: from_arrow_type(x).simpleString() for c, x in fields.items()} | {"doc_id": kind.simpleString()}
-    found = docs.select("doc_id", "row_key", "text").mapInArrow(releasing(split), ", ".join(f"`{c}` {x}" for c, x in types.items()))
-    return stored(found.repartition(ranges, "range").mapInArrow(
-        releasing(count), ", ".join(f"`{c}` {types[c]}" for c in result)), "shingle-counts"), ranges
+    schema = {len(names): ", ".join(f"`{c}` {types[c]}" for c in names) for names in (list(fields), counted, result)}
+    found = docs.select("doc_id", "row_key", "text").mapInArrow(releasing(split), schema[len(fields)])
+    found = found.repartition(ranges, "range").mapInArrow(releasing(count), schema[len(counted)])
+    return stored(found.repartition(ranges, "segment").mapInArrow(releasing(add_up), schema[len(result)]), "shingle-counts"), ranges
 
 
 def frequent_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -221,9 +249,7 @@ def candidates(counts: DataFrame, percent: int) -> DataFrame:
     Linked sets share ``percent`` per cent of each other's shingles, so a document
     with fewer shared shingles has no link.
     """
-    shared = counts.where("row_key IS NOT NULL").groupBy("row_key").agg(F.sum("shared").alias("all_shared"))
-    return stored(counts.where("node IS NOT NULL").join(shared, "row_key")
-                  .where(F.col("all_shared") * 100 >= F.col("n") * percent)
+    return stored(counts.where("node IS NOT NULL").where(F.col("shared") * 100 >= F.col("n") * percent)
                   .groupBy("node").agg(F.min("row_key").alias("row_key")), "candidates")
 
 

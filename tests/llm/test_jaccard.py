@@ -112,6 +112,17 @@ def test_shingle_counts_cover_every_document(spark, monkeypatch):
     assert counts.where("n IS NOT NULL").count() == len(texts)
 
 
+def test_shared_shingles_come_in_one_row_per_document(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "RANGE_BYTES", 500)
+    rng = random.Random(17)
+    texts = [random_text(rng, 60, 5000) for _ in range(40)] * 2
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").withColumn("row_key", F.col("doc_id"))
+    counts, ranges = jaccard.shingle_counts(docs)
+    found = counts.where("row_key IS NOT NULL").collect()
+    assert ranges > 20 and sorted(r.row_key for r in found) == list(range(80))
+    assert all(r.shared == r.n == len(shingle_set(texts[r.doc_id])) for r in found)
+
+
 def test_frequent_shingles_are_bounded(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "MOST_FREQUENT", 3)
     rows = [(None, i, 2 ** (i % 6 + 2)) for i in range(12)]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from fathom.llm.memory import releasing
-from fathom.llm.stored import documents_in, stored
+from fathom.llm.stored import documents_in, no_rows, stored
+from fathom.session import limit_batches
 
 #: A word: ASCII letters and digits and all characters beyond ASCII, as UTF-8.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -69,6 +70,7 @@ def positional_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     documents, ``terms`` with their ``counts``, and ``steps``: all positions,
     term by term in order, as differences.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType
 
@@ -173,9 +175,9 @@ def passage_matches(index: DataFrame, benchmark: DataFrame, item_id: str = "item
     id_kind = index.schema["doc_ids"].dataType.elementType.simpleString()
     item_kind = benchmark.schema[item_id].dataType
     schema = (f"doc_id {id_kind}, text_hash bigint, item_id {item_kind.simpleString()}, exact boolean, begin bigint, end bigint")
-    found = spark.createDataFrame([], schema)
+    found = no_rows(spark, schema)
     for items, windows in passage_blocks(benchmark, item_id, text):
-        terms = spark.createDataFrame([(bytearray(t),) for t in {w for _, x in windows for w in x}], "term binary")
+        terms = spark.createDataFrame(pa.table({"term": pa.array({w for _, x in windows for w in x}, pa.binary())}))
         totals = (index.select(F.explode(F.arrays_zip("terms", "counts")).alias("x"))
                   .select(F.col("x.terms").alias("term"), F.col("x.counts").alias("n"))
                   .join(F.broadcast(terms), "term").groupBy("term").agg(F.sum("n").alias("n")))

@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from fathom.llm.components import connected
 from fathom.llm.memory import releasing
-from fathom.llm.stored import documents_in, stored
+from fathom.llm.stored import documents_in, no_rows, stored
 from fathom.llm.words import word_hashes
 from fathom.operators.joins import broadcast_if_small
+from fathom.session import limit_batches
 
 #: Words in a shingle, and the least similarity of linked documents in percent.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -302,7 +303,7 @@ class Comparison:
         nodes = shared.select("node").distinct()
         self.nodes = stored(sets.join(nodes, "node").groupBy("node").agg(
             F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "nodes")
-        self.done = self.links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+        self.done = self.links = no_rows(docs.sparkSession, "a bigint, b bigint")
 
     def compare(self, pairs: DataFrame) -> int:
         """Add the links among ``pairs`` (``a`` below ``b``); how many there are.
@@ -336,6 +337,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     at least ``percent`` per cent of their union.  A NULL or wordless text has
     an empty set, no links and a NULL ``root``.  Rows may repeat.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.xxhash64(F.col(doc_id), F.col(text)).alias("row_key"))
     counts, ranges = shingle_counts(rows)

@@ -20,7 +20,7 @@ from fathom.llm.encoding import blocks
 from fathom.llm.memory import releasing
 from fathom.llm.stored import documents_in, stored
 from fathom.llm.words import mixed
-from fathom.session import scratch_path
+from fathom.session import limit_batches, scratch_path
 
 #: A word: a run of letters of any script.
 WORD = re.compile(r"[^\W\d_]+")
@@ -67,6 +67,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.string()),
                                    pa.array(list(counts.values()), pa.int64())], names=["lang", "gram", "n"])
 
+    limit_batches(labelled.sparkSession)
     return labelled.select("lang", "text").mapInArrow(releasing(count), "lang string, gram string, n bigint") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
@@ -265,6 +266,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                                    pa.array(entropies, pa.float64()), pa.array(letters, pa.int64())],
                                   names=[*columns, "lang_pred", "score", "entropy", "n_letters"])
 
+    limit_batches(docs.sparkSession)
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
     return rows.mapInArrow(releasing(predict), f"{schema}, lang_pred string, score double, entropy double, n_letters bigint")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fathom.session import scratch_path
 
@@ -21,6 +23,11 @@ def stored(df: DataFrame, purpose: str, group_rows: int | None = None) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which needs no Python worker as one made from a list does."""
+    return spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
+
+
 def documents_in(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of tables."""
     return spark.read.parquet(f"{folder}/documents.parquet")

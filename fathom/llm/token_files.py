@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fathom.llm.encoding import read_tokenizer, token_writer
 from fathom.llm.frames import FrameReader, FrameWriter
 from fathom.llm.stored import documents_in
-from fathom.session import scratch_path
+from fathom.session import limit_batches, scratch_path
 
 #: Id written after each document.
 END_ID = 2
@@ -54,6 +54,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
                 first = int(ends[-1]) if sizes else first
             frames.finish()
 
+    limit_batches(docs.sparkSession)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

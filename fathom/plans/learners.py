learner_sessions: views are shuffled once, and only days near midnight again

Symptom: The query shuffled the whole view log three times, 208 MB for a 70 MB table.
Evidence: One shuffle removed repeated views, a second split the days and a third moved every part by learner, though few sessions pass midnight.
Fix: Repeated views are found in the sorted day, and only days with views within the gap of midnight are put together by learner; all others are complete after the first shuffle.
Effect: at 1 GB of input CPU 700 -> 521 s, shuffle 1.79 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3247 -> 2269 s, shuffle 13.10 -> 4.39 GB, spill 0.00 -> 0.02 GB, read 2.57 -> 2.57 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 655 -> 517 s, shuffle 1.65 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,26 +15,35 @@ def learner_sessions(views: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     """Sessions per learner, split where more than the gap passes without a view.
 
     Days are split on their own first, so that a learner with very many views is
-    spread over tasks; then the parts, a bounded number for each day, are put
-    together across midnight.  Repeated views count once; views without a time
-    are left out.
+    spread over tasks.  Most sessions are complete then.  Only a learner's days with
+    views so close to midnight that another day may go on with them move again: their
+    parts, a bounded number for each day, are put together across midnight.
+    Repeated views count once; views without a time are left out.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTE")
-    day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
-    seen = (views.where("viewed_at IS NOT NULL").select("user_id", "chapter_id", "viewed_at").distinct()
-            .withColumn("day", F.to_date("viewed_at")))
-    starts = F.coalesce(F.col("viewed_at") > F.lag("viewed_at").over(day) + gap, F.lit(True)).cast("int")
-    parts = (seen.withColumn("starts", starts).withColumn("part", F.sum("starts").over(day))
-             .groupBy("user_id", "day", "part").agg(
-                 F.min("viewed_at").alias("begin"), F.max("viewed_at").alias("end"), F.count(F.lit(1)).alias("views"),
-                 F.collect_set("chapter_id").alias("chapters")))
-    learner = Window.partitionBy("user_id").orderBy("begin")
-    starts = F.coalesce(F.col("begin") > F.lag("end").over(learner) + gap, F.lit(True)).cast("int")
-    return (parts.withColumn("starts", starts).withColumn("session", F.sum("starts").over(learner))
-            .groupBy("user_id", "session").agg(
-                F.min("begin").alias("started_at"), F.max("end").alias("ended_at"), F.sum("views").alias("views"),
-                F.size(F.array_distinct(F.flatten(F.collect_list("chapters")))).cast("long").alias("chapters"))
-            .drop("session"))
+    day = Window.partitionBy("user_id", "day").orderBy("viewed_at", "chapter_id")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = views.select("user_id", "chapter_id", "viewed_at", F.to_date("viewed_at").alias("day")).where("viewed_at IS NOT NULL AND day IS NOT NULL")
+    marked = seen.select(
+        "*", F.coalesce(F.col("viewed_at") > F.lag("viewed_at").over(day) + gap, F.lit(True)).cast("int").alias("starts"),
+        (F.lag("viewed_at").over(day).eqNullSafe(F.col("viewed_at"))
+         & F.lag("chapter_id").over(day).eqNullSafe(F.col("chapter_id"))).alias("repeated"),
+        ((F.to_date(F.min("viewed_at").over(whole_day) - gap) < F.col("day"))
+         | (F.to_date(F.max("viewed_at").over(whole_day) + gap) > F.col("day"))).alias("near_midnight"))
+
+    def parts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.sum("starts").over(day)).groupBy("user_id", "day", "part").agg(
+            F.min("viewed_at").alias("started_at"), F.max("viewed_at").alias("ended_at"),
+            F.count_if(~F.col("repeated")).alias("views"), F.collect_set("chapter_id").alias("chapters")).drop("day", "part")
+
+    learner = Window.partitionBy("user_id").orderBy("started_at")
+    starts = F.coalesce(F.col("started_at") > F.lag("ended_at").over(learner) + gap, F.lit(True)).cast("int")
+    across = (parts(marked.where("near_midnight")).withColumn("starts", starts).withColumn("session", F.sum("starts").over(learner))
+              .groupBy("user_id", "session").agg(
+                  F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("views").alias("views"),
+                  F.array_distinct(F.flatten(F.collect_list("chapters"))).alias("chapters"))
+              .drop("session"))
+    return parts(marked.where("NOT near_midnight")).unionByName(across).withColumn("chapters", F.size("chapters").cast("long"))
 
 
 def learner_retention(views: DataFrame) -> DataFrame:

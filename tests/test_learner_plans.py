@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -44,6 +45,30 @@ def test_session_edges(spark):
                                        (3, at(0), at(20 * 4999), 5000, 50)]
 
 
+@pytest.mark.parametrize("gap", [30, 2000])
+def test_sessions_as_by_plain_python(spark, gap):
+    rng = random.Random(25)
+    rows = [(rng.choice([None, 1, 2, 3]), rng.choice([None, 5, 6, 7]), START + dt.timedelta(minutes=rng.randrange(9 * 1440))) for _ in range(900)]
+    want = []
+    for user in {u for u, _, _ in rows}:
+        sessions = []
+        for at, chapter in sorted({(t, c) for u, c, t in rows if u == user}, key=lambda x: x[0]):
+            if not sessions or at - sessions[-1][-1][0] > dt.timedelta(minutes=gap):
+                sessions.append([])
+            sessions[-1].append((at, chapter))
+        want += [(user, s[0][0], s[-1][0], len(s), len({c for _, c in s} - {None})) for s in sessions]
+    got = learners.learner_sessions(views_of(spark, rows + rows[:200]), gap).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_all_views_are_shuffled_once_for_sessions(spark):
+    sessions = learners.learner_sessions(learners.read_table(spark, folder("sf0.001"), "views"))
+    sessions.collect()
+    plan = re.sub(r"#\d+L?", "", sessions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+    shuffles = re.findall(r"(ReusedExchange .*)?Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted((keys, bool(reused)) for reused, keys in shuffles) == [("user_id", False), ("user_id, day", False), ("user_id, day", True)]
+
+
 def test_retention_laws(spark):
     views = learners.read_table(spark, folder("sf0.01"), "views")
     got = learners.learner_retention(views)

@@ -11,29 +11,31 @@ from pyspark.sql.types import StringType
 
 from fathom.sources.tables import SCHEMAS, read_table
 
-#: Texts longer than this travel as their SHA-256.
-LONG_TEXT = 64
+#: Bytes of a SHA-256.  Texts of as many bytes or more travel as theirs.
+HASH_BYTES = 32
 #: White space that leaves a text blank.
 BLANKS = " \t\n\r"
 
 
-def cell_values(table: str, df: DataFrame) -> DataFrame:
-    """One row per cell: table, column, a key of its value, whether it is blank and
-    its length.  A cell without a column name stands for the whole row."""
+def cell_values(first: int, df: DataFrame) -> DataFrame:
+    """One row per cell: the number of its column, a key of its value, whether it is
+    blank and its length.  Columns count from ``first`` + 1; a cell of number
+    ``first`` stands for the whole row.  Keys are short, as tasks hold very many."""
     keys, cells = [], []
     for field in df.schema.fields:
         value = F.col(f"`{field.name}`").cast("string")
         is_text = isinstance(field.dataType, StringType)
-        keys.append(F.when(F.length(value) > LONG_TEXT, F.sha2(value, 256)).otherwise(value) if is_text else value)
-        cells.append((field.name, F.btrim(value, F.lit(BLANKS)) == "" if is_text else F.lit(None).cast("boolean"),
+        short = value.cast("binary")
+        keys.append(F.when(F.octet_length(value) >= HASH_BYTES, F.unhex(F.sha2(value, 256))).otherwise(short) if is_text else short)
+        cells.append((F.btrim(value, F.lit(BLANKS)) == "" if is_text else F.lit(None).cast("boolean"),
                       F.length(value) if is_text else F.lit(None).cast("int")))
     keyed = df.select(F.array(*keys).alias("keys"), *[F.struct(blank.alias("blank"), length.alias("length")).alias(f"c{i}")
-                                                      for i, (_, blank, length) in enumerate(cells)])
-    row = F.struct(F.lit(None).cast("string").alias("column_name"), F.sha2(F.to_json("keys"), 256).alias("key"),
+                                                      for i, (blank, length) in enumerate(cells)])
+    row = F.struct(F.lit(first).alias("cell"), F.unhex(F.sha2(F.to_json("keys"), 256)).alias("key"),
                    F.lit(None).cast("boolean").alias("blank"), F.lit(None).cast("int").alias("length"))
-    each = [F.struct(F.lit(name).alias("column_name"), F.col("keys")[i].alias("key"), F.col(f"c{i}.blank").alias("blank"),
-                     F.col(f"c{i}.length").alias("length")) for i, (name, _, _) in enumerate(cells)]
-    return keyed.select(F.lit(table).alias("table_name"), F.inline(F.array(row, *each)))
+    each = [F.struct(F.lit(first + 1 + i).alias("cell"), F.col("keys")[i].alias("key"), F.col(f"c{i}.blank").alias("blank"),
+                     F.col(f"c{i}.length").alias("length")) for i in range(len(cells))]
+    return keyed.select(F.inline(F.array(row, *each)))
 
 
 def input_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,17 +45,19 @@ def input_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     travels once per task; all tables share the same two shuffles.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns = spark.createDataFrame(
-        [(t, f.name, isinstance(f.dataType, StringType)) for t, df in tables.items() for f in df.schema.fields]
-        + [(t, None, False) for t in tables], "table_name string, column_name string, is_text boolean")
-    values = reduce(DataFrame.unionByName, [cell_values(t, df) for t, df in tables.items()]).groupBy(
-        "table_name", "column_name", "key").agg(F.count(F.lit(1)).alias("n"), F.max("blank").alias("blank"), F.max("length").alias("length"))
-    found = values.groupBy("table_name", "column_name").agg(
+    names, cells = [], []
+    for table, df in tables.items():
+        cells.append(cell_values(len(names), df))
+        names += [(len(names) + i, table, name, is_text) for i, (name, is_text) in enumerate(
+            [(None, False)] + [(f.name, isinstance(f.dataType, StringType)) for f in df.schema.fields])]
+    columns = spark.createDataFrame(names, "cell int, table_name string, column_name string, is_text boolean")
+    values = reduce(DataFrame.unionByName, cells).groupBy("cell", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.max("blank").alias("blank"), F.max("length").alias("length"))
+    found = values.groupBy("cell").agg(
         F.sum("n").alias("n"), F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("nulls"), F.count("key").alias("different"),
         F.sum(F.when(F.col("blank"), F.col("n"))).alias("blank"), F.max("length").cast("long").alias("length"))
     zero = F.lit(0).cast("long")
-    joined = columns.alias("c").join(
-        found.alias("f"), F.expr("f.table_name = c.table_name AND f.column_name <=> c.column_name"), "left").select("c.*", "f.n", "f.nulls", "f.different", "f.blank", "f.length")
+    joined = columns.join(found, "cell", "left")
     repeats = F.max(F.when(F.col("column_name").isNull(), F.col("n") - F.col("different"))).over(Window.partitionBy("table_name"))
     return joined.select(
         "table_name", "column_name", F.coalesce("n", zero).alias("row_count"), F.coalesce(repeats, zero).alias("repeats"),

@@ -4,6 +4,7 @@ against SQL, and hand-worked cases on small tables made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 import re
 
@@ -110,3 +111,14 @@ def test_profile_of_odd_and_empty_tables(spark):
     got = {(r.table_name, r.column_name): tuple(r)[2:] for r in profiles.input_profile({"a": rows, "b": nothing}).collect()}
     assert got == {("a", "course_id"): (9, 1, 2, 5, None, None), ("a", "title"): (9, 1, 2, 6, 3, 200),
                    ("b", "word"): (0, 0, 0, 0, 0, None)}
+
+
+def test_profile_tells_texts_from_hashes_with_short_keys(spark):
+    long = "é" * 80
+    rows = spark.createDataFrame([(1, long), (2, hashlib.sha256(long.encode()).hexdigest()), (3, "y" * 31), (4, "y" * 32), (4, "y" * 32)],
+                                 T.COURSE_TITLES)
+    got = {r.column_name: tuple(r)[2:] for r in profiles.input_profile({"a": rows}).collect()}
+    assert got == {"course_id": (5, 1, 0, 4, None, None), "title": (5, 1, 0, 4, 0, 80)}
+    cells = profiles.cell_values(0, rows)
+    assert dict(cells.dtypes) == {"cell": "int", "key": "binary", "blank": "boolean", "length": "int"}
+    assert cells.selectExpr("max(octet_length(key))").first()[0] == 32
